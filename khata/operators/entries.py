@@ -57,7 +57,7 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None) ->
     )
     e = e.withColumn("_k", F.when(paired, occurrence))
     first = F.min("position").over(Window.partitionBy("voucher_key", "ledger", "amount", "_k"))
-    e = e.filter(~paired | (F.col("position") == first))
+    e = e.withColumn("_first", first).filter(~paired | (F.col("position") == F.col("_first")))
     return e.select(
         "voucher_key",
         "position",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from khata.sources.tables import source_order
 from khata.functions import (
     DATE_FORMATS,
     blank_to_null,
@@ -198,7 +199,7 @@ def ledger_by_name(ledgers: DataFrame, ignore_case: bool = False) -> DataFrame:
 
 def with_source_order(df: DataFrame) -> DataFrame:
     """Adds ``_src_order``: the row's place in the landed files (file, then row)."""
-    return df.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_src_order"))
+    return df.select("*", source_order(df).alias("_src_order"))
 
 
 def opening_bill_load(opening_bills: DataFrame) -> DataFrame:

@@ -118,6 +118,22 @@ def inventory_amount(inventory: Column) -> Column:
     return total.cast(MONEY)
 
 
+def mirror_amount() -> Column:
+    """Header amount of the normalised mirror: the non-zero header amount, else
+    the first non-zero bill amount, else the sum of all ledger entry amounts."""
+    bills = F.transform(
+        all_bills(F.col("ledger_entries"), F.col("bill_allocations")), lambda b: money(b["amount"])
+    )
+    first_bill = F.try_element_at(F.filter(bills, lambda a: a != 0), F.lit(1))
+    entries_sum = F.aggregate(
+        _empty_if_null(F.col("ledger_entries")),
+        F.lit(0).cast(_WIDE),
+        lambda acc, e: (acc + money(e["amount"])).cast(_WIDE),
+    ).cast(MONEY)
+    header = money(F.col("amount"))
+    return F.coalesce(F.when(header != 0, header), first_bill, entries_sum).cast(MONEY)
+
+
 def _nonzero(c: Column) -> Column:
     return F.when(c != 0, c)
 
@@ -222,7 +238,11 @@ def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS
         key.alias("voucher_key"),
         source.alias("key_source"),
     )
-    return typed.select("*", (F.col("total") - F.col("subtotal")).cast(MONEY).alias("tax"))
+    return typed.select(
+        "*",
+        (F.col("total") - F.col("subtotal")).cast(MONEY).alias("tax"),
+        mirror_amount().alias("mirror_amount"),
+    )
 
 
 def version_order() -> Column:
@@ -339,3 +359,28 @@ def party_details(raw: DataFrame) -> DataFrame:
         blank_to_null("party_pincode").alias("pincode"),
         F.coalesce(blank_to_null("party_city"), blank_to_null("buyer_state")).alias("city"),
     )
+
+
+def clean_amounts(raw: DataFrame) -> DataFrame:
+    """Every ledger entry amount of every landed row read as money, with an unreadable flag."""
+    from khata.functions import amount_unreadable
+
+    e = raw.select("doc_id", "position", F.posexplode("ledger_entries").alias("entry", "e"))
+    return e.select(
+        "doc_id", "position", F.col("entry").cast("int").alias("entry"),
+        F.col("e.amount").alias("raw"),
+        money(F.col("e.amount")).alias("amount"),
+        amount_unreadable(F.col("e.amount")).alias("unreadable"),
+    ).distinct()
+
+
+def clean_dates(raw: DataFrame) -> DataFrame:
+    """Business date of every landed row in the export's mixed layouts, with the
+    start of its April-to-March fiscal year and an unreadable flag."""
+    from khata.functions import DATE_FORMATS_ALL, fiscal_year_start
+
+    d = parse_date("vch_date", DATE_FORMATS_ALL)
+    return raw.select(
+        "doc_id", "position", F.col("vch_date").alias("raw"), d.alias("date"),
+        fiscal_year_start(d).alias("fiscal_year_start"), d.isNull().alias("unreadable"),
+    ).distinct()

@@ -52,6 +52,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
+    if "://" not in fallback:
+        os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def working_dir(spark: SparkSession) -> str:
+    """Shared folder for job state: the cluster's checkpoint folder.
+
+    On a local session without one, a fresh folder under the system temporary
+    directory is made and registered; on a cluster the setting is required.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="khata-")
+    spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set("spark.checkpoint.dir", path)
+    return path

@@ -7,7 +7,8 @@ predicate pushdown of the Parquet scan: callers select and filter lazily.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDED_TABLES = (
     "vouchers",
@@ -30,3 +31,18 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The landed table ``name`` under ``base``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def source_order(df: DataFrame) -> Column:
+    """A row's place in the landed files: file path, then row (or block and id).
+
+    Use it on a DataFrame read straight from files, in a projection, so that
+    "first in table order" means the same rows on every run.
+    """
+    try:
+        df.select(F.col("_metadata.row_index")).schema
+        return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    except Exception:
+        return F.struct(
+            F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        )
