@@ -54,25 +54,36 @@ _AMOUNT_RE = (
     r"^(\(-\))?(\()?([+-]?(?:\d+(?:\.\d*)?|\.\d+))((?i:dr|cr))?"
     r"(?:/(?i:" + "|".join(AMOUNT_UNITS) + r")?\.?)?(\))?$"
 )
+# The five groups of a match, rewritten as "#g1|g2|g3|g4|g5".
+_AMOUNT_PARTS = "#$1|$2|$3|$4|$5"
 
 
-def _amount_parts(c) -> tuple[Column, Column]:
-    """Return (signed decimal or NULL, is-blank) for accounting amount text.
+def _amount_parts(c) -> Column:
+    """Struct (value, blank) for accounting amount text.
 
-    Each regular expression reads the cleaned text once, so the expression
-    stays small enough for code generation even inside array lambdas.
+    The text is matched once: a single ``regexp_replace`` rewrites a valid
+    amount into its five parts, which are then bound as one lambda variable.
+    That keeps the work to two regular-expression passes per value even
+    inside array lambdas, where Spark does not eliminate repeated
+    subexpressions.
     """
     t = F.regexp_replace(_col(c), _STRIP_CHARS, "")
-    blank = F.coalesce(F.lower(t).isin("", "null", "none"), F.lit(True))
-    dash = F.regexp_extract(t, _AMOUNT_RE, 1) != ""
-    opened = F.regexp_extract(t, _AMOUNT_RE, 2) != ""
-    number = F.regexp_extract(t, _AMOUNT_RE, 3)
-    credit = F.lower(F.regexp_extract(t, _AMOUNT_RE, 4)) == "cr"
-    closed = F.regexp_extract(t, _AMOUNT_RE, 5) != ""
-    value = F.when((number != "") & (opened == closed), number.try_cast(MONEY))
-    flips = (dash.cast("int") + opened.cast("int") + credit.cast("int")) % 2 == 1
-    signed = F.when(flips, -value).otherwise(value)
-    return signed, blank
+    parts = F.split(F.regexp_replace(t, _AMOUNT_RE, _AMOUNT_PARTS), r"\|", -1)
+
+    def read(p):
+        ok = (F.size(p) == 5) & F.get(p, 0).startswith("#")
+        dash = F.coalesce(F.substring(F.get(p, 0), 2, 3) == "(-)", F.lit(False))
+        opened = F.coalesce(F.get(p, 1) != "", F.lit(False))
+        closed = F.coalesce(F.get(p, 4) != "", F.lit(False))
+        credit = F.coalesce(F.lower(F.get(p, 3)) == "cr", F.lit(False))
+        number = F.get(p, 2)
+        value = F.when(ok & (number != "") & (opened == closed), number.try_cast(MONEY))
+        flips = (dash.cast("int") + opened.cast("int") + credit.cast("int")) % 2 == 1
+        signed = F.when(flips, -value).otherwise(value)
+        blank = F.coalesce(F.lower(F.array_join(p, "")).isin("", "null", "none"), F.lit(True))
+        return F.struct(signed.alias("value"), blank.alias("blank"))
+
+    return F.try_element_at(F.transform(F.array(parts), read), F.lit(1))
 
 
 def money(c, default: float | None = 0) -> Column:
@@ -82,7 +93,7 @@ def money(c, default: float | None = 0) -> Column:
     ``80.00 Dr``, ``₹ 1,200.00``, a trailing ``/unit`` and stray spaces. Blank,
     ``null`` and ``none`` give ``default``, as does text that cannot be read.
     """
-    signed, _ = _amount_parts(c)
+    signed = _amount_parts(c)["value"]
     if default is None:
         return signed
     return F.coalesce(signed, F.lit(default).cast(MONEY))
@@ -90,8 +101,8 @@ def money(c, default: float | None = 0) -> Column:
 
 def amount_unreadable(c) -> Column:
     """True when amount text is present but cannot be read as money."""
-    signed, blank = _amount_parts(c)
-    return ~blank & signed.isNull()
+    parts = _amount_parts(c)
+    return F.coalesce(~parts["blank"] & parts["value"].isNull(), F.lit(False))
 
 
 def parse_date(c, formats: tuple[str, ...] = DATE_FORMATS) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from khata.functions import MONEY, round_half_away, strip_ws
+from khata.functions import MONEY, blank_to_null, round_half_away, strip_ws
 from khata.operators.entries import inventory_entries
 from khata.operators.masters import current_items, ledger_by_name
 from khata.operators.vouchers import CUSTOMER_TYPES, current_nested, party_details, voucher_facts
@@ -28,7 +28,7 @@ def invoice_lines(vouchers: DataFrame, items: DataFrame) -> DataFrame:
     aggregation already partitioned by, so it adds no shuffle. Lines whose
     quantity has no number are kept with a NULL quantity.
     """
-    cur = current_nested(vouchers, extra=["tax"])
+    cur = current_nested(vouchers)
     lines = inventory_entries(vouchers, cur)
     taxes = cur.select("voucher_key", "tax")
     lines = lines.join(taxes, "voucher_key")
@@ -77,9 +77,13 @@ def customer_dimension(vouchers: DataFrame) -> DataFrame:
     Each attribute is the value of the latest voucher (date, revision, key)
     that carries it, so a voucher without it never erases a known value.
     """
-    facts = voucher_facts(vouchers).filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
-    details = party_details(vouchers).drop("party")
-    rows = facts.select("voucher_key", "party", "date", "revision").join(details, "voucher_key")
+    cur = current_nested(vouchers)
+    rows = cur.filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull()).select(
+        "voucher_key", "party", "date", "revision",
+        blank_to_null("party_gstin").alias("gstin"),
+        blank_to_null("party_pincode").alias("pincode"),
+        F.coalesce(blank_to_null("party_city"), blank_to_null("buyer_state")).alias("city"),
+    )
     order = F.struct("date", "revision", "voucher_key")
 
     def latest(c):

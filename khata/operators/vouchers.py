@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from khata.sources.tables import spread
 from khata.functions import (
     DATE_FORMATS,
     MONEY,
@@ -118,57 +119,58 @@ def inventory_amount(inventory: Column) -> Column:
     return total.cast(MONEY)
 
 
-def mirror_amount() -> Column:
-    """Header amount of the normalised mirror: the non-zero header amount, else
-    the first non-zero bill amount, else the sum of all ledger entry amounts."""
-    bills = F.transform(
-        all_bills(F.col("ledger_entries"), F.col("bill_allocations")), lambda b: money(b["amount"])
-    )
-    first_bill = F.try_element_at(F.filter(bills, lambda a: a != 0), F.lit(1))
-    entries_sum = F.aggregate(
-        _empty_if_null(F.col("ledger_entries")),
-        F.lit(0).cast(_WIDE),
-        lambda acc, e: (acc + money(e["amount"])).cast(_WIDE),
-    ).cast(MONEY)
-    header = money(F.col("amount"))
-    return F.coalesce(F.when(header != 0, header), first_bill, entries_sum).cast(MONEY)
-
-
 def _nonzero(c: Column) -> Column:
     return F.when(c != 0, c)
 
 
+def _parsed_bills(entries: Column, header_bills: Column) -> Column:
+    """All bill allocations as (has amount text, amount), in bill order."""
+    return F.transform(
+        all_bills(entries, header_bills),
+        lambda b: F.struct(
+            (b["amount"].isNotNull() & (b["amount"] != "")).alias("has_text"),
+            money(b["amount"]).alias("amt"),
+        ),
+    )
+
+
 def with_resolved_amounts(df: DataFrame) -> DataFrame:
-    """Adds ``total_unsigned`` and ``subtotal_unsigned`` to landed voucher rows.
+    """Adds ``total_unsigned``, ``subtotal_unsigned`` and ``mirror_amount`` to landed rows.
 
     total is the first non-zero of the party-ledger amount, the first bill
     amount, the inventory sum and the header amount, else 0; subtotal is the
-    inventory sum when non-zero, else the total. The work is staged over three
-    projections so each array is walked once per row.
+    inventory sum when non-zero, else the total. The mirror amount is the
+    non-zero header amount, else the first non-zero bill amount, else the sum
+    of the ledger entries. Every list is parsed once, in the first of three
+    projections, and the later ones reuse the parsed values.
     """
     vt = F.col("voucher_type")
     staged = df.select(
         "*",
         ledger_candidates(F.col("ledger_entries"), vt).alias("_cands"),
         _party15(F.col("party_name")).alias("_p15"),
-        bill_amount(F.col("ledger_entries"), F.col("bill_allocations")).alias("_bill"),
+        _parsed_bills(F.col("ledger_entries"), F.col("bill_allocations")).alias("_bills"),
         inventory_amount(F.col("inventory_entries")).alias("_inv"),
         money(F.col("amount")).alias("_header"),
     )
+    zero = F.lit(0).cast(MONEY)
     staged = staged.select(
         "*",
         party_match(F.col("_cands"), F.col("_p15")).alias("_match"),
         largest_candidate(F.col("_cands")).alias("_largest"),
+        F.coalesce(F.try_element_at(F.filter("_bills", lambda b: b["has_text"]), F.lit(1))["amt"], zero).alias("_bill"),
+        F.try_element_at(F.filter("_bills", lambda b: b["amt"] != 0), F.lit(1))["amt"].alias("_bill_nz"),
+        F.aggregate("_cands", F.lit(0).cast(_WIDE), lambda acc, x: (acc + x["amt"]).cast(_WIDE)).alias("_entries"),
     )
     ledger = F.when(F.col("_match").isNotNull(), F.col("_match")["amt"]).otherwise(F.col("_largest"))
     total = F.coalesce(
-        _nonzero(ledger), _nonzero(F.col("_bill")), _nonzero(F.col("_inv")), _nonzero(F.col("_header")),
-        F.lit(0).cast(MONEY),
+        _nonzero(ledger), _nonzero(F.col("_bill")), _nonzero(F.col("_inv")), _nonzero(F.col("_header")), zero,
     ).cast(MONEY)
-    staged = staged.select("*", total.alias("total_unsigned"))
+    mirror = F.coalesce(_nonzero(F.col("_header")), F.col("_bill_nz"), F.col("_entries")).cast(MONEY)
+    staged = staged.select("*", total.alias("total_unsigned"), mirror.alias("mirror_amount"))
     subtotal = F.when(F.col("_inv") != 0, F.col("_inv")).otherwise(F.col("total_unsigned")).cast(MONEY)
     return staged.select("*", subtotal.alias("subtotal_unsigned")).drop(
-        "_cands", "_p15", "_bill", "_inv", "_header", "_match", "_largest"
+        "_cands", "_p15", "_bills", "_bill", "_bill_nz", "_entries", "_inv", "_header", "_match", "_largest"
     )
 
 
@@ -220,7 +222,7 @@ def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS
     ``total_unsigned``, ``subtotal``, ``total``, ``tax``, ``voucher_key`` and
     ``key_source``. Rows are neither dropped nor merged.
     """
-    typed = raw.select(
+    typed = spread(raw).select(
         "*",
         parse_date("vch_date", date_formats).alias("date"),
         blank_to_null("party_name").alias("party"),
@@ -238,11 +240,7 @@ def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS
         key.alias("voucher_key"),
         source.alias("key_source"),
     )
-    return typed.select(
-        "*",
-        (F.col("total") - F.col("subtotal")).cast(MONEY).alias("tax"),
-        mirror_amount().alias("mirror_amount"),
-    )
+    return typed.select("*", (F.col("total") - F.col("subtotal")).cast(MONEY).alias("tax"))
 
 
 def version_order() -> Column:
@@ -270,19 +268,24 @@ def current_versions(landed: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-FACT_COLUMNS = [
-    "voucher_type", "voucher_number", "date", "party", "revision",
-    "subtotal", "tax", "total", "cancelled", "optional", "fetched_at",
+# Columns of the one current-version aggregate every voucher job draws from.
+# Keeping a single column list lets Spark reuse that aggregation's shuffle when
+# one query needs facts, lines, bills and party details together.
+CURRENT_COLUMNS = [
+    "voucher_type", "voucher_number", "date", "party", "party_name", "revision",
+    "subtotal", "tax", "total", "mirror_amount", "cancelled", "optional", "fetched_at", "doc_id", "position",
+    "party_gstin", "party_pincode", "party_city", "buyer_state",
+    "ledger_entries", "inventory_entries", "bill_allocations",
 ]
 
 
-def voucher_facts(raw: DataFrame) -> DataFrame:
-    """The voucher fact table: one typed row per voucher key, current version.
+def current_vouchers(raw: DataFrame) -> DataFrame:
+    """Current version of every voucher: typed header, party details and entry lists."""
+    return current_versions(landed_vouchers(raw), CURRENT_COLUMNS)
 
-    Rows whose date cannot be read are kept with a NULL date; the write job
-    also sends them to a quarantine table.
-    """
-    cur = current_versions(landed_vouchers(raw), FACT_COLUMNS)
+
+def facts_of(cur: DataFrame) -> DataFrame:
+    """Voucher fact rows from current versions."""
     return cur.select(
         "voucher_key",
         "voucher_type",
@@ -299,16 +302,18 @@ def voucher_facts(raw: DataFrame) -> DataFrame:
     )
 
 
-NESTED_COLUMNS = [
-    "voucher_type", "date", "party", "party_name", "revision", "cancelled", "optional",
-    "fetched_at", "doc_id", "position", "ledger_entries", "inventory_entries", "bill_allocations",
-]
+def voucher_facts(raw: DataFrame) -> DataFrame:
+    """The voucher fact table: one typed row per voucher key, current version.
+
+    Rows whose date cannot be read are kept with a NULL date; the write job
+    also sends them to a quarantine table.
+    """
+    return facts_of(current_vouchers(raw))
 
 
 def current_nested(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Current version of each voucher with its nested entry lists."""
-    cols = NESTED_COLUMNS + [c for c in (extra or []) if c not in NESTED_COLUMNS]
-    return current_versions(landed_vouchers(raw), cols)
+    return current_vouchers(raw)
 
 
 def voucher_keys(raw: DataFrame) -> DataFrame:
@@ -349,9 +354,11 @@ def party_details(raw: DataFrame) -> DataFrame:
 
     City falls back to the buyer's state.
     """
-    cur = current_versions(
-        landed_vouchers(raw), ["party", "party_gstin", "party_pincode", "party_city", "buyer_state"]
-    )
+    return party_details_of(current_vouchers(raw))
+
+
+def party_details_of(cur: DataFrame) -> DataFrame:
+    """Party details from current versions."""
     return cur.select(
         "voucher_key",
         "party",

@@ -110,8 +110,7 @@ def daily_voucher_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count and absolute mirror amount per day and voucher type."""
     from khata.operators.reports import daily_voucher_summary as summary
 
-    cur = V.current_versions(V.landed_vouchers(_vouchers(spark, base)), ["date", "voucher_type", "cancelled", "mirror_amount"])
-    return summary(cur)
+    return summary(V.current_vouchers(_vouchers(spark, base)))
 
 
 def _ledger_like_payroll(df: DataFrame) -> DataFrame:

@@ -46,3 +46,17 @@ def source_order(df: DataFrame) -> Column:
         return F.struct(
             F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
         )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than the cluster has cores.
+
+    A landed file with a single row group is read by one task; the per-row
+    typing that follows is CPU-heavy, so it pays to deal the rows round-robin
+    over the cores first. A scan of many files already has enough partitions
+    and is returned unchanged, so on a large cluster this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
