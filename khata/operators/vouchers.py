@@ -215,14 +215,32 @@ def voucher_key_columns(date: Column, total_unsigned: Column) -> tuple[Column, C
     return key, source
 
 
-def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
-    """Every landed voucher row with typed header columns and its key.
+def unsigned_total_inline() -> Column:
+    """The unsigned resolved total as one expression over the landed columns.
+
+    Used only for the content-hash key of vouchers that carry no GUID, remote
+    id or number; inside the key's CASE branch it is evaluated for those rows
+    alone, so the common path never pays for it.
+    """
+    vt = F.col("voucher_type")
+    cands = ledger_candidates(F.col("ledger_entries"), vt)
+    matched = party_match(cands, _party15(F.col("party_name")))
+    ledger = F.when(matched.isNotNull(), matched["amt"]).otherwise(largest_candidate(cands))
+    bill = bill_amount(F.col("ledger_entries"), F.col("bill_allocations"))
+    inv = inventory_amount(F.col("inventory_entries"))
+    header = money(F.col("amount"))
+    return F.coalesce(
+        _nonzero(ledger), _nonzero(bill), _nonzero(inv), _nonzero(header), F.lit(0).cast(MONEY)
+    ).cast(MONEY)
+
+
+def keyed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Every landed row with its key and the cheap typed header columns.
 
     Adds ``date``, ``party``, ``revision``, ``cancelled``, ``optional``,
-    ``total_unsigned``, ``subtotal``, ``total``, ``tax``, ``voucher_key`` and
-    ``key_source``. Rows are neither dropped nor merged.
+    ``voucher_key`` and ``key_source``; amounts are not resolved here.
     """
-    typed = spread(raw).select(
+    typed = raw.select(
         "*",
         parse_date("vch_date", date_formats).alias("date"),
         blank_to_null("party_name").alias("party"),
@@ -230,19 +248,31 @@ def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS
         flag("is_cancelled").alias("cancelled"),
         flag("is_optional").alias("optional"),
     )
-    typed = with_resolved_amounts(typed)
-    key, source = voucher_key_columns(F.col("date"), F.col("total_unsigned"))
+    key, source = voucher_key_columns(F.col("date"), unsigned_total_inline())
+    return typed.select("*", key.alias("voucher_key"), source.alias("key_source"))
+
+
+def with_signed_amounts(keyed: DataFrame) -> DataFrame:
+    """Adds resolved, signed ``subtotal``, ``total``, ``tax`` and the ``mirror_amount``."""
+    typed = with_resolved_amounts(keyed)
     vt = F.col("voucher_type")
     typed = typed.select(
         "*",
         sign_by_type(F.col("subtotal_unsigned"), vt).alias("subtotal"),
         sign_by_type(F.col("total_unsigned"), vt).alias("total"),
-        key.alias("voucher_key"),
-        source.alias("key_source"),
     )
     return typed.select("*", (F.col("total") - F.col("subtotal")).cast(MONEY).alias("tax"))
 
 
+def landed_vouchers(raw: DataFrame, date_formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Every landed voucher row with typed header columns, resolved amounts and its key.
+
+    Rows are neither dropped nor merged. The single-row-group scan is spread
+    over the cores first because the amount resolution is CPU-heavy.
+    """
+    return with_signed_amounts(keyed_vouchers(spread(raw), date_formats))
+
+
 def version_order() -> Column:
     """Ordering of versions of one voucher: revision, fetch time, document, then earliest position."""
     return F.struct(
@@ -279,9 +309,25 @@ CURRENT_COLUMNS = [
 ]
 
 
+# Landed columns carried through the current-version aggregation; amounts are
+# resolved afterwards, on current versions only.
+RAW_CURRENT_COLUMNS = [
+    "voucher_type", "voucher_number", "date", "party", "party_name", "revision", "amount",
+    "cancelled", "optional", "fetched_at", "doc_id", "position",
+    "party_gstin", "party_pincode", "party_city", "buyer_state",
+    "ledger_entries", "inventory_entries", "bill_allocations",
+]
+
+
 def current_vouchers(raw: DataFrame) -> DataFrame:
-    """Current version of every voucher: typed header, party details and entry lists."""
-    return current_versions(landed_vouchers(raw), CURRENT_COLUMNS)
+    """Current version of every voucher: typed header, party details and entry lists.
+
+    The version is picked first, on cheap key and ordering columns, so the
+    shuffle on the voucher key also spreads the work and the amount
+    resolution runs once per voucher instead of once per landed copy.
+    """
+    cur = current_versions(keyed_vouchers(spread(raw)), RAW_CURRENT_COLUMNS)
+    return with_signed_amounts(cur).select("voucher_key", *CURRENT_COLUMNS)
 
 
 def facts_of(cur: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Voucher typing is CPU-heavy per byte, so keep coalesced partitions small
+    # enough that every core gets work after a shuffle of compact rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
 }
