@@ -87,16 +87,19 @@ def dedup_entries(vouchers: DataFrame) -> DataFrame:
     ).select("voucher_key", "position", "ledger", "amount", "copies")
 
 
-def inventory_entries(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
+def inventory_entries(vouchers: DataFrame, nested: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """One typed row per named stock line of each current voucher (both list tags).
 
     Quantities are the leading number and the unit after it; rate is the
-    number before the slash; discount the number in its text.
+    number before the slash; discount the number in its text. ``keep`` names
+    voucher columns to carry onto each line.
     """
     cur = nested if nested is not None else _nested(vouchers)
-    i = cur.select("voucher_key", F.posexplode("inventory_entries").alias("position", "e"))
+    keep = keep or []
+    i = cur.select("voucher_key", *keep, F.posexplode("inventory_entries").alias("position", "e"))
     return i.select(
         "voucher_key",
+        *keep,
         F.col("position").cast("int").alias("position"),
         blank_to_null(F.col("e.stock_item")).alias("stock_item"),
         blank_to_null(F.col("e.godown")).alias("godown"),

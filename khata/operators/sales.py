@@ -28,10 +28,7 @@ def invoice_lines(vouchers: DataFrame, items: DataFrame) -> DataFrame:
     aggregation already partitioned by, so it adds no shuffle. Lines whose
     quantity has no number are kept with a NULL quantity.
     """
-    cur = current_nested(vouchers)
-    lines = inventory_entries(vouchers, cur)
-    taxes = cur.select("voucher_key", "tax")
-    lines = lines.join(taxes, "voucher_key")
+    lines = inventory_entries(vouchers, current_nested(vouchers), keep=["tax"])
     basics = F.sum("amount").over(Window.partitionBy("voucher_key"))
     lines = lines.withColumn("_sum", basics.cast("decimal(27,2)"))
     share = round_half_away(F.col("amount") * F.col("tax"), F.col("_sum"), 4, 2, 2, MONEY)
