@@ -314,6 +314,130 @@ SELECT l.feed, l.started_at, l.status, l.rows_fetched,
 FROM latest l JOIN ok USING (feed) WHERE rn = 1
 """
 
+def _pct(num: str, den: str) -> str:
+    """DuckDB: 100 x num / den rounded to 2 places, halves away from zero, on whole cents; NULL when den is 0."""
+    n = f"(CAST(({num}) * 100 AS HUGEINT) * 10000)"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    q = f"((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
+    return (
+        f"CASE WHEN {d} <> 0 THEN CAST(CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END AS DECIMAL(18,0))"
+        " * 0.01 AS DECIMAL(10,2)) END"
+    )
+
+
+def _title(x: str) -> str:
+    """DuckDB: trimmed lower-case text with each letter that follows a non-letter upper-cased; blank is NULL."""
+    chars = f"string_split(lower({_strip(x)}), '')"
+    return (
+        f"NULLIF(array_to_string(list_transform({chars}, lambda ch, i: CASE WHEN i = 1 "
+        f"OR NOT regexp_matches({chars}[i - 1], '\\pL') THEN upper(ch) ELSE ch END), ''), '')"
+    )
+
+
+def _coord(x: str) -> str:
+    return f"CASE WHEN upper({_strip(x)}) <> 'NA' THEN TRY_CAST({_strip(x)} AS DOUBLE) END"
+
+
+EFFECTIVE_TAX_RATE_SQL = f"""
+WITH {_FACTS}, g AS (
+  SELECT party AS customer, CAST(sum(subtotal) AS DECIMAL(17,2)) AS subtotal, CAST(sum(tax) AS DECIMAL(17,2)) AS tax
+  FROM facts WHERE voucher_type = 'Invoice' AND subtotal > 0 AND NOT is_cancelled GROUP BY party
+)
+SELECT customer, subtotal, tax, {_pct('tax', 'subtotal')} AS rate FROM g
+"""
+
+LARGEST_INVOICES_SQL = f"""
+WITH {_FACTS}
+SELECT voucher_key, party, date, subtotal, tax, total, {_pct('tax', 'subtotal')} AS tax_pct
+FROM facts WHERE voucher_type IN ('Sales', 'Invoice') AND NOT is_cancelled
+ORDER BY total DESC, voucher_key ASC LIMIT 20
+"""
+
+DAILY_VOUCHER_SUMMARY_SQL = f"""
+WITH current AS (
+  SELECT * FROM ({LANDED_VOUCHERS_SQL}) q
+  QUALIFY row_number() OVER (
+    PARTITION BY voucher_key ORDER BY rev DESC NULLS LAST, fetched_at DESC, doc_id DESC, position ASC) = 1
+), m AS (
+  SELECT d, voucher_type, cancelled,
+    coalesce(NULLIF(header, 0),
+             list_filter(list_transform(bills, lambda b: {_amt('b.amount')}), lambda x: x <> 0)[1],
+             list_sum(list_transform(cands, lambda c: c.amt)), 0) AS mirror
+  FROM current
+)
+SELECT d AS date, voucher_type, count(*) AS vouchers, CAST(sum(abs(mirror)) AS DECIMAL(17,2)) AS amount
+FROM m WHERE NOT cancelled AND d IS NOT NULL GROUP BY d, voucher_type
+"""
+
+AGE_BILLS_SQL = f"""
+WITH r AS ({RECEIVABLES_SQL.replace('{as_of}', '2024-03-31')}), a AS (
+  SELECT *, CAST(date_diff('day', due_date, DATE '2024-03-31') AS INTEGER) AS days_overdue
+  FROM r WHERE pending_amount > 0
+)
+SELECT ledger, bill_name, due_date, pending_amount, days_overdue,
+  CASE WHEN days_overdue IS NULL THEN 'No Due Date' WHEN days_overdue <= 0 THEN 'Not Due'
+    WHEN days_overdue <= 30 THEN '0-30 Days' WHEN days_overdue <= 60 THEN '31-60 Days'
+    WHEN days_overdue <= 90 THEN '61-90 Days' ELSE '90+ Days' END AS bucket,
+  original_amount, adjusted_amount, last_adjusted_date
+FROM a
+"""
+
+LEDGER_AGING_SUMMARY_SQL = f"""
+WITH a AS ({AGE_BILLS_SQL})
+SELECT ledger, count(*) AS bills,
+  CAST(sum(original_amount) AS DECIMAL(17,2)) AS original_total,
+  CAST(sum(adjusted_amount) AS DECIMAL(17,2)) AS adjusted_total,
+  CAST(sum(pending_amount) AS DECIMAL(17,2)) AS pending_total,
+  max(last_adjusted_date) AS last_adjusted,
+  CAST(coalesce(sum(pending_amount) FILTER (WHERE bucket IN ('Not Due', 'No Due Date')), 0) AS DECIMAL(17,2))
+    AS not_due,
+  CAST(coalesce(sum(pending_amount) FILTER (WHERE bucket = '0-30 Days'), 0) AS DECIMAL(17,2)) AS d0_30,
+  CAST(coalesce(sum(pending_amount) FILTER (WHERE bucket = '31-60 Days'), 0) AS DECIMAL(17,2)) AS d31_60,
+  CAST(coalesce(sum(pending_amount) FILTER (WHERE bucket = '61-90 Days'), 0) AS DECIMAL(17,2)) AS d61_90,
+  CAST(coalesce(sum(pending_amount) FILTER (WHERE bucket = '90+ Days'), 0) AS DECIMAL(17,2)) AS d90_plus
+FROM a GROUP BY ledger
+"""
+
+LEDGER_OPENING_BALANCES_SQL = f"""
+SELECT ledger, CAST(sum(opening_balance) AS DECIMAL(17,2)) AS opening_total, count(*) AS bills
+FROM ({OPENING_BILL_LOAD_SQL}) b GROUP BY ledger
+"""
+
+REBASE_OPENING_BALANCES_SQL = f"""
+WITH cur AS (
+  SELECT guid, {_strip('name')} AS name, {_amt('opening_balance')} AS master_balance
+  FROM ledgers
+  QUALIFY row_number() OVER (
+    PARTITION BY guid
+    ORDER BY TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) DESC NULLS LAST, fetched_at DESC) = 1
+), sums AS ({LEDGER_OPENING_BALANCES_SQL})
+SELECT guid, name, CAST(coalesce(s.opening_total, 0) AS DECIMAL(17,2)) AS opening_balance, master_balance
+FROM cur LEFT JOIN sums s ON s.ledger = cur.name
+"""
+
+PINCODE_LOAD_SQL = f"""
+WITH src AS (SELECT *, row_number() OVER () AS src_row FROM postal_codes), t AS (
+  SELECT {_strip('pincode')} AS pincode, {_title('district')} AS district, {_title('statename')} AS state,
+    {_coord('latitude')} AS latitude, {_coord('longitude')} AS longitude,
+    row_number() OVER (PARTITION BY {_strip('pincode')} ORDER BY src_row) AS rn
+  FROM src
+)
+SELECT pincode, district, state, latitude, longitude FROM t WHERE rn = 1
+"""
+
+PINCODE_COMPLETENESS_SQL = f"""
+SELECT state, count(*) AS codes, count(*) FILTER (WHERE district IS NULL) AS null_district,
+  count(*) FILTER (WHERE latitude IS NULL) AS null_latitude,
+  count(*) FILTER (WHERE longitude IS NULL) AS null_longitude
+FROM ({PINCODE_LOAD_SQL}) p GROUP BY state
+"""
+
+NEAREST_PINCODES_SQL = f"""
+SELECT pincode, district, state, sqrt((latitude - 19.07) ** 2 + (longitude - 72.88) ** 2) AS distance
+FROM ({PINCODE_LOAD_SQL}) p WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+ORDER BY distance, pincode LIMIT 10
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -329,4 +453,14 @@ ORACLES = {
     "bills_outstanding": BILLS_OUTSTANDING_SQL,
     "opening_bill_load": OPENING_BILL_LOAD_SQL,
     "load_status": LOAD_STATUS_SQL,
+    "effective_tax_rate": EFFECTIVE_TAX_RATE_SQL,
+    "largest_invoices": LARGEST_INVOICES_SQL,
+    "daily_voucher_summary": DAILY_VOUCHER_SUMMARY_SQL,
+    "age_bills": AGE_BILLS_SQL,
+    "ledger_aging_summary": LEDGER_AGING_SUMMARY_SQL,
+    "ledger_opening_balances": LEDGER_OPENING_BALANCES_SQL,
+    "rebase_opening_balances": REBASE_OPENING_BALANCES_SQL,
+    "pincode_load": PINCODE_LOAD_SQL,
+    "pincode_completeness": PINCODE_COMPLETENESS_SQL,
+    "nearest_pincodes": NEAREST_PINCODES_SQL,
 }
