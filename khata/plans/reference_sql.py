@@ -438,6 +438,135 @@ FROM ({PINCODE_LOAD_SQL}) p WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 ORDER BY distance, pincode LIMIT 10
 """
 
+_CURRENT = f"""
+current AS (
+  SELECT * FROM ({LANDED_VOUCHERS_SQL}) q
+  QUALIFY row_number() OVER (
+    PARTITION BY voucher_key ORDER BY rev DESC NULLS LAST, fetched_at DESC, doc_id DESC, position ASC) = 1
+)"""
+
+ACCOUNTING_ENTRIES_SQL = f"""
+WITH {_CURRENT}, e AS (
+  SELECT voucher_key, CAST(generate_subscripts(le, 1) - 1 AS INTEGER) AS position, unnest(le) AS x FROM current
+), t AS (
+  SELECT voucher_key, position, {_blank_null('x.ledger_name')} AS ledger, x.list_tag AS tag,
+    {_amt('x.amount')} AS amount, {_flag('x.is_party_ledger')} AS is_party_ledger,
+    {_flag('x.is_deemed_positive')} AS is_deemed_positive, {_blank_null('x.gst_tax_type')} AS gst_tax_type
+  FROM e
+), paired AS (
+  SELECT *, CASE WHEN tag IN ('LEDGERENTRIES.LIST', 'ALLLEDGERENTRIES.LIST') THEN
+    row_number() OVER (PARTITION BY voucher_key, ledger, amount, tag ORDER BY position) END AS k
+  FROM t WHERE ledger IS NOT NULL
+)
+SELECT voucher_key, position, ledger, lower(ledger) AS ledger_lower, amount,
+  CAST(CASE WHEN amount < 0 THEN -amount ELSE 0 END AS DECIMAL(17,2)) AS amount_debit,
+  CAST(CASE WHEN amount > 0 THEN amount ELSE 0 END AS DECIMAL(17,2)) AS amount_credit,
+  is_party_ledger, is_deemed_positive, gst_tax_type
+FROM paired
+QUALIFY k IS NULL OR position = min(position) OVER (PARTITION BY voucher_key, ledger, amount, k)
+"""
+
+_STOCK_GROUPS = f"""
+sg AS (
+  SELECT name, NULLIF({_strip('parent')}, '') AS parent FROM (
+    SELECT {_strip('name')} AS name, parent,
+      row_number() OVER (PARTITION BY {_strip('name')}
+        ORDER BY TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) DESC NULLS LAST) AS rn
+    FROM stock_groups) WHERE rn = 1
+), roots AS (
+  SELECT name, parent, (parent IS NULL OR parent NOT IN (SELECT name FROM sg)) AS is_root FROM sg
+)"""
+
+_ITEMS = f"""
+items AS (
+  SELECT guid AS item_id, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent FROM stock_items
+  QUALIFY row_number() OVER (
+    PARTITION BY guid
+    ORDER BY TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) DESC NULLS LAST, fetched_at DESC) = 1
+)"""
+
+
+def _brand_chain(steps: int = 10) -> str:
+    """DuckDB: each item's group and the groups up to ``steps`` parents above it, as left joins."""
+    joins = "\n".join(
+        f"  LEFT JOIN roots g{i} ON g{i}.name = g{i - 1}.parent AND NOT g{i - 1}.is_root" for i in range(1, steps + 1)
+    )
+    first_root = " ".join(f"WHEN g{i}.is_root THEN g{i}.name" for i in range(steps + 1))
+    return (
+        f"SELECT i.item_id, i.name, i.parent AS group_name,\n"
+        f"  CASE WHEN i.parent IS NOT NULL THEN coalesce(CASE {first_root} END, i.parent) END AS brand\n"
+        f"FROM items i LEFT JOIN roots g0 ON g0.name = i.parent\n{joins}"
+    )
+
+
+ITEM_BRANDS_SQL = f"""
+WITH {_STOCK_GROUPS}, {_ITEMS}
+{_brand_chain()}
+"""
+
+ITEMS_PER_BRAND_SQL = f"""
+SELECT brand, count(DISTINCT item_id) AS items FROM ({ITEM_BRANDS_SQL}) b GROUP BY brand
+"""
+
+GROUP_ROOTS_SQL = f"""
+WITH RECURSIVE {_STOCK_GROUPS}, walk(start, cur, parent, depth, seen) AS (
+  SELECT name, name, parent, 0, [name] FROM sg
+  UNION ALL
+  SELECT w.start, n.name, n.parent, w.depth + 1, list_append(w.seen, n.name)
+  FROM walk w JOIN sg n ON n.name = w.parent
+  WHERE NOT list_contains(w.seen, n.name)
+), ends AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY depth DESC) = 1
+)
+SELECT start AS name,
+  CASE WHEN parent IS NULL THEN cur WHEN list_contains(seen, parent) THEN NULL ELSE parent END AS root,
+  CAST(CASE WHEN parent IS NULL THEN depth WHEN list_contains(seen, parent) THEN NULL ELSE depth + 1 END AS INTEGER)
+    AS depth
+FROM ends
+"""
+
+FLAG_BRANDS_SQL = f"""
+WITH {_STOCK_GROUPS}
+SELECT name, parent, parent IS NULL AS is_brand FROM sg
+"""
+
+ORPHAN_ITEMS_SQL = f"""
+WITH {_ITEMS}
+SELECT item_id, name, parent FROM items
+WHERE parent IS NOT NULL AND parent NOT IN (SELECT {_strip('name')} FROM stock_groups)
+"""
+
+ROOT_CHILDREN_SQL = f"""
+WITH g AS (
+  SELECT DISTINCT {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent FROM ledger_groups
+)
+SELECT r.name AS root, c.name AS child
+FROM (SELECT DISTINCT name FROM g WHERE parent IS NULL) r LEFT JOIN g c ON c.parent = r.name
+"""
+
+
+def _profile(table: str, date_col: str | None, has_revision: bool) -> str:
+    d = _date(date_col) if date_col else "CAST(NULL AS DATE)"
+    r = "TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT)" if has_revision else "CAST(NULL AS BIGINT)"
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows, min({d}) AS first_date, max({d}) AS last_date, "
+        f"max({r}) AS max_revision FROM {table}"
+    )
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join([
+    _profile("vouchers", "vch_date", True),
+    _profile("ledgers", None, True),
+    _profile("stock_items", None, True),
+    _profile("opening_bills", "bill_date", False),
+    _profile("closing_stock", "as_of", False),
+])
+
+DAILY_LOAD_VOLUME_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS load_date, count(*) AS rows, count(DISTINCT voucher_key) AS vouchers
+FROM ({LANDED_VOUCHERS_SQL}) l GROUP BY 1 ORDER BY 1 DESC LIMIT 7
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -463,4 +592,13 @@ ORACLES = {
     "pincode_load": PINCODE_LOAD_SQL,
     "pincode_completeness": PINCODE_COMPLETENESS_SQL,
     "nearest_pincodes": NEAREST_PINCODES_SQL,
+    "accounting_entries": ACCOUNTING_ENTRIES_SQL,
+    "item_brands": ITEM_BRANDS_SQL,
+    "items_per_brand": ITEMS_PER_BRAND_SQL,
+    "group_roots": GROUP_ROOTS_SQL,
+    "flag_brands": FLAG_BRANDS_SQL,
+    "orphan_items": ORPHAN_ITEMS_SQL,
+    "root_children": ROOT_CHILDREN_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+    "daily_load_volume": DAILY_LOAD_VOLUME_SQL,
 }
