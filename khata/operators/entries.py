@@ -32,17 +32,21 @@ def _nested(vouchers: DataFrame) -> DataFrame:
     return current_nested(vouchers)
 
 
-def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
+def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """One typed row per named ledger entry of each current voucher.
 
     An entry repeated across the two list tags (same trimmed ledger and
     amount, one under each tag) counts once, at its first position. Debit is
     the negated amount when negative, credit the amount when positive.
+    ``keep`` names voucher columns to carry onto each entry, which spares a
+    join back to the voucher headers.
     """
     cur = nested if nested is not None else _nested(vouchers)
-    e = cur.select("voucher_key", F.posexplode("ledger_entries").alias("position", "e"))
+    keep = keep or []
+    e = cur.select("voucher_key", *keep, F.posexplode("ledger_entries").alias("position", "e"))
     e = e.select(
         "voucher_key",
+        *keep,
         F.col("position").cast("int").alias("position"),
         blank_to_null(F.col("e.ledger_name")).alias("ledger"),
         F.col("e.list_tag").alias("tag"),
@@ -60,6 +64,7 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None) ->
     e = e.withColumn("_first", first).filter(~paired | (F.col("position") == F.col("_first")))
     return e.select(
         "voucher_key",
+        *keep,
         "position",
         "ledger",
         F.lower("ledger").alias("ledger_lower"),

@@ -290,3 +290,71 @@ def lookup_rows(df: DataFrame, where: Column | None = None, order: list[str] | N
     if order:
         out = out.orderBy(*order)
     return out.limit(limit) if limit is not None else out
+
+
+# --- tax and cash by ledger ----------------------------------------------------------
+
+
+def gst_output_summary(entries: DataFrame) -> DataFrame:
+    """Tax per GST ledger and month from the GST-typed ledger entries of live vouchers.
+
+    ``entries`` are typed ledger entries carrying their voucher's ``date`` and
+    ``cancelled``. Credits are tax collected, debits tax reversed or paid in;
+    ``net_tax`` is credits minus debits. Vouchers without a readable date are
+    left out.
+    """
+    e = entries.filter(F.col("gst_tax_type").isNotNull() & ~F.col("cancelled") & F.col("date").isNotNull())
+    return (
+        e.groupBy(F.trunc("date", "month").alias("month"), "ledger", "gst_tax_type")
+        .agg(
+            F.count_distinct("voucher_key").alias("vouchers"),
+            F.count(F.lit(1)).alias("entries"),
+            _sum_money("amount_credit", "credits"),
+            _sum_money("amount_debit", "debits"),
+        )
+        .withColumn("net_tax", (F.col("credits") - F.col("debits")).cast(MONEY))
+    )
+
+
+# Root account groups whose ledgers hold money.
+CASH_ROOTS = ("Bank Accounts", "Cash-in-Hand")
+
+
+def money_ledgers(ledgers: DataFrame, roots: DataFrame, cash_roots: tuple[str, ...] = CASH_ROOTS) -> DataFrame:
+    """Lower-case names of the ledgers whose group lies under a bank or cash root, with that root.
+
+    ``ledgers`` are current ledgers (``name``, ``parent``); ``roots`` maps each
+    account group ``name`` to its ``root``.
+    """
+    r = roots.filter(F.col("root").isin(*cash_roots)).select(F.col("name").alias("parent"), "root")
+    return (
+        ledgers.join(r, "parent")
+        .groupBy(F.lower("name").alias("ledger_lower"))
+        .agg(F.min("root").alias("kind"))
+    )
+
+
+def cash_flow_by_month(entries: DataFrame, cash_ledgers: DataFrame) -> DataFrame:
+    """Receipts and payments per month and bank or cash ledger of live vouchers.
+
+    ``entries`` carry their voucher's ``date`` and ``cancelled``. A debit
+    (negative amount) on a money ledger is money in, a credit money out.
+    ``cash_ledgers`` is a master-sized list with one row per ledger, so the
+    planner may broadcast it by its measured size; entries are aggregated
+    map-side before the shuffle on (month, ledger).
+    """
+    live = entries.filter(~F.col("cancelled") & F.col("date").isNotNull())
+    e = live.join(cash_ledgers, "ledger_lower")
+    return (
+        e.groupBy(F.trunc("date", "month").alias("month"), "ledger_lower", "kind")
+        .agg(
+            F.min("ledger").alias("ledger"),
+            F.count_distinct("voucher_key").alias("vouchers"),
+            _sum_money("amount_debit", "receipts"),
+            _sum_money("amount_credit", "payments"),
+        )
+        .select(
+            "month", "ledger", "kind", "vouchers", "receipts", "payments",
+            (F.col("receipts") - F.col("payments")).cast(MONEY).alias("net"),
+        )
+    )

@@ -445,11 +445,12 @@ current AS (
     PARTITION BY voucher_key ORDER BY rev DESC NULLS LAST, fetched_at DESC, doc_id DESC, position ASC) = 1
 )"""
 
-ACCOUNTING_ENTRIES_SQL = f"""
-WITH {_CURRENT}, e AS (
-  SELECT voucher_key, CAST(generate_subscripts(le, 1) - 1 AS INTEGER) AS position, unnest(le) AS x FROM current
+_ENTRIES = f"""
+{_CURRENT}, e AS (
+  SELECT voucher_key, d, cancelled, CAST(generate_subscripts(le, 1) - 1 AS INTEGER) AS position, unnest(le) AS x
+  FROM current
 ), t AS (
-  SELECT voucher_key, position, {_blank_null('x.ledger_name')} AS ledger, x.list_tag AS tag,
+  SELECT voucher_key, d, cancelled, position, {_blank_null('x.ledger_name')} AS ledger, x.list_tag AS tag,
     {_amt('x.amount')} AS amount, {_flag('x.is_party_ledger')} AS is_party_ledger,
     {_flag('x.is_deemed_positive')} AS is_deemed_positive, {_blank_null('x.gst_tax_type')} AS gst_tax_type
   FROM e
@@ -457,13 +458,28 @@ WITH {_CURRENT}, e AS (
   SELECT *, CASE WHEN tag IN ('LEDGERENTRIES.LIST', 'ALLLEDGERENTRIES.LIST') THEN
     row_number() OVER (PARTITION BY voucher_key, ledger, amount, tag ORDER BY position) END AS k
   FROM t WHERE ledger IS NOT NULL
-)
-SELECT voucher_key, position, ledger, lower(ledger) AS ledger_lower, amount,
-  CAST(CASE WHEN amount < 0 THEN -amount ELSE 0 END AS DECIMAL(17,2)) AS amount_debit,
-  CAST(CASE WHEN amount > 0 THEN amount ELSE 0 END AS DECIMAL(17,2)) AS amount_credit,
-  is_party_ledger, is_deemed_positive, gst_tax_type
-FROM paired
-QUALIFY k IS NULL OR position = min(position) OVER (PARTITION BY voucher_key, ledger, amount, k)
+), entries AS (
+  SELECT voucher_key, d, cancelled, position, ledger, lower(ledger) AS ledger_lower, amount,
+    CAST(CASE WHEN amount < 0 THEN -amount ELSE 0 END AS DECIMAL(17,2)) AS amount_debit,
+    CAST(CASE WHEN amount > 0 THEN amount ELSE 0 END AS DECIMAL(17,2)) AS amount_credit,
+    is_party_ledger, is_deemed_positive, gst_tax_type
+  FROM paired
+  QUALIFY k IS NULL OR position = min(position) OVER (PARTITION BY voucher_key, ledger, amount, k)
+)"""
+
+ACCOUNTING_ENTRIES_SQL = f"""
+WITH {_ENTRIES}
+SELECT * EXCLUDE (d, cancelled) FROM entries
+"""
+
+GST_OUTPUT_SUMMARY_SQL = f"""
+WITH {_ENTRIES}
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, ledger, gst_tax_type, count(DISTINCT voucher_key) AS vouchers,
+  count(*) AS entries, CAST(sum(amount_credit) AS DECIMAL(17,2)) AS credits,
+  CAST(sum(amount_debit) AS DECIMAL(17,2)) AS debits,
+  CAST(sum(amount_credit) - sum(amount_debit) AS DECIMAL(17,2)) AS net_tax
+FROM entries WHERE gst_tax_type IS NOT NULL AND NOT cancelled AND d IS NOT NULL
+GROUP BY 1, 2, 3
 """
 
 _STOCK_GROUPS = f"""
@@ -567,6 +583,63 @@ SELECT CAST(fetched_at AS DATE) AS load_date, count(*) AS rows, count(DISTINCT v
 FROM ({LANDED_VOUCHERS_SQL}) l GROUP BY 1 ORDER BY 1 DESC LIMIT 7
 """
 
+_LEDGER_ROOTS = f"""
+{_STOCK_GROUPS.replace('stock_groups', 'ledger_groups')}, walk(start, cur, parent, depth, seen) AS (
+  SELECT name, name, parent, 0, [name] FROM sg
+  UNION ALL
+  SELECT w.start, n.name, n.parent, w.depth + 1, list_append(w.seen, n.name)
+  FROM walk w JOIN sg n ON n.name = w.parent
+  WHERE NOT list_contains(w.seen, n.name)
+), ends AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY depth DESC) = 1
+), group_root AS (
+  SELECT start AS name,
+    CASE WHEN parent IS NULL THEN cur WHEN list_contains(seen, parent) THEN NULL ELSE parent END AS root
+  FROM ends
+)"""
+
+_LEDGERS = f"""
+cur_ledgers AS (
+  SELECT guid, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent,
+    TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) AS rev,
+    coalesce(TRY_CAST(regexp_extract(regexp_replace(credit_period, '[\\s,]', '', 'g'), '^[+-]?\\d+', 0) AS INTEGER), 0)
+      AS credit_period
+  FROM ledgers
+  QUALIFY row_number() OVER (
+    PARTITION BY guid
+    ORDER BY TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) DESC NULLS LAST, fetched_at DESC) = 1
+)"""
+
+CASH_FLOW_BY_MONTH_SQL = f"""
+WITH RECURSIVE {_LEDGER_ROOTS}, {_LEDGERS}, {_ENTRIES}, cash AS (
+  SELECT lower(l.name) AS ledger_lower, min(r.root) AS kind
+  FROM cur_ledgers l JOIN group_root r ON r.name = l.parent
+  WHERE r.root IN ('Bank Accounts', 'Cash-in-Hand') GROUP BY 1
+)
+SELECT CAST(date_trunc('month', e.d) AS DATE) AS month, min(e.ledger) AS ledger, c.kind,
+  count(DISTINCT e.voucher_key) AS vouchers,
+  CAST(sum(e.amount_debit) AS DECIMAL(17,2)) AS receipts, CAST(sum(e.amount_credit) AS DECIMAL(17,2)) AS payments,
+  CAST(sum(e.amount_debit) - sum(e.amount_credit) AS DECIMAL(17,2)) AS net
+FROM entries e JOIN cash c USING (ledger_lower)
+WHERE NOT e.cancelled AND e.d IS NOT NULL
+GROUP BY date_trunc('month', e.d), e.ledger_lower, c.kind
+"""
+
+CUSTOMER_CREDIT_EXPOSURE_SQL = f"""
+WITH {_LEDGERS}, a AS ({AGE_BILLS_SQL}), per AS (
+  SELECT ledger, count(*) AS bills, CAST(sum(pending_amount) AS DECIMAL(17,2)) AS pending,
+    CAST(coalesce(sum(pending_amount) FILTER (WHERE days_overdue > 0), 0) AS DECIMAL(17,2)) AS overdue,
+    max(days_overdue) AS max_days_overdue, min(due_date) AS oldest_due_date
+  FROM a GROUP BY ledger
+), m AS (
+  SELECT lower(name) AS lname, parent, credit_period FROM cur_ledgers
+  QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY rev DESC NULLS LAST, guid DESC) = 1
+)
+SELECT per.ledger, m.parent AS ledger_group, m.credit_period, bills, pending, overdue,
+  {_pct('overdue', 'pending')} AS overdue_pct, max_days_overdue, oldest_due_date
+FROM per LEFT JOIN m ON m.lname = lower(per.ledger)
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -601,4 +674,7 @@ ORACLES = {
     "root_children": ROOT_CHILDREN_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "daily_load_volume": DAILY_LOAD_VOLUME_SQL,
+    "gst_output_summary": GST_OUTPUT_SUMMARY_SQL,
+    "cash_flow_by_month": CASH_FLOW_BY_MONTH_SQL,
+    "customer_credit_exposure": CUSTOMER_CREDIT_EXPOSURE_SQL,
 }

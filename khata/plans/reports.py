@@ -218,3 +218,15 @@ def master_coverage(spark: SparkSession, base: str) -> DataFrame:
     items = M.current_items(read_table(spark, base, "stock_items"))
     units = M.extract_units(D.scan_master_records(read_table(spark, base, "raw_exports")))
     return Q.master_coverage(H.flag_brands(sg), units, items, H.item_brands(items, sg), _groups(spark, base))
+
+
+def gst_output_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Tax collected and reversed per GST ledger and month."""
+    return RP.gst_output_summary(E.accounting_entries(_v(spark, base), keep=["date", "cancelled"]))
+
+
+def cash_flow_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts and payments per month on each bank and cash ledger."""
+    roots = H.group_roots(read_table(spark, base, "ledger_groups"))
+    cash = RP.money_ledgers(M.current_ledgers(read_table(spark, base, "ledgers")), roots)
+    return RP.cash_flow_by_month(E.accounting_entries(_v(spark, base), keep=["date", "cancelled"]), cash)
