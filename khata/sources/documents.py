@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,25 @@ _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos);|#[0-9]+;|#[xX][0-9a-fA-F]+;)"
 _UNKNOWN_REQUEST = r"(?i)(unknown request[^<]*|could not find[^<]*)"
 
 
+def read_export_files(spark: SparkSession, path: str, glob: str = "*.xml") -> DataFrame:
+    """One text row per landed export file: ``(path, fetched_at, body)``.
+
+    The ERP writes UTF-16 with a byte-order mark by default, and UTF-8 when
+    asked; both may sit in one folder. A file starting with a UTF-16 mark (in
+    either byte order) is decoded as UTF-16, anything else as UTF-8 with a
+    leading UTF-8 mark dropped. The binary file source lists and reads the
+    files in parallel, one row per file, so many small responses form one
+    input; ``fetched_at`` is the file's modification time.
+    """
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    mark = F.hex(F.substring("content", 1, 2))
+    utf16 = mark.isin("FFFE", "FEFF")
+    body = F.when(utf16, F.decode("content", "UTF-16")).otherwise(
+        F.regexp_replace(F.decode("content", "UTF-8"), "^\uFEFF", "")
+    )
+    return raw.select("path", F.col("modificationTime").alias("fetched_at"), body.alias("body"))
+
+
 def entity_tag(entity: Column) -> Column:
     """Record tag (``UNIT``, ``GODOWN``...) of an entity name, NULL when it has none."""
     mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(ENTITY_TAGS.items())])
