@@ -247,3 +247,153 @@ def scan_master_records(docs: DataFrame) -> DataFrame:
         "fetch_seq",
     )
     return out.filter(F.col("name").isNotNull())
+
+
+# --- vouchers in export documents -------------------------------------------------
+
+# Voucher elements anywhere in a document; VOUCHERTYPENAME and the like do
+# not match because the tag name must end at white space or ">".
+_VOUCHER_RE = r"(?s)<VOUCHER(?:\s[^>]*)?>.*?</VOUCHER>"
+# The two ledger-entry list tags and the two stock-line list tags, in the
+# ERP's names. Each pair is read as one list in document order, keeping the tag.
+LEDGER_LIST_TAGS = ("ALLLEDGERENTRIES.LIST", "LEDGERENTRIES.LIST")
+INVENTORY_LIST_TAGS = ("ALLINVENTORYENTRIES.LIST", "INVENTORYENTRIES.LIST")
+
+# Landed voucher column for each child tag of VOUCHER.
+VOUCHER_FIELDS = {
+    "guid": "GUID",
+    "alter_id": "ALTERID",
+    "vch_date": "DATE",
+    "voucher_type": "VOUCHERTYPENAME",
+    "voucher_number": "VOUCHERNUMBER",
+    "party_name": "PARTYLEDGERNAME",
+    "party_gstin": "PARTYGSTIN",
+    "party_pincode": "PARTYPINCODE",
+    "party_city": "PARTYCITY",
+    "buyer_state": "STATENAME",
+    "amount": "AMOUNT",
+    "narration": "NARRATION",
+    "is_cancelled": "ISCANCELLED",
+    "is_optional": "ISOPTIONAL",
+    "is_post_dated": "ISPOSTDATED",
+}
+BILL_FIELDS = {"name": "NAME", "bill_type": "BILLTYPE", "amount": "AMOUNT", "credit_period": "BILLCREDITPERIOD"}
+COST_CENTRE_FIELDS = {"category": "CATEGORY", "cost_centre": "COSTCENTRE", "amount": "AMOUNT"}
+LEDGER_ENTRY_FIELDS = {
+    "ledger_name": "LEDGERNAME",
+    "amount": "AMOUNT",
+    "is_party_ledger": "ISPARTYLEDGER",
+    "is_deemed_positive": "ISDEEMEDPOSITIVE",
+    "gst_tax_type": "GSTTAXTYPE",
+}
+INVENTORY_FIELDS = {
+    "stock_item": "STOCKITEMNAME",
+    "godown": "GODOWNNAME",
+    "billed_qty": "BILLEDQTY",
+    "actual_qty": "ACTUALQTY",
+    "rate": "RATE",
+    "amount": "AMOUNT",
+    "discount": "DISCOUNT",
+}
+BATCH_FIELDS = {
+    "batch_name": "BATCHNAME",
+    "godown": "GODOWNNAME",
+    "billed_qty": "BILLEDQTY",
+    "amount": "AMOUNT",
+    "mfd_on": "MFDON",
+    "expiry_date": "EXPIRYDATE",
+}
+# Stand-in element names for the merged ledger and stock lists.
+_LEDGER_ITEM = "KHATALEDGERENTRY"
+_STOCK_ITEM = "KHATASTOCKLINE"
+
+
+def _text_fields(fields: dict[str, str]) -> list[T.StructField]:
+    return [T.StructField(tag, T.StringType()) for tag in fields.values()]
+
+
+def _voucher_schema() -> T.StructType:
+    bill = T.StructType(_text_fields(BILL_FIELDS))
+    centre = T.StructType(_text_fields(COST_CENTRE_FIELDS))
+    batch = T.StructType(_text_fields(BATCH_FIELDS))
+    entry = T.StructType(
+        [T.StructField("_TAG", T.StringType())] + _text_fields(LEDGER_ENTRY_FIELDS) + [
+            T.StructField("BILLALLOCATIONS.LIST", T.ArrayType(bill)),
+            T.StructField("CATEGORYALLOCATIONS.LIST", T.ArrayType(centre)),
+        ]
+    )
+    line = T.StructType(
+        [T.StructField("_TAG", T.StringType())] + _text_fields(INVENTORY_FIELDS)
+        + [T.StructField("BATCHALLOCATIONS.LIST", T.ArrayType(batch))]
+    )
+    return T.StructType(
+        [T.StructField("_GUID", T.StringType()), T.StructField("_REMOTEID", T.StringType())]
+        + _text_fields(VOUCHER_FIELDS) + [
+            T.StructField(_LEDGER_ITEM, T.ArrayType(entry)),
+            T.StructField(_STOCK_ITEM, T.ArrayType(line)),
+            T.StructField("BILLALLOCATIONS.LIST", T.ArrayType(bill)),
+        ]
+    )
+
+
+def _merge_lists(xml: Column, tags: tuple[str, ...], item: str) -> Column:
+    """Rename each list tag in ``tags`` to ``item`` carrying the tag as an attribute."""
+    names = "|".join(t.replace(".", r"\.") for t in tags)
+    opened = F.regexp_replace(xml, f"<({names})>", f'<{item} TAG="$1">')
+    return F.regexp_replace(opened, f"</(?:{names})>", f"</{item}>")
+
+
+def _struct_of(x: Column, fields: dict[str, str]) -> Column:
+    return F.struct(*[x[tag].alias(name) for name, tag in fields.items()])
+
+
+def scan_vouchers(docs: DataFrame) -> DataFrame:
+    """One landed voucher row per VOUCHER element of each document, at any depth.
+
+    ``docs`` holds ``doc_id``, ``fetched_at`` and a sanitised ``body``. The
+    rows have the columns of the landed voucher table, every leaf kept as the
+    text the ERP sent (surrounding spaces included), so every voucher job
+    runs on them unchanged. ``position`` is the element's 0-based place in its
+    document. Ledger entries of both list tags form one list in document
+    order with the tag in ``list_tag``, and likewise for stock lines. Each
+    document is parsed on its own, so the work spreads over documents.
+    """
+    found = docs.select(
+        "doc_id", "fetched_at", F.posexplode(F.regexp_extract_all("body", F.lit(_VOUCHER_RE), 0)).alias("position", "xml")
+    )
+    xml = _merge_lists(_merge_lists(F.col("xml"), LEDGER_LIST_TAGS, _LEDGER_ITEM), INVENTORY_LIST_TAGS, _STOCK_ITEM)
+    parsed = found.select(
+        "doc_id", F.col("position").cast("int").alias("position"), "fetched_at",
+        F.from_xml(xml, _voucher_schema(), {"ignoreSurroundingSpaces": "false"}).alias("v"),
+    )
+    v = F.col("v")
+
+    def bills(c: Column) -> Column:
+        return F.transform(c, lambda b: _struct_of(b, BILL_FIELDS))
+
+    entries = F.transform(
+        v[_LEDGER_ITEM],
+        lambda e: F.struct(
+            e["_TAG"].alias("list_tag"),
+            *[e[tag].alias(name) for name, tag in LEDGER_ENTRY_FIELDS.items()],
+            bills(e["BILLALLOCATIONS.LIST"]).alias("bill_allocations"),
+            F.transform(e["CATEGORYALLOCATIONS.LIST"], lambda c: _struct_of(c, COST_CENTRE_FIELDS)).alias(
+                "cost_centre_allocations"
+            ),
+        ),
+    )
+    lines = F.transform(
+        v[_STOCK_ITEM],
+        lambda i: F.struct(
+            i["_TAG"].alias("list_tag"),
+            *[i[tag].alias(name) for name, tag in INVENTORY_FIELDS.items()],
+            F.transform(i["BATCHALLOCATIONS.LIST"], lambda b: _struct_of(b, BATCH_FIELDS)).alias("batch_allocations"),
+        ),
+    )
+    header = [v[tag].alias(name) for name, tag in VOUCHER_FIELDS.items()]
+    return parsed.select(
+        "doc_id", "position", "fetched_at",
+        v["_GUID"].alias("guid_attr"), header[0], v["_REMOTEID"].alias("remote_id"), *header[1:],
+        entries.alias("ledger_entries"), lines.alias("inventory_entries"),
+        bills(v["BILLALLOCATIONS.LIST"]).alias("bill_allocations"),
+    )
