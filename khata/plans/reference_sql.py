@@ -640,6 +640,116 @@ SELECT per.ledger, m.parent AS ledger_group, m.credit_period, bills, pending, ov
 FROM per LEFT JOIN m ON m.lname = lower(per.ledger)
 """
 
+def _int(x: str) -> str:
+    return f"TRY_CAST(regexp_extract(regexp_replace({x}, '[\\s,]', '', 'g'), '^[+-]?\\d+', 0) AS INTEGER)"
+
+
+_QTY = r"^([+-]?\d+(?:\.\d+)?|[+-]?\.\d+)?\s*([^/]*)"
+
+
+def _qty(x: str, group: int) -> str:
+    t = f"replace({_strip(x)}, ',', '')"
+    return f"regexp_extract({t}, '{_QTY}', {group})"
+
+
+def _rate(x: str) -> str:
+    t = f"regexp_replace(split_part({x}, '/', 1), '[\\s,]', '', 'g')"
+    return f"CASE WHEN {t} <> '' THEN TRY_CAST({t} AS DECIMAL(17,4)) END"
+
+
+def _discount(x: str) -> str:
+    t = f"regexp_extract(replace({x}, ',', ''), '[+-]?\\d+(?:\\.\\d+)?', 0)"
+    return f"CASE WHEN {t} <> '' THEN TRY_CAST({t} AS DECIMAL(17,2)) END"
+
+
+PARTY_DETAILS_SQL = f"""
+WITH {_CURRENT}
+SELECT voucher_key, party, {_blank_null('party_gstin')} AS gstin, {_blank_null('party_pincode')} AS pincode,
+  coalesce({_blank_null('party_city')}, {_blank_null('buyer_state')}) AS city
+FROM current
+"""
+
+_KEY_SOURCE = f"""CASE
+    WHEN coalesce({_blank_null('guid_attr')}, {_blank_null('guid')}) IS NOT NULL THEN 'guid'
+    WHEN {_blank_null('remote_id')} IS NOT NULL THEN 'remote_id'
+    WHEN {_blank_null('voucher_number')} IS NOT NULL THEN 'natural'
+    ELSE 'hash' END"""
+
+VOUCHER_KEYS_SQL = f"""
+SELECT DISTINCT doc_id, position, voucher_key, {_KEY_SOURCE} AS key_source FROM ({LANDED_VOUCHERS_SQL}) l
+"""
+
+DEDUP_VOUCHERS_SQL = f"""
+SELECT voucher_key, doc_id, position, copies FROM (
+  SELECT voucher_key, doc_id, position, count(*) OVER (PARTITION BY voucher_key) AS copies,
+    row_number() OVER (PARTITION BY voucher_key ORDER BY fetched_at DESC, doc_id DESC, position ASC) AS rn
+  FROM ({LANDED_VOUCHERS_SQL}) l
+) WHERE rn = 1
+"""
+
+DEDUP_ENTRIES_SQL = f"""
+WITH {_ENTRIES}
+SELECT voucher_key, min(position) AS position, ledger, amount, count(*) AS copies
+FROM t WHERE ledger IS NOT NULL GROUP BY voucher_key, ledger, amount
+"""
+
+BILL_ALLOCATIONS_SQL = f"""
+WITH {_BILLS}
+SELECT * FROM (
+  SELECT voucher_key, CAST(position AS INTEGER) AS position,
+    coalesce({_blank_null('b.entry_ledger')}, party) AS ledger, {_blank_null('b.name')} AS name,
+    coalesce({_blank_null('b.bill_type')}, 'New Ref') AS bill_type, {_amt('b.amount')} AS amount,
+    {_int('b.credit_period')} AS bill_credit_period
+  FROM bills
+) WHERE ledger IS NOT NULL AND name IS NOT NULL
+"""
+
+COST_CENTRE_ALLOCATIONS_SQL = f"""
+WITH {_CURRENT}, e AS (
+  SELECT voucher_key, CAST(generate_subscripts(le, 1) - 1 AS INTEGER) AS entry_position, unnest(le) AS x FROM current
+), c AS (
+  SELECT voucher_key, entry_position, {_blank_null('x.ledger_name')} AS ledger,
+    CAST(generate_subscripts(coalesce(x.cost_centre_allocations, []), 1) - 1 AS INTEGER) AS position,
+    unnest(coalesce(x.cost_centre_allocations, [])) AS a
+  FROM e
+)
+SELECT voucher_key, entry_position, position, ledger, {_blank_null('a.category')} AS category,
+  {_blank_null('a.cost_centre')} AS cost_centre, {_amt('a.amount')} AS amount
+FROM c WHERE {_blank_null('a.cost_centre')} IS NOT NULL
+"""
+
+INVENTORY_ENTRIES_SQL = f"""
+WITH {_CURRENT}, i AS (
+  SELECT voucher_key, CAST(generate_subscripts(coalesce(inventory_entries, []), 1) - 1 AS INTEGER) AS position,
+    unnest(coalesce(inventory_entries, [])) AS x
+  FROM current
+)
+SELECT voucher_key, position, {_blank_null('x.stock_item')} AS stock_item, {_blank_null('x.godown')} AS godown,
+  TRY_CAST({_qty('x.billed_qty', 1)} AS DECIMAL(17,4)) AS billed_qty,
+  TRY_CAST({_qty('x.actual_qty', 1)} AS DECIMAL(17,4)) AS actual_qty,
+  {_blank_null(_qty('x.billed_qty', 2))} AS uom, {_rate('x.rate')} AS rate, {_amt('x.amount')} AS amount,
+  {_discount('x.discount')} AS discount
+FROM i WHERE {_blank_null('x.stock_item')} IS NOT NULL
+"""
+
+BATCH_ALLOCATIONS_SQL = f"""
+WITH {_CURRENT}, i AS (
+  SELECT voucher_key, CAST(generate_subscripts(coalesce(inventory_entries, []), 1) - 1 AS INTEGER) AS line_position,
+    unnest(coalesce(inventory_entries, [])) AS x
+  FROM current
+), b AS (
+  SELECT voucher_key, line_position, {_blank_null('x.stock_item')} AS stock_item,
+    {_blank_null('x.godown')} AS line_godown,
+    CAST(generate_subscripts(coalesce(x.batch_allocations, []), 1) - 1 AS INTEGER) AS position,
+    unnest(coalesce(x.batch_allocations, [])) AS y
+  FROM i
+)
+SELECT voucher_key, line_position, position, stock_item, coalesce({_blank_null('y.godown')}, line_godown) AS godown,
+  {_blank_null('y.batch_name')} AS batch_name, TRY_CAST({_qty('y.billed_qty', 1)} AS DECIMAL(17,4)) AS billed_qty,
+  {_amt('y.amount')} AS amount, {_date('y.mfd_on')} AS mfd_on, {_date('y.expiry_date')} AS expiry_date
+FROM b WHERE {_blank_null('y.batch_name')} IS NOT NULL
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -677,4 +787,12 @@ ORACLES = {
     "gst_output_summary": GST_OUTPUT_SUMMARY_SQL,
     "cash_flow_by_month": CASH_FLOW_BY_MONTH_SQL,
     "customer_credit_exposure": CUSTOMER_CREDIT_EXPOSURE_SQL,
+    "party_details": PARTY_DETAILS_SQL,
+    "voucher_keys": VOUCHER_KEYS_SQL,
+    "dedup_vouchers": DEDUP_VOUCHERS_SQL,
+    "dedup_entries": DEDUP_ENTRIES_SQL,
+    "bill_allocations": BILL_ALLOCATIONS_SQL,
+    "cost_centre_allocations": COST_CENTRE_ALLOCATIONS_SQL,
+    "inventory_entries": INVENTORY_ENTRIES_SQL,
+    "batch_allocations": BATCH_ALLOCATIONS_SQL,
 }
