@@ -72,7 +72,9 @@ def customer_dimension(vouchers: DataFrame) -> DataFrame:
     """Customers as vouchers mention them, with their latest known tax id, postal code and city.
 
     Each attribute is the value of the latest voucher (date, revision, key)
-    that carries it, so a voucher without it never erases a known value.
+    that carries it, so a voucher without it never erases a known value. A
+    voucher whose date or revision cannot be read orders before every known
+    one, since it cannot be shown to be the latest.
     """
     cur = current_nested(vouchers)
     rows = cur.filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull()).select(

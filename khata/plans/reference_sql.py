@@ -603,7 +603,8 @@ cur_ledgers AS (
   SELECT guid, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent,
     TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) AS rev,
     coalesce(TRY_CAST(regexp_extract(regexp_replace(credit_period, '[\\s,]', '', 'g'), '^[+-]?\\d+', 0) AS INTEGER), 0)
-      AS credit_period
+      AS credit_period,
+    {_amt('opening_balance')} AS master_opening
   FROM ledgers
   QUALIFY row_number() OVER (
     PARTITION BY guid
@@ -750,6 +751,130 @@ SELECT voucher_key, line_position, position, stock_item, coalesce({_blank_null('
 FROM b WHERE {_blank_null('y.batch_name')} IS NOT NULL
 """
 
+def _rha(num: str, den: str) -> str:
+    """DuckDB: whole-cent integers ``num / den`` rounded half away from zero, as DECIMAL(17,2) money."""
+    q = f"((2 * abs({num}) + abs({den})) // (2 * abs({den})))"
+    return f"CAST(CAST(CASE WHEN ({num} < 0) <> ({den} < 0) THEN -{q} ELSE {q} END AS DECIMAL(18,0)) * 0.01 AS DECIMAL(17,2))"
+
+
+def _cents(x: str) -> str:
+    return f"CAST(({x}) * 100 AS HUGEINT)"
+
+
+LEDGER_BALANCES_SQL = f"""
+WITH {_LEDGERS}, {_ENTRIES}, names AS (
+  SELECT lower(name) AS ledger_lower, name, master_opening FROM cur_ledgers
+  QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY rev DESC NULLS LAST, guid DESC) = 1
+), bills AS (
+  SELECT lower(ledger) AS ledger_lower, sum(opening_total) AS bills FROM ({LEDGER_OPENING_BALANCES_SQL}) o GROUP BY 1
+), moves AS (
+  SELECT ledger_lower, sum(amount_debit) AS debits, sum(amount_credit) AS credits FROM entries GROUP BY 1
+), j AS (
+  SELECT n.ledger_lower, n.name, CAST(coalesce(b.bills, n.master_opening, 0) AS DECIMAL(17,2)) AS opening,
+    CAST(coalesce(m.debits, 0) AS DECIMAL(17,2)) AS debits, CAST(coalesce(m.credits, 0) AS DECIMAL(17,2)) AS credits
+  FROM names n LEFT JOIN bills b USING (ledger_lower) LEFT JOIN moves m USING (ledger_lower)
+)
+SELECT *, CAST(credits - debits AS DECIMAL(17,2)) AS net, CAST(opening + credits - debits AS DECIMAL(17,2)) AS closing
+FROM j
+"""
+
+CUSTOMER_DIMENSION_SQL = f"""
+WITH {_CURRENT}, r AS (
+  SELECT party, d, rev, voucher_key, {_blank_null('party_gstin')} AS gstin, {_blank_null('party_pincode')} AS pincode,
+    coalesce({_blank_null('party_city')}, {_blank_null('buyer_state')}) AS city
+  FROM current
+  WHERE voucher_type IN ('Sales', 'Invoice', 'Receipt', 'Credit Note', 'Sales Return', 'Debit Note') AND party IS NOT NULL
+), o AS (
+  -- an unreadable date or revision orders before every known one
+  SELECT *, (coalesce(d, DATE '0001-01-01'), coalesce(rev, -9223372036854775807), voucher_key) AS ord FROM r
+)
+SELECT party AS customer_id, party AS name,
+  arg_max(gstin, ord) FILTER (WHERE gstin IS NOT NULL) AS gstin,
+  arg_max(pincode, ord) FILTER (WHERE pincode IS NOT NULL) AS pincode,
+  arg_max(city, ord) FILTER (WHERE city IS NOT NULL) AS city
+FROM o GROUP BY party
+"""
+
+_LINES = f"""
+{_CURRENT}, il AS (
+  SELECT voucher_key, CAST(total - subtotal AS DECIMAL(17,2)) AS vtax,
+    CAST(generate_subscripts(coalesce(inventory_entries, []), 1) - 1 AS INTEGER) AS position,
+    unnest(coalesce(inventory_entries, [])) AS x
+  FROM current
+), lt AS (
+  SELECT voucher_key, vtax, position, {_blank_null('x.stock_item')} AS stock_item,
+    TRY_CAST({_qty('x.billed_qty', 1)} AS DECIMAL(17,4)) AS qty, {_blank_null(_qty('x.billed_qty', 2))} AS uom,
+    {_rate('x.rate')} AS rate, {_discount('x.discount')} AS discount, {_amt('x.amount')} AS basic
+  FROM il WHERE {_blank_null('x.stock_item')} IS NOT NULL
+), ls AS (
+  SELECT *, sum(basic) OVER (PARTITION BY voucher_key) AS s FROM lt
+), item_versions AS (
+  SELECT guid AS item_id, lower({_strip('name')}) AS name_lower,
+    TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) AS rev
+  FROM stock_items
+  QUALIFY row_number() OVER (
+    PARTITION BY guid
+    ORDER BY TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) DESC NULLS LAST, fetched_at DESC) = 1
+), sku AS (
+  SELECT name_lower, item_id AS sku_id FROM item_versions
+  QUALIFY row_number() OVER (PARTITION BY name_lower ORDER BY rev DESC NULLS LAST, item_id DESC) = 1
+), lines AS (
+  SELECT voucher_key AS invoice_id, position, sku.sku_id, stock_item AS sku_name, qty, uom, rate, discount,
+    basic AS line_basic,
+    CASE WHEN s <> 0 THEN {_rha(f"{_cents('basic')} * {_cents('vtax')}", _cents('s'))}
+      ELSE CAST(0 AS DECIMAL(17,2)) END AS line_tax,
+    CASE WHEN s <> 0 THEN {_rha(f"{_cents('basic')} * ({_cents('s')} + {_cents('vtax')})", _cents('s'))}
+      ELSE basic END AS line_total
+  FROM ls LEFT JOIN sku ON sku.name_lower = lower(ls.stock_item)
+)"""
+
+INVOICE_LINE_LOAD_SQL = f"""
+WITH {_LINES}
+SELECT * FROM lines
+"""
+
+TOP_SELLING_ITEMS_SQL = f"""
+WITH {_LINES}, {_FACTS}
+SELECT sku_name, CAST(coalesce(sum(qty), 0) AS DECIMAL(17,4)) AS qty,
+  CAST(coalesce(sum(line_total), 0) AS DECIMAL(17,2)) AS revenue, count(DISTINCT invoice_id) AS invoices
+FROM lines
+WHERE invoice_id IN (SELECT voucher_key FROM facts
+                     WHERE NOT is_cancelled AND voucher_type IN ('Sales', 'Invoice') AND date IS NOT NULL)
+GROUP BY sku_name ORDER BY revenue DESC, sku_name ASC LIMIT 20
+"""
+
+CUSTOMER_LINE_SUMMARY_SQL = f"""
+WITH {_LINES}, {_FACTS}
+SELECT f.party AS customer, count(DISTINCT l.invoice_id) AS invoices, count(*) AS lines,
+  CAST(coalesce(sum(l.line_total), 0) AS DECIMAL(17,2)) AS line_total
+FROM facts f JOIN lines l ON l.invoice_id = f.voucher_key
+WHERE NOT f.is_cancelled AND f.date IS NOT NULL
+GROUP BY f.party
+"""
+
+RECEIVABLES_TREND_SQL = f"""
+WITH {_BILLS}, m AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, kind, amount FROM moves
+  WHERE kind <> 'On Account' AND date IS NOT NULL
+), monthly AS (
+  SELECT month,
+    abs(coalesce(sum(amount) FILTER (WHERE kind IN ('Opening', 'New Ref', 'Advance') AND amount < 0), 0)) AS billed,
+    coalesce(sum(amount) FILTER (WHERE kind = 'Agst Ref' AND amount > 0), 0) AS collected,
+    sum(amount) AS net
+  FROM m GROUP BY month
+), months AS (
+  SELECT CAST(unnest(generate_series(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM m
+), full_months AS (
+  SELECT months.month, CAST(coalesce(billed, 0) AS DECIMAL(17,2)) AS billed,
+    CAST(coalesce(collected, 0) AS DECIMAL(17,2)) AS collected, CAST(coalesce(net, 0) AS DECIMAL(17,2)) AS net
+  FROM months LEFT JOIN monthly USING (month)
+)
+SELECT *, CAST(sum(-net) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(17,2))
+  AS balance
+FROM full_months
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -795,4 +920,10 @@ ORACLES = {
     "cost_centre_allocations": COST_CENTRE_ALLOCATIONS_SQL,
     "inventory_entries": INVENTORY_ENTRIES_SQL,
     "batch_allocations": BATCH_ALLOCATIONS_SQL,
+    "ledger_balances": LEDGER_BALANCES_SQL,
+    "customer_dimension": CUSTOMER_DIMENSION_SQL,
+    "invoice_line_load": INVOICE_LINE_LOAD_SQL,
+    "top_selling_items": TOP_SELLING_ITEMS_SQL,
+    "customer_line_summary": CUSTOMER_LINE_SUMMARY_SQL,
+    "receivables_trend": RECEIVABLES_TREND_SQL,
 }
