@@ -875,6 +875,79 @@ SELECT *, CAST(sum(-net) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING A
 FROM full_months
 """
 
+SALES_AMOUNTS_SQL = f"""
+SELECT voucher_key, voucher_type, subtotal, tax, total FROM ({VOUCHER_FACTS_SQL}) f
+"""
+
+ASSIGN_CUSTOMER_GROUPS_SQL = f"""
+WITH {_LEDGERS}, cust AS (SELECT customer_id FROM ({CUSTOMER_DIMENSION_SQL}) c), by_name AS (
+  SELECT name, parent FROM cur_ledgers
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY rev DESC NULLS LAST, guid ASC) = 1
+)
+SELECT customer_id, parent AS ledger_group_name FROM cust LEFT JOIN by_name ON by_name.name = cust.customer_id
+"""
+
+SALES_BY_LEDGER_GROUP_SQL = f"""
+WITH {_FACTS}, g AS ({ASSIGN_CUSTOMER_GROUPS_SQL})
+SELECT g.ledger_group_name, count(DISTINCT f.party) AS customers, count(DISTINCT f.voucher_key) AS invoices,
+  CAST(coalesce(sum(f.total), 0) AS DECIMAL(17,2)) AS sales
+FROM facts f LEFT JOIN g ON g.customer_id = f.party
+WHERE NOT f.is_cancelled AND f.date IS NOT NULL AND f.voucher_type IN ('Sales', 'Credit Note', 'Sales Return')
+GROUP BY g.ledger_group_name
+"""
+
+CUSTOMER_GEOGRAPHY_SQL = f"""
+SELECT c.customer_id, c.pincode, p.district, p.state
+FROM ({CUSTOMER_DIMENSION_SQL}) c LEFT JOIN ({PINCODE_LOAD_SQL}) p ON p.pincode = {_strip('c.pincode')}
+WHERE c.pincode IS NOT NULL
+"""
+
+UNPARSED_LINES_SQL = f"""
+WITH {_CURRENT}, i AS (
+  SELECT voucher_key, CAST(generate_subscripts(coalesce(inventory_entries, []), 1) - 1 AS INTEGER) AS position,
+    unnest(coalesce(inventory_entries, [])) AS x
+  FROM current
+)
+SELECT voucher_key, position, x.billed_qty AS raw_qty, x.rate AS raw_rate FROM i
+WHERE {_blank_null('x.stock_item')} IS NOT NULL
+  AND (TRY_CAST({_qty('x.billed_qty', 1)} AS DECIMAL(17,4)) IS NULL
+       OR ({_rate('x.rate')} IS NULL AND coalesce({_strip('x.rate')}, '') <> ''))
+"""
+
+INVOICES_WITHOUT_LINES_SQL = f"""
+WITH {_LINES}, {_FACTS}
+SELECT voucher_key, date, party, total FROM facts
+WHERE voucher_type IN ('Sales', 'Invoice') AND NOT is_cancelled
+  AND date BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
+  AND voucher_key NOT IN (SELECT invoice_id FROM lines)
+"""
+
+ORPHAN_LINES_SQL = f"""
+WITH landed AS ({LANDED_VOUCHERS_SQL}), {_FACTS}, l AS (
+  SELECT voucher_key, CAST(generate_subscripts(coalesce(inventory_entries, []), 1) - 1 AS INTEGER) AS position,
+    {_strip('unnest(coalesce(inventory_entries, [])).stock_item')} AS stock_item
+  FROM landed
+)
+SELECT voucher_key, position, min(stock_item) AS stock_item FROM l
+WHERE stock_item <> '' AND voucher_key NOT IN (SELECT voucher_key FROM facts WHERE date IS NOT NULL)
+GROUP BY voucher_key, position
+"""
+
+DAYS_SALES_OUTSTANDING_SQL = f"""
+WITH t AS ({RECEIVABLES_TREND_SQL}), {_FACTS}, s AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(total) AS sales FROM facts
+  WHERE voucher_type IN ('Sales', 'Invoice') AND NOT is_cancelled AND date IS NOT NULL GROUP BY 1
+), b AS (
+  SELECT t.month, coalesce(lag(t.balance, 1) OVER (ORDER BY t.month), 0) + t.balance AS both_months,
+    CAST(coalesce(s.sales, 0) AS DECIMAL(17,2)) AS sales
+  FROM t LEFT JOIN s USING (month)
+)
+SELECT month, {_rha(_cents('both_months'), '2')} AS avg_receivables, sales,
+  CASE WHEN sales <> 0 THEN CAST({_rha(f"3000 * {_cents('both_months')}", f"2 * {_cents('sales')}")} AS DECIMAL(10,2))
+  END AS dso
+FROM b
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -926,4 +999,12 @@ ORACLES = {
     "top_selling_items": TOP_SELLING_ITEMS_SQL,
     "customer_line_summary": CUSTOMER_LINE_SUMMARY_SQL,
     "receivables_trend": RECEIVABLES_TREND_SQL,
+    "sales_amounts": SALES_AMOUNTS_SQL,
+    "assign_customer_groups": ASSIGN_CUSTOMER_GROUPS_SQL,
+    "sales_by_ledger_group": SALES_BY_LEDGER_GROUP_SQL,
+    "customer_geography": CUSTOMER_GEOGRAPHY_SQL,
+    "unparsed_lines": UNPARSED_LINES_SQL,
+    "invoices_without_lines": INVOICES_WITHOUT_LINES_SQL,
+    "orphan_lines": ORPHAN_LINES_SQL,
+    "days_sales_outstanding": DAYS_SALES_OUTSTANDING_SQL,
 }
