@@ -15,8 +15,8 @@ _UNITS = "no|nos|pc|pcs|kg|ltr|mtr|unit|each"
 _AMOUNT_RE = r"^(\(-\))?(\()?([+-]?(?:\d+(?:\.\d*)?|\.\d+))((?i:dr|cr))?(?:/(?i:" + _UNITS + r")?\.?)?(\))?$"
 
 
-def _amt(x: str) -> str:
-    """DuckDB expression reading accounting amount text ``x`` as DECIMAL(17,2); unreadable is 0."""
+def _amt_value(x: str) -> str:
+    """DuckDB expression reading accounting amount text ``x`` as DECIMAL(17,2); NULL when it is not readable."""
     re_ = _AMOUNT_RE.replace("'", "''")
     body = (
         "CASE WHEN regexp_full_match(t, '{re}') "
@@ -25,10 +25,12 @@ def _amt(x: str) -> str:
         "+ (lower(regexp_extract(t, '{re}', 4)) = 'cr')::INT) % 2 = 1 THEN -1 ELSE 1 END) "
         "* TRY_CAST(regexp_extract(t, '{re}', 3) AS DECIMAL(17,2)) END"
     ).format(re=re_)
-    return (
-        f"coalesce(list_transform([regexp_replace({x}, '[\\s,₹$€£¥]', '', 'g')], lambda t: {body})[1], "
-        "CAST(0 AS DECIMAL(17,2)))"
-    )
+    return f"list_transform([regexp_replace({x}, '[\\s,₹$€£¥]', '', 'g')], lambda t: {body})[1]"
+
+
+def _amt(x: str) -> str:
+    """DuckDB expression reading accounting amount text ``x`` as DECIMAL(17,2); unreadable is 0."""
+    return f"coalesce({_amt_value(x)}, CAST(0 AS DECIMAL(17,2)))"
 
 
 def _strip(x: str) -> str:
@@ -948,6 +950,91 @@ SELECT month, {_rha(_cents('both_months'), '2')} AS avg_receivables, sales,
 FROM b
 """
 
+def _amt_unreadable(x: str) -> str:
+    t = f"regexp_replace({x}, '[\\s,₹$€£¥]', '', 'g')"
+    return f"CASE WHEN {x} IS NULL OR lower(replace({t}, '|', '')) IN ('', 'null', 'none') THEN false ELSE {_amt_value(x)} IS NULL END"
+
+
+CLEAN_AMOUNTS_SQL = f"""
+WITH e AS (
+  SELECT doc_id, position, CAST(generate_subscripts(ledger_entries, 1) - 1 AS INTEGER) AS entry,
+    unnest(ledger_entries).amount AS raw
+  FROM vouchers
+)
+SELECT DISTINCT doc_id, position, entry, raw, {_amt('raw')} AS amount, {_amt_unreadable('raw')} AS unreadable FROM e
+"""
+
+
+def _date5(x: str) -> str:
+    s = _strip(x)
+    return (
+        f"CAST(coalesce(try_strptime({s}, '%Y%m%d'), try_strptime({s}, '%Y-%m-%d'), try_strptime({s}, '%d-%b-%Y'), "
+        f"try_strptime({s}, '%d/%m/%Y'), try_strptime({s}, '%d-%m-%Y')) AS DATE)"
+    )
+
+
+CLEAN_DATES_SQL = f"""
+SELECT DISTINCT doc_id, position, vch_date AS raw, {_date5('vch_date')} AS date,
+  make_date(year({_date5('vch_date')} - INTERVAL 3 MONTH), 4, 1) AS fiscal_year_start,
+  {_date5('vch_date')} IS NULL AS unreadable
+FROM vouchers
+"""
+
+GROUP_PATHS_SQL = f"""
+WITH RECURSIVE g AS (
+  SELECT {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent FROM ledger_groups
+), p(name, depth, path) AS (
+  SELECT name, 0, name FROM g WHERE parent IS NULL
+  UNION ALL
+  SELECT n.name, p.depth + 1, p.path || ' > ' || n.name FROM p JOIN g n ON n.parent = p.name WHERE p.depth < 10
+)
+SELECT name, CAST(depth AS INTEGER) AS depth, path, repeat('  ', depth) || name AS label FROM p
+"""
+
+INFER_LEDGER_GROUPS_SQL = f"""
+WITH {_LEDGERS}, parents AS (
+  SELECT DISTINCT parent AS name FROM cur_ledgers WHERE parent IS NOT NULL
+), same_name AS (
+  SELECT name, parent FROM cur_ledgers QUALIFY row_number() OVER (PARTITION BY name ORDER BY guid) = 1
+)
+SELECT p.name, s.parent FROM parents p LEFT JOIN same_name s USING (name)
+"""
+
+OVERDUE_CONCENTRATION_SQL = f"""
+WITH a AS ({AGE_BILLS_SQL}), b AS (
+  SELECT bucket, sum(pending_amount) AS amount FROM a GROUP BY bucket
+), o AS (
+  SELECT ledger, sum(pending_amount) AS amount FROM a
+  WHERE bucket IN ('0-30 Days', '31-60 Days', '61-90 Days', '90+ Days') GROUP BY ledger
+), top AS (
+  SELECT * FROM o ORDER BY amount DESC, ledger ASC LIMIT 10
+)
+SELECT 'bucket' AS kind, bucket AS name, CAST(amount AS DECIMAL(17,2)) AS amount,
+  {_pct('amount', '(SELECT sum(amount) FROM b)')} AS share
+FROM b
+UNION ALL
+SELECT 'ledger', ledger, CAST(amount AS DECIMAL(17,2)), {_pct('amount', '(SELECT sum(amount) FROM o)')} FROM top
+"""
+
+SALES_LINE_DETAIL_SQL = f"""
+WITH {_LINES}, {_FACTS}, c AS ({CUSTOMER_DIMENSION_SQL})
+SELECT l.invoice_id AS voucher_key, f.date, c.name AS customer, l.position, l.sku_name, l.qty, l.rate, l.line_total
+FROM lines l JOIN facts f ON f.voucher_key = l.invoice_id LEFT JOIN c ON c.customer_id = f.party
+WHERE f.date IS NOT NULL
+"""
+
+GROUP_CUSTOMER_SALES_SQL = f"""
+WITH {_FACTS}, g AS ({ASSIGN_CUSTOMER_GROUPS_SQL}), c AS ({CUSTOMER_DIMENSION_SQL}), s AS (
+  SELECT party AS customer_id, count(DISTINCT voucher_key) AS invoices, CAST(sum(total) AS DECIMAL(17,2)) AS sales
+  FROM facts
+  WHERE NOT is_cancelled AND voucher_type IN ('Sales', 'Credit Note', 'Sales Return') AND date >= DATE '2021-04-01'
+  GROUP BY party
+)
+SELECT g.customer_id, c.gstin, c.city, s.invoices, s.sales
+FROM g JOIN s USING (customer_id) LEFT JOIN c USING (customer_id)
+WHERE g.ledger_group_name = 'Debtors - Punjab'
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1007,4 +1094,11 @@ ORACLES = {
     "invoices_without_lines": INVOICES_WITHOUT_LINES_SQL,
     "orphan_lines": ORPHAN_LINES_SQL,
     "days_sales_outstanding": DAYS_SALES_OUTSTANDING_SQL,
+    "clean_amounts": CLEAN_AMOUNTS_SQL,
+    "clean_dates": CLEAN_DATES_SQL,
+    "group_paths": GROUP_PATHS_SQL,
+    "infer_ledger_groups": INFER_LEDGER_GROUPS_SQL,
+    "overdue_concentration": OVERDUE_CONCENTRATION_SQL,
+    "sales_line_detail": SALES_LINE_DETAIL_SQL,
+    "group_customer_sales": GROUP_CUSTOMER_SALES_SQL,
 }
