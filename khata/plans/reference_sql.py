@@ -1035,6 +1035,64 @@ FROM g JOIN s USING (customer_id) LEFT JOIN c USING (customer_id)
 WHERE g.ledger_group_name = 'Debtors - Punjab'
 """
 
+FILTER_BY_BRANDS_SQL = f"""
+WITH r AS ({GROUP_ROOTS_SQL}), {_ITEMS}, kept AS (
+  SELECT name, root FROM r WHERE lower({_strip('root')}) IN ('aravel brand', 'bhoomi tools')
+)
+SELECT 'group' AS kind, name, root FROM kept
+UNION ALL
+SELECT 'item', i.name, k.root FROM items i JOIN kept k ON k.name = i.parent
+"""
+
+DELETE_BRAND_SUBTREES_SQL = f"""
+WITH r AS ({GROUP_ROOTS_SQL}), b AS ({ITEM_BRANDS_SQL}), {_STOCK_GROUPS}, removed AS (
+  SELECT name FROM r WHERE root IN (SELECT name FROM sg WHERE parent IS NULL AND name IN ('Aravel Brand'))
+)
+SELECT 'group' AS kind, name FROM sg WHERE name NOT IN (SELECT name FROM removed)
+UNION ALL
+SELECT 'item', name FROM b
+WHERE (group_name IS NULL OR group_name NOT IN (SELECT name FROM removed))
+  AND (brand IS NULL OR brand NOT IN ('Aravel Brand'))
+"""
+
+UPSERT_ITEMS_KEEP_KNOWN_SQL = f"""
+WITH v AS (
+  SELECT guid, name, parent, NULLIF({_strip('base_units')}, '') AS uom, NULLIF({_strip('hsn_code')}, '') AS hsn,
+    (coalesce(TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT), -9223372036854775807), fetched_at) AS o
+  FROM stock_items
+), last AS (
+  SELECT guid, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent FROM v
+  QUALIFY row_number() OVER (PARTITION BY guid ORDER BY o DESC) = 1
+), known AS (
+  SELECT guid, arg_max(uom, o) FILTER (WHERE uom IS NOT NULL) AS base_units,
+    arg_max(hsn, o) FILTER (WHERE hsn IS NOT NULL) AS hsn_code
+  FROM v GROUP BY guid
+)
+SELECT guid, name, parent, base_units, hsn_code FROM last JOIN known USING (guid)
+"""
+
+CLOSING_STOCK_SNAPSHOT_SQL = f"""
+WITH t AS (
+  SELECT {_date('as_of')} AS as_of, {_blank_null('stock_item')} AS stock_item, closing_balance, closing_value,
+    closing_rate, coalesce(batches, []) AS batches
+  FROM (SELECT DISTINCT * FROM closing_stock) c
+), plain AS (
+  SELECT as_of, stock_item, CAST(NULL AS VARCHAR) AS godown,
+    TRY_CAST({_qty('closing_balance', 1)} AS DECIMAL(17,4)) AS qty, {_amt('closing_value')} AS value,
+    {_rate('closing_rate')} AS rate
+  FROM t WHERE len(batches) = 0
+), batched AS (
+  SELECT as_of, stock_item, {_blank_null('b.godown')} AS godown,
+    TRY_CAST({_qty('b.billed_qty', 1)} AS DECIMAL(17,4)) AS qty, {_amt('b.value')} AS value,
+    CAST(NULL AS DECIMAL(17,4)) AS rate
+  FROM (SELECT as_of, stock_item, unnest(batches) AS b FROM t WHERE len(batches) > 0) x
+)
+SELECT as_of, stock_item, godown, CAST(sum(qty) AS DECIMAL(17,4)) AS closing_qty,
+  CAST(sum(value) AS DECIMAL(17,2)) AS closing_value, CAST(max(rate) AS DECIMAL(17,4)) AS closing_rate
+FROM (SELECT * FROM plain UNION ALL SELECT * FROM batched) u
+GROUP BY as_of, stock_item, godown
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1101,4 +1159,8 @@ ORACLES = {
     "overdue_concentration": OVERDUE_CONCENTRATION_SQL,
     "sales_line_detail": SALES_LINE_DETAIL_SQL,
     "group_customer_sales": GROUP_CUSTOMER_SALES_SQL,
+    "filter_by_brands": FILTER_BY_BRANDS_SQL,
+    "delete_brand_subtrees": DELETE_BRAND_SUBTREES_SQL,
+    "upsert_items_keep_known": UPSERT_ITEMS_KEEP_KNOWN_SQL,
+    "closing_stock_snapshot": CLOSING_STOCK_SNAPSHOT_SQL,
 }
