@@ -1093,6 +1093,43 @@ FROM (SELECT * FROM plain UNION ALL SELECT * FROM batched) u
 GROUP BY as_of, stock_item, godown
 """
 
+LEDGER_MASTER_LOAD_SQL = f"""
+WITH {_LEDGERS}, cust AS (SELECT customer_id FROM ({CUSTOMER_DIMENSION_SQL}) c), exact AS (
+  SELECT name, parent FROM cur_ledgers
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY rev DESC NULLS LAST, guid ASC) = 1
+), loose AS (
+  SELECT lower(name) AS lname, parent FROM cur_ledgers
+  QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY rev DESC NULLS LAST, guid ASC) = 1
+)
+SELECT customer_id, coalesce(e.parent, l.parent) AS ledger_group_name
+FROM cust LEFT JOIN exact e ON e.name = cust.customer_id LEFT JOIN loose l ON l.lname = lower(cust.customer_id)
+"""
+
+STOCK_MASTER_LOAD_SQL = f"""
+WITH b AS ({ITEM_BRANDS_SQL}), v AS (
+  SELECT guid, name, parent, NULLIF({_strip('base_units')}, '') AS uom,
+    coalesce(
+      NULLIF({_strip("list_filter(coalesce(hsn_details, []), lambda x: coalesce(" + _strip('x') + ", '') <> '')[1]")}, ''),
+      NULLIF({_strip('hsn_code')}, '')) AS hsn,
+    (coalesce(TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT), -9223372036854775807), fetched_at) AS o
+  FROM stock_items
+), last AS (
+  SELECT guid, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent FROM v
+  QUALIFY row_number() OVER (PARTITION BY guid ORDER BY o DESC) = 1
+), known AS (
+  SELECT guid, arg_max(uom, o) FILTER (WHERE uom IS NOT NULL) AS uom,
+    arg_max(hsn, o) FILTER (WHERE hsn IS NOT NULL) AS hsn
+  FROM v GROUP BY guid
+)
+SELECT last.guid AS item_id, last.name, last.parent AS parent_name, b.brand, known.uom, known.hsn
+FROM last JOIN known USING (guid) LEFT JOIN b ON b.item_id = last.guid
+"""
+
+ITEM_CATALOG_EXPORT_SQL = f"""
+SELECT brand, name, item_id AS sku, uom, hsn, parent_name AS parent_group
+FROM ({STOCK_MASTER_LOAD_SQL}) m WHERE parent_name IS NOT NULL
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1163,4 +1200,7 @@ ORACLES = {
     "delete_brand_subtrees": DELETE_BRAND_SUBTREES_SQL,
     "upsert_items_keep_known": UPSERT_ITEMS_KEEP_KNOWN_SQL,
     "closing_stock_snapshot": CLOSING_STOCK_SNAPSHOT_SQL,
+    "ledger_master_load": LEDGER_MASTER_LOAD_SQL,
+    "stock_master_load": STOCK_MASTER_LOAD_SQL,
+    "item_catalog_export": ITEM_CATALOG_EXPORT_SQL,
 }
