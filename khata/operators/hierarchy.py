@@ -137,7 +137,7 @@ def delete_brand_subtrees(groups: DataFrame, items_current: DataFrame, brands: l
     items in those groups or carrying those brands. An empty list removes all."""
     cur = current_groups(groups)
     if not brands:
-        empty = cur.select(F.lit("group").alias("kind"), "name").limit(0)
+        empty = cur.select(F.lit("group").alias("kind"), "name").where(F.lit(False))
         return empty
     names = [b.strip() for b in brands]
     named_roots = cur.filter(F.col("parent").isNull() & F.col("name").isin(names)).select(F.col("name").alias("root"))

@@ -216,7 +216,7 @@ def upsert_groups_by_guid_or_name(spark: SparkSession, base: str) -> DataFrame:
         M.revision("alter_id").alias("alter_id"),
         source_order(sg).alias("_o"),
     )
-    empty = batch.select("guid", "name", "parent", "alter_id").limit(0)
+    empty = batch.select("guid", "name", "parent", "alter_id").where(F.lit(False))
     groups, _ = W.upsert_groups_by_guid_or_name(empty, batch)
     return groups
 

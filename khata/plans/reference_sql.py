@@ -1130,6 +1130,43 @@ SELECT brand, name, item_id AS sku, uom, hsn, parent_name AS parent_group
 FROM ({STOCK_MASTER_LOAD_SQL}) m WHERE parent_name IS NOT NULL
 """
 
+_CUTOFF = "TIMESTAMPTZ '2023-04-01 00:00:00+00'"
+
+UPSERT_VOUCHERS_SQL = f"""
+WITH l AS ({LANDED_VOUCHERS_SQL}), t AS (
+  SELECT voucher_key, rev, total, cancelled, fetched_at FROM l WHERE fetched_at < {_CUTOFF}
+  QUALIFY row_number() OVER (
+    PARTITION BY voucher_key ORDER BY rev DESC NULLS LAST, fetched_at DESC, doc_id DESC, position ASC) = 1
+), b AS (
+  SELECT voucher_key, rev, total, cancelled, fetched_at FROM l WHERE fetched_at >= {_CUTOFF}
+  QUALIFY row_number() OVER (PARTITION BY voucher_key ORDER BY fetched_at DESC, doc_id DESC, position DESC) = 1
+), first_landing AS (
+  SELECT voucher_key, min(fetched_at) FILTER (WHERE fetched_at < {_CUTOFF}) AS early,
+    min(fetched_at) FILTER (WHERE fetched_at >= {_CUTOFF}) AS late
+  FROM l GROUP BY voucher_key
+)
+SELECT voucher_key,
+  CASE WHEN b.voucher_key IS NOT NULL THEN b.rev ELSE t.rev END AS revision,
+  CASE WHEN b.voucher_key IS NOT NULL THEN b.total ELSE t.total END AS total,
+  CASE WHEN b.voucher_key IS NOT NULL THEN b.cancelled ELSE t.cancelled END AS is_cancelled,
+  coalesce(f.early, f.late) AS created_at,
+  CASE WHEN b.voucher_key IS NOT NULL THEN b.fetched_at ELSE t.fetched_at END AS updated_at
+FROM t FULL JOIN b USING (voucher_key) JOIN first_landing f USING (voucher_key)
+"""
+
+MERGE_COUNTS_SQL = f"""
+WITH l AS ({LANDED_VOUCHERS_SQL}), target AS (
+  SELECT DISTINCT voucher_key FROM l WHERE fetched_at < {_CUTOFF}
+), batch AS (
+  SELECT DISTINCT voucher_key FROM l WHERE fetched_at >= {_CUTOFF}
+)
+SELECT 'vouchers' AS merge, count(*) FILTER (WHERE voucher_key NOT IN (SELECT voucher_key FROM target)) AS inserted,
+  count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM target)) AS updated
+FROM batch
+UNION ALL
+SELECT 'postal_codes', count(DISTINCT pincode), 0 FROM ({PINCODE_LOAD_SQL}) p
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1203,4 +1240,6 @@ ORACLES = {
     "ledger_master_load": LEDGER_MASTER_LOAD_SQL,
     "stock_master_load": STOCK_MASTER_LOAD_SQL,
     "item_catalog_export": ITEM_CATALOG_EXPORT_SQL,
+    "upsert_vouchers": UPSERT_VOUCHERS_SQL,
+    "merge_counts": MERGE_COUNTS_SQL,
 }
