@@ -1167,6 +1167,82 @@ UNION ALL
 SELECT 'postal_codes', count(DISTINCT pincode), 0 FROM ({PINCODE_LOAD_SQL}) p
 """
 
+def _facts_of(rows: str) -> str:
+    """The voucher-facts SQL over ``rows`` (a query with the voucher table's columns) instead of the whole table."""
+    return VOUCHER_FACTS_SQL.replace("  FROM vouchers\n", f"  FROM ({rows}) vouchers\n", 1)
+
+
+_EARLY_ROWS = f"SELECT * FROM vouchers WHERE fetched_at < {_CUTOFF}"
+
+EXPORT_STREAM_INGEST_SQL = _facts_of(
+    "SELECT * FROM vouchers WHERE doc_id IN (SELECT doc_id FROM fetch_log WHERE feed = 'vouchers' AND status = 'ok')"
+)
+
+MONTHLY_RECONCILIATION_SQL = f"""
+WITH loaded AS ({_facts_of(_EARLY_ROWS)}), source AS ({VOUCHER_FACTS_SQL}), a AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, voucher_type, count(*) AS n, sum(total) AS t
+  FROM loaded WHERE date IS NOT NULL GROUP BY 1, 2
+), b AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month, voucher_type, count(*) AS n, sum(total) AS t
+  FROM source WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, voucher_type, coalesce(a.n, 0) AS loaded_count, coalesce(b.n, 0) AS source_count,
+  CAST(coalesce(a.t, 0) AS DECIMAL(17,2)) AS loaded_total, CAST(coalesce(b.t, 0) AS DECIMAL(17,2)) AS source_total,
+  CAST(coalesce(b.t, 0) - coalesce(a.t, 0) AS DECIMAL(17,2)) AS diff
+FROM a FULL JOIN b USING (month, voucher_type)
+"""
+
+COMPARE_EXTRACTS_SQL = f"""
+WITH l AS ({_facts_of(_EARLY_ROWS)}), r AS ({VOUCHER_FACTS_SQL}), j AS (
+  SELECT voucher_key, l.voucher_key IS NOT NULL AS in_l, r.voucher_key IS NOT NULL AS in_r,
+    concat_ws(',',
+      CASE WHEN l.revision IS DISTINCT FROM r.revision THEN 'revision' END,
+      CASE WHEN l.total IS DISTINCT FROM r.total THEN 'total' END,
+      CASE WHEN l.party IS DISTINCT FROM r.party THEN 'party' END,
+      CASE WHEN l.date IS DISTINCT FROM r.date THEN 'date' END,
+      CASE WHEN l.is_cancelled IS DISTINCT FROM r.is_cancelled THEN 'is_cancelled' END) AS changed
+  FROM l FULL JOIN r USING (voucher_key)
+)
+SELECT voucher_key,
+  CASE WHEN NOT in_r THEN 'left_only' WHEN NOT in_l THEN 'right_only' ELSE 'changed' END AS status,
+  CASE WHEN in_l AND in_r THEN changed END AS changed
+FROM j WHERE NOT in_l OR NOT in_r OR changed <> ''
+"""
+
+REPLACE_CHILDREN_SQL = f"""
+WITH target AS ({BILL_ALLOCATIONS_SQL.replace("FROM vouchers", f"FROM ({_EARLY_ROWS}) vouchers", 1)}),
+batch AS ({BILL_ALLOCATIONS_SQL}),
+reloaded AS (SELECT DISTINCT voucher_key FROM ({LANDED_VOUCHERS_SQL}) l WHERE fetched_at >= {_CUTOFF})
+SELECT voucher_key, position, ledger, name, bill_type, amount FROM target
+WHERE voucher_key NOT IN (SELECT voucher_key FROM reloaded)
+UNION ALL
+SELECT voucher_key, position, ledger, name, bill_type, amount FROM batch
+WHERE voucher_key IN (SELECT voucher_key FROM reloaded)
+"""
+
+DELETE_DATE_RANGE_SQL = f"""
+WITH {_FACTS}, removed AS (SELECT voucher_key FROM facts), counts AS (
+  SELECT 'voucher_facts' AS table_name, count(*) AS rows_before,
+    count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed)) AS rows_removed FROM facts
+  UNION ALL
+  SELECT 'accounting_entries', count(*), count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed))
+  FROM ({ACCOUNTING_ENTRIES_SQL}) x
+  UNION ALL
+  SELECT 'inventory_entries', count(*), count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed))
+  FROM ({INVENTORY_ENTRIES_SQL}) x
+  UNION ALL
+  SELECT 'bill_allocations', count(*), count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed))
+  FROM ({BILL_ALLOCATIONS_SQL}) x
+  UNION ALL
+  SELECT 'cost_centre_allocations', count(*), count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed))
+  FROM ({COST_CENTRE_ALLOCATIONS_SQL}) x
+  UNION ALL
+  SELECT 'batch_allocations', count(*), count(*) FILTER (WHERE voucher_key IN (SELECT voucher_key FROM removed))
+  FROM ({BATCH_ALLOCATIONS_SQL}) x
+)
+SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM counts
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1242,4 +1318,9 @@ ORACLES = {
     "item_catalog_export": ITEM_CATALOG_EXPORT_SQL,
     "upsert_vouchers": UPSERT_VOUCHERS_SQL,
     "merge_counts": MERGE_COUNTS_SQL,
+    "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
+    "monthly_reconciliation": MONTHLY_RECONCILIATION_SQL,
+    "compare_extracts": COMPARE_EXTRACTS_SQL,
+    "replace_children": REPLACE_CHILDREN_SQL,
+    "delete_date_range": DELETE_DATE_RANGE_SQL,
 }
