@@ -218,18 +218,19 @@ def cost_category_allocations(vouchers: DataFrame) -> DataFrame:
     ).select("ledger", F.lit(None).cast("string").alias("stock_item"), "category", "cost_centre", "amount", "entries")
 
 
-def bank_allocations(vouchers: DataFrame) -> DataFrame:
+def bank_allocations(vouchers: DataFrame, bank_ledgers: DataFrame) -> DataFrame:
     """Bank-side ledger entries of payments, receipts and contras.
 
-    The landed vouchers carry no instrument lists, so the instrument is the
-    voucher type and the instrument date the voucher date; the clearing date
-    stays NULL until the bank statement is matched.
+    ``bank_ledgers`` holds the lower-case names (``ledger_lower``) of the
+    ledgers whose account group lies under the bank root, one row per ledger,
+    so the planner may broadcast it by its measured size. The landed vouchers
+    carry no instrument lists, so the instrument is the voucher type and the
+    instrument date the voucher date; the clearing date stays NULL until the
+    bank statement is matched.
     """
-    cur = _nested(vouchers)
-    e = accounting_entries(vouchers, cur)
-    heads = cur.select("voucher_key", "voucher_type", "date")
-    bank = e.filter(F.lower("ledger").rlike(r"\bbank\b|\ba/c\b")).join(heads, "voucher_key")
-    return bank.filter(F.col("voucher_type").isin("Payment", "Receipt", "Contra")).select(
+    e = accounting_entries(vouchers, keep=["voucher_type", "date"])
+    e = e.filter(F.col("voucher_type").isin("Payment", "Receipt", "Contra"))
+    return e.join(bank_ledgers.select("ledger_lower"), "ledger_lower", "left_semi").select(
         "voucher_key", "position", "ledger", "amount",
         F.col("voucher_type").alias("transaction_type"),
         F.col("date").alias("instrument_date"),

@@ -1243,6 +1243,37 @@ WITH {_FACTS}, removed AS (SELECT voucher_key FROM facts), counts AS (
 SELECT table_name, rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM counts
 """
 
+COST_CATEGORY_ALLOCATIONS_SQL = f"""
+WITH {_CURRENT}, e AS (
+  SELECT voucher_key, cancelled, unnest(le) AS x FROM current
+), c AS (
+  SELECT cancelled, {_blank_null('x.ledger_name')} AS ledger, unnest(coalesce(x.cost_centre_allocations, [])) AS a FROM e
+)
+SELECT ledger, CAST(NULL AS VARCHAR) AS stock_item, {_blank_null('a.category')} AS category,
+  {_blank_null('a.cost_centre')} AS cost_centre, CAST(sum({_amt('a.amount')}) AS DECIMAL(17,2)) AS amount,
+  count(*) AS entries
+FROM c WHERE NOT cancelled AND {_blank_null('a.cost_centre')} IS NOT NULL
+GROUP BY 1, 3, 4
+"""
+
+BANK_ALLOCATIONS_SQL = f"""
+WITH RECURSIVE {_LEDGER_ROOTS}, {_LEDGERS}, {_ENTRIES}, banks AS (
+  SELECT DISTINCT lower(l.name) AS ledger_lower
+  FROM cur_ledgers l JOIN group_root r ON r.name = l.parent WHERE r.root = 'Bank Accounts'
+), heads AS (SELECT voucher_key, voucher_type FROM current)
+SELECT e.voucher_key, e.position, e.ledger, e.amount, h.voucher_type AS transaction_type, e.d AS instrument_date,
+  CAST(NULL AS DATE) AS bank_date
+FROM entries e JOIN heads h USING (voucher_key)
+WHERE h.voucher_type IN ('Payment', 'Receipt', 'Contra') AND e.ledger_lower IN (SELECT ledger_lower FROM banks)
+"""
+
+SALES_INGEST_JOB_SQL = f"""
+WITH {_FACTS}
+SELECT voucher_key AS invoice_id, voucher_type AS vchtype, date, coalesce(party, 'UNKNOWN') AS customer_id,
+  CAST(NULL AS VARCHAR) AS sp_id, subtotal, tax, total, CAST(0 AS DECIMAL(17,2)) AS roundoff
+FROM facts WHERE date BETWEEN DATE '2023-03-31' AND DATE '2024-03-31'
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1323,4 +1354,7 @@ ORACLES = {
     "compare_extracts": COMPARE_EXTRACTS_SQL,
     "replace_children": REPLACE_CHILDREN_SQL,
     "delete_date_range": DELETE_DATE_RANGE_SQL,
+    "cost_category_allocations": COST_CATEGORY_ALLOCATIONS_SQL,
+    "bank_allocations": BANK_ALLOCATIONS_SQL,
+    "sales_ingest_job": SALES_INGEST_JOB_SQL,
 }
