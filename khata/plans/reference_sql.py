@@ -1274,6 +1274,54 @@ SELECT voucher_key AS invoice_id, voucher_type AS vchtype, date, coalesce(party,
 FROM facts WHERE date BETWEEN DATE '2023-03-31' AND DATE '2024-03-31'
 """
 
+SALES_BACKFILL_JOB_SQL = f"""
+WITH {_FACTS}, inv AS (
+  SELECT voucher_key AS invoice_id, voucher_type AS vchtype, date, coalesce(party, 'UNKNOWN') AS customer_id,
+    subtotal, tax, total
+  FROM facts
+), earlier AS (
+  SELECT * FROM inv WHERE date BETWEEN DATE '2023-03-31' AND DATE '2024-03-31'
+), batch AS (
+  SELECT * FROM inv WHERE date BETWEEN DATE '2021-04-01' AND DATE '2022-03-31'
+)
+SELECT * FROM earlier
+WHERE NOT (date BETWEEN DATE '2021-04-01' AND DATE '2022-03-31') AND invoice_id NOT IN (SELECT invoice_id FROM batch)
+UNION ALL
+SELECT * FROM batch
+"""
+
+
+def _mirror_headers(rows: str) -> str:
+    """DuckDB: the mirror's header table (current versions with the mirror amount) over ``rows``."""
+    return f"""
+SELECT voucher_key AS guid, rev AS alter_id, voucher_type, voucher_number, d AS date, party AS party_name,
+  CAST(coalesce(NULLIF(header, 0),
+           list_filter(list_transform(bills, lambda b: {_amt('b.amount')}), lambda x: x <> 0)[1],
+           list_sum(list_transform(cands, lambda c: c.amt)), 0) AS DECIMAL(17,2)) AS amount,
+  cancelled AS is_cancelled
+FROM ({LANDED_VOUCHERS_SQL.replace("  FROM vouchers", f"  FROM ({rows}) vouchers", 1)}) q
+QUALIFY row_number() OVER (
+  PARTITION BY voucher_key ORDER BY rev DESC NULLS LAST, fetched_at DESC, doc_id DESC, position ASC) = 1
+"""
+
+
+MIRROR_TRANSACTION_SYNC_SQL = f"""
+WITH earlier AS ({_mirror_headers(_EARLY_ROWS)}), cur AS ({_mirror_headers("SELECT * FROM vouchers")}), failed AS (
+  SELECT DISTINCT CAST(unnest(generate_series(window_from::TIMESTAMP, window_to::TIMESTAMP, INTERVAL 1 DAY)) AS DATE)
+    AS date
+  FROM fetch_log WHERE feed = 'vouchers' AND coalesce(status, '') <> 'ok'
+), fresh AS (
+  SELECT * FROM cur WHERE date BETWEEN DATE '2021-04-01' AND DATE '2024-03-31' AND date NOT IN (SELECT date FROM failed)
+), kept AS (
+  SELECT * FROM earlier
+  WHERE NOT (date IS NOT NULL AND date BETWEEN DATE '2021-04-01' AND DATE '2024-03-31'
+             AND date NOT IN (SELECT date FROM failed))
+)
+SELECT * FROM kept WHERE guid NOT IN (SELECT guid FROM fresh)
+UNION ALL
+SELECT * FROM fresh
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1357,4 +1405,6 @@ ORACLES = {
     "cost_category_allocations": COST_CATEGORY_ALLOCATIONS_SQL,
     "bank_allocations": BANK_ALLOCATIONS_SQL,
     "sales_ingest_job": SALES_INGEST_JOB_SQL,
+    "sales_backfill_job": SALES_BACKFILL_JOB_SQL,
+    "mirror_transaction_sync": MIRROR_TRANSACTION_SYNC_SQL,
 }
