@@ -1322,6 +1322,19 @@ UNION ALL
 SELECT * FROM fresh
 """
 
+RECONCILE_LOAD_SQL = f"""
+WITH counts AS (
+  SELECT
+    (SELECT count(DISTINCT voucher_key) FROM ({LANDED_VOUCHERS_SQL}) l WHERE d IS NOT NULL) AS processed_headers,
+    (SELECT count(*) FROM ({VOUCHER_FACTS_SQL}) f WHERE date IS NOT NULL) AS stored_headers,
+    (SELECT count(*) FROM ({INVENTORY_ENTRIES_SQL}) i
+     WHERE voucher_key IN (SELECT voucher_key FROM ({VOUCHER_FACTS_SQL}) f WHERE date IS NOT NULL)) AS processed_lines,
+    (SELECT count(*) FROM ({INVOICE_LINE_LOAD_SQL}) x
+     WHERE invoice_id IN (SELECT voucher_key FROM ({VOUCHER_FACTS_SQL}) f WHERE date IS NOT NULL)) AS stored_lines
+)
+SELECT *, processed_headers = stored_headers AND processed_lines = stored_lines AS matches FROM counts
+"""
+
 ORACLES = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1407,4 +1420,5 @@ ORACLES = {
     "sales_ingest_job": SALES_INGEST_JOB_SQL,
     "sales_backfill_job": SALES_BACKFILL_JOB_SQL,
     "mirror_transaction_sync": MIRROR_TRANSACTION_SYNC_SQL,
+    "reconcile_load": RECONCILE_LOAD_SQL,
 }
