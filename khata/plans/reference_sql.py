@@ -1335,7 +1335,7 @@ WITH counts AS (
 SELECT *, processed_headers = stored_headers AND processed_lines = stored_lines AS matches FROM counts
 """
 
-ORACLES = {
+REFERENCE_SQL = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
     "zero_amount_audit": ZERO_AMOUNT_AUDIT_SQL,
