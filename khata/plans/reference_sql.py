@@ -1335,6 +1335,29 @@ WITH counts AS (
 SELECT *, processed_headers = stored_headers AND processed_lines = stored_lines AS matches FROM counts
 """
 
+UPSERT_GROUPS_BY_GUID_OR_NAME_SQL = f"""
+WITH src AS (
+  SELECT NULLIF({_strip('guid')}, '') AS guid, {_strip('name')} AS name, NULLIF({_strip('parent')}, '') AS parent,
+    TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT) AS alter_id, row_number() OVER () AS o
+  FROM stock_groups
+), last_g AS (
+  SELECT guid, name, parent, alter_id, o FROM src WHERE guid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY guid ORDER BY o DESC) = 1
+), gr AS (
+  SELECT l.*, f.first_o FROM last_g l
+  JOIN (SELECT guid, min(o) AS first_o FROM src WHERE guid IS NOT NULL GROUP BY guid) f USING (guid)
+), kept AS (
+  SELECT * FROM gr QUALIFY row_number() OVER (PARTITION BY name ORDER BY first_o) = 1
+), n AS (
+  SELECT name, parent AS n_parent, alter_id AS n_alter, o AS n_o FROM src WHERE guid IS NULL
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY o DESC) = 1
+)
+SELECT kept.guid, name,
+  CASE WHEN n.n_o IS NOT NULL AND (kept.o IS NULL OR n.n_o > kept.o) THEN n.n_parent ELSE kept.parent END AS parent,
+  CASE WHEN n.n_o IS NOT NULL AND (kept.o IS NULL OR n.n_o > kept.o) THEN n.n_alter ELSE kept.alter_id END AS alter_id
+FROM kept FULL JOIN n USING (name)
+"""
+
 REFERENCE_SQL = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1421,4 +1444,5 @@ REFERENCE_SQL = {
     "sales_backfill_job": SALES_BACKFILL_JOB_SQL,
     "mirror_transaction_sync": MIRROR_TRANSACTION_SYNC_SQL,
     "reconcile_load": RECONCILE_LOAD_SQL,
+    "upsert_groups_by_guid_or_name": UPSERT_GROUPS_BY_GUID_OR_NAME_SQL,
 }
