@@ -244,9 +244,8 @@ def inventory_accounting_entries(vouchers: DataFrame) -> DataFrame:
     Tax entries carry their GST tax type; the party entry is ``Party``; the
     rest are the ``Inventory`` accounting allocation of the stock lines.
     """
-    cur = _nested(vouchers)
-    with_stock = cur.filter(F.size(F.coalesce(F.col("inventory_entries"), F.array())) > 0).select("voucher_key")
-    e = accounting_entries(vouchers, cur).join(with_stock, "voucher_key", "left_semi")
+    cur = _nested(vouchers).withColumn("_has_stock", F.size(F.coalesce(F.col("inventory_entries"), F.array())) > 0)
+    e = accounting_entries(vouchers, cur, keep=["_has_stock"]).filter(F.col("_has_stock"))
     kind = (
         F.when(F.col("gst_tax_type").isNotNull(), F.col("gst_tax_type"))
         .when(F.col("is_party_ledger"), F.lit("Party"))

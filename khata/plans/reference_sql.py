@@ -1358,6 +1358,15 @@ SELECT kept.guid, name,
 FROM kept FULL JOIN n USING (name)
 """
 
+INVENTORY_ACCOUNTING_ENTRIES_SQL = f"""
+WITH {_ENTRIES}
+SELECT voucher_key, position, ledger, amount,
+  CASE WHEN gst_tax_type IS NOT NULL THEN gst_tax_type WHEN is_party_ledger THEN 'Party' ELSE 'Inventory' END
+    AS allocation_type
+FROM entries
+WHERE voucher_key IN (SELECT voucher_key FROM current WHERE len(coalesce(inventory_entries, [])) > 0)
+"""
+
 REFERENCE_SQL = {
     "voucher_facts": VOUCHER_FACTS_SQL,
     "voucher_type_totals": VOUCHER_TYPE_TOTALS_SQL,
@@ -1445,4 +1454,5 @@ REFERENCE_SQL = {
     "mirror_transaction_sync": MIRROR_TRANSACTION_SYNC_SQL,
     "reconcile_load": RECONCILE_LOAD_SQL,
     "upsert_groups_by_guid_or_name": UPSERT_GROUPS_BY_GUID_OR_NAME_SQL,
+    "inventory_accounting_entries": INVENTORY_ACCOUNTING_ENTRIES_SQL,
 }
