@@ -82,4 +82,5 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text no smaller id holds, with all their columns; rows without an id stay."""
     dropped = exact_copies(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    # The dropped ids grow with the corpus, so the plan never counts on broadcasting them.
+    return docs.join(dropped.hint("merge"), id_col, "left_anti").select(docs.columns)

@@ -141,4 +141,5 @@ def fingerprint_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that are the smallest id of their fingerprint group, with all their columns."""
     dropped = fingerprint_groups(docs, id_col, text_col).where(f"{id_col} <> component_id").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    # The dropped ids grow with the corpus, so the plan never counts on broadcasting them.
+    return docs.join(dropped.hint("merge"), id_col, "left_anti").select(docs.columns)

@@ -117,22 +117,25 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     return ratios, np.frombuffer(learnt["weights"]) if learnt else np.zeros(len(ratios) + 1)
 
 
+def score_texts(texts: pa.Array, model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How likely each text is good, from 0 to 1. Null and very short texts score by the bias alone."""
+    ratios, weights = model
+    margins = []
+    for text in texts.cast(pa.binary()):
+        own = grams(text.as_py() or b"")
+        scaled = ratios[own]
+        margins.append(weights[-1] + scaled @ weights[own] / max(np.linalg.norm(scaled), 1e-9))
+    return 1 / (1 + np.exp(-3 * np.array(margins, float)))
+
+
 def scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``<id>, score``: how likely the text is good, from 0 to 1. Null and very short texts score by the bias alone."""
-    ratios, weights = (m.astype(np.float32) for m in model)
-    pull, length, bias = ratios * weights[:-1], ratios**2, float(weights[-1])
+    """``<id>, score`` per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = []
-            for text in batch.column(1):
-                own = grams(text.as_py() or b"")
-                margins.append(bias + pull[own].sum(dtype=float) / max(length[own].sum(dtype=float) ** 0.5, 1e-9))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-3 * np.array(margins, float))))], [id_col, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score_texts(batch.column(1), model))], [id_col, "score"])
 
-    return docs.select(F.col(id_col).cast("long"), F.encode(text_col, "utf-8").alias("text")).mapInArrow(
-        run, f"{id_col} long, score double")
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, f"{id_col} long, score double")
 
 
 def held_out(id_col: str = "doc_id"):
@@ -145,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on the labelled documents that are not held out."""
     texts = docs.where(~held_out(id_col)).select(id_col, text_col)
     marks = labels.where(~held_out(id_col) & F.col(label_col).isNotNull()).select(id_col, label_col)
-    return fit(texts.join(marks, id_col), id_col, text_col, label_col)
+    # Labels grow with the corpus, so the plan never counts on broadcasting them.
+    return fit(texts.join(marks.hint("merge"), id_col), id_col, text_col, label_col)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,7 +158,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score 0.3 or more, with all their columns."""
-    rejected = scores(docs, train(docs, labels)).where(F.col("score") < KEEP_SCORE).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    model, at = train(docs, labels, text_col=text_col), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(batch.column(at), model) >= KEEP_SCORE))
+
+    return docs.mapInArrow(run, docs.schema)
