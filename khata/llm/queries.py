@@ -13,6 +13,7 @@ from khata.llm import (
     fingerprints,
     nearest_vectors,
     packing,
+    passages,
     pseudonyms,
     quality,
     source_mix,
@@ -79,3 +80,8 @@ def archived_captures(spark: SparkSession, base: str) -> DataFrame:
     Pages carry no capture time; their ids rise in crawl order and stand for seconds.
     """
     return web_archive.archived_pages(_table(spark, base, "pages"), F.timestamp_seconds("page_id"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and the hash of what stays."""
+    return passages.without_repeats(documents(spark, base))
