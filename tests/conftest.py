@@ -9,6 +9,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+# Spark starts its Python workers with this path.
+os.environ["PYTHONPATH"] = os.pathsep.join(sys.path[1:2] + [os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
