@@ -24,8 +24,9 @@ from khata.functions import (
     quantity_unit,
     quantity_value,
     rate_value,
+    strip_ws,
 )
-from khata.operators.vouchers import ALL_LEDGER_LIST, LEDGER_LIST, current_nested
+from khata.operators.vouchers import ALL_LEDGER_LIST, LEDGER_LIST, current_nested, current_versions, landed_vouchers
 
 
 def _nested(vouchers: DataFrame) -> DataFrame:
@@ -218,23 +219,25 @@ def cost_category_allocations(vouchers: DataFrame) -> DataFrame:
     ).select("ledger", F.lit(None).cast("string").alias("stock_item"), "category", "cost_centre", "amount", "entries")
 
 
-def bank_allocations(vouchers: DataFrame, bank_ledgers: DataFrame) -> DataFrame:
-    """Bank-side ledger entries of payments, receipts and contras.
+def bank_allocations(vouchers: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Payment instruments of the ledger entries of current vouchers, with the day the bank cleared them.
 
-    ``bank_ledgers`` holds the lower-case names (``ledger_lower``) of the
-    ledgers whose account group lies under the bank root, one row per ledger,
-    so the planner may broadcast it by its measured size. The landed vouchers
-    carry no instrument lists, so the instrument is the voucher type and the
-    instrument date the voucher date; the clearing date stays NULL until the
-    bank statement is matched.
+    ``instruments`` holds one row per landed instrument line, named by document,
+    position, entry and line. An instrument that the bank has not cleared has no
+    ``bank_date``. Repeated rows count once.
     """
-    e = accounting_entries(vouchers, keep=["voucher_type", "date"])
-    e = e.filter(F.col("voucher_type").isin("Payment", "Receipt", "Contra"))
-    return e.join(bank_ledgers.select("ledger_lower"), "ledger_lower", "left_semi").select(
-        "voucher_key", "position", "ledger", "amount",
-        F.col("voucher_type").alias("transaction_type"),
-        F.col("date").alias("instrument_date"),
-        F.lit(None).cast("date").alias("bank_date"),
+    line = ["doc_id", "position", "entry"]
+    current = current_versions(landed_vouchers(vouchers), ["doc_id", "position"])
+    ledgers = vouchers.select("doc_id", "position", F.posexplode("ledger_entries.ledger_name").alias("entry", "ledger"))
+    return (
+        instruments.dropDuplicates([*line, "line"])
+        .join(current, ["doc_id", "position"])
+        .join(ledgers.dropDuplicates(line), line)
+        .select(
+            "voucher_key", "entry", "line", strip_ws("ledger").alias("ledger"), money("amount").alias("amount"),
+            "transaction_type", blank_to_null("instrument_number").alias("instrument_number"),
+            parse_date("instrument_date").alias("instrument_date"), "bank_name", parse_date("bankers_date").alias("bank_date"),
+        )
     )
 
 

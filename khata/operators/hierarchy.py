@@ -134,7 +134,8 @@ def filter_by_brands(groups: DataFrame, items_current: DataFrame, brands: list[s
 
 def delete_brand_subtrees(groups: DataFrame, items_current: DataFrame, brands: list[str]) -> DataFrame:
     """What remains after removing named brand roots, all groups below them, and
-    items in those groups or carrying those brands. An empty list removes all."""
+    items in those groups or carrying those brands. A name that is no root group
+    removes nothing; an empty list removes all."""
     cur = current_groups(groups)
     if not brands:
         empty = cur.select(F.lit("group").alias("kind"), "name").where(F.lit(False))
@@ -148,7 +149,7 @@ def delete_brand_subtrees(groups: DataFrame, items_current: DataFrame, brands: l
     removed_items = item_brand.join(removed.select(F.col("name").alias("group_name")), "group_name", "left_semi")
     kept_items = (
         item_brand.join(removed_items.select("item_id"), "item_id", "left_anti")
-        .filter(F.col("brand").isNull() | ~F.col("brand").isin(names))
+        .join(named_roots, F.col("brand") == F.col("root"), "left_anti")
         .select("name")
     )
     return kept_groups.select(F.lit("group").alias("kind"), "name").unionByName(

@@ -219,13 +219,14 @@ current AS (
   SELECT voucher_key, d, cancelled, (generate_subscripts(bl, 1) - 1) AS position, unnest(bl) AS b, party
   FROM bill_rows
 ), moves AS (
+  SELECT ledger, bill_name, kind, amount, date, credit_days, bool_or(is_advance) AS is_advance FROM (
   SELECT {_strip('ledger_name')} AS ledger, {_strip('bill_name')} AS bill_name, 'Opening' AS kind,
     {_amt('opening_balance')} AS amount, {_date('bill_date')} AS date,
     TRY_CAST(regexp_extract(regexp_replace(credit_period, '[\\s,]', '', 'g'), '^[+-]?\\d+', 0) AS INTEGER)
       AS credit_days,
     {_flag('is_advance')} AS is_advance
-  FROM (SELECT DISTINCT * FROM opening_bills) o
-  WHERE {_amt('opening_balance')} <> 0
+  FROM opening_bills o
+  WHERE {_amt('opening_balance')} <> 0) GROUP BY ALL
   UNION ALL
   SELECT coalesce({_blank_null('b.entry_ledger')}, party), {_blank_null('b.name')},
     coalesce({_blank_null('b.bill_type')}, 'New Ref'), {_amt('b.amount')}, d,
@@ -1256,17 +1257,6 @@ FROM c WHERE NOT cancelled AND {_blank_null('a.cost_centre')} IS NOT NULL
 GROUP BY 1, 3, 4
 """
 
-BANK_ALLOCATIONS_SQL = f"""
-WITH RECURSIVE {_LEDGER_ROOTS}, {_LEDGERS}, {_ENTRIES}, banks AS (
-  SELECT DISTINCT lower(l.name) AS ledger_lower
-  FROM cur_ledgers l JOIN group_root r ON r.name = l.parent WHERE r.root = 'Bank Accounts'
-), heads AS (SELECT voucher_key, voucher_type FROM current)
-SELECT e.voucher_key, e.position, e.ledger, e.amount, h.voucher_type AS transaction_type, e.d AS instrument_date,
-  CAST(NULL AS DATE) AS bank_date
-FROM entries e JOIN heads h USING (voucher_key)
-WHERE h.voucher_type IN ('Payment', 'Receipt', 'Contra') AND e.ledger_lower IN (SELECT ledger_lower FROM banks)
-"""
-
 SALES_INGEST_JOB_SQL = f"""
 WITH {_FACTS}
 SELECT voucher_key AS invoice_id, voucher_type AS vchtype, date, coalesce(party, 'UNKNOWN') AS customer_id,
@@ -1309,7 +1299,8 @@ MIRROR_TRANSACTION_SYNC_SQL = f"""
 WITH earlier AS ({_mirror_headers(_EARLY_ROWS)}), cur AS ({_mirror_headers("SELECT * FROM vouchers")}), failed AS (
   SELECT DISTINCT CAST(unnest(generate_series(window_from::TIMESTAMP, window_to::TIMESTAMP, INTERVAL 1 DAY)) AS DATE)
     AS date
-  FROM fetch_log WHERE feed = 'vouchers' AND coalesce(status, '') <> 'ok'
+  FROM (SELECT window_from, window_to FROM fetch_log WHERE feed = 'vouchers' GROUP BY ALL
+        HAVING NOT bool_or(coalesce(status, '') = 'ok'))
 ), fresh AS (
   SELECT * FROM cur WHERE date BETWEEN DATE '2021-04-01' AND DATE '2024-03-31' AND date NOT IN (SELECT date FROM failed)
 ), kept AS (
@@ -1448,7 +1439,6 @@ REFERENCE_SQL = {
     "replace_children": REPLACE_CHILDREN_SQL,
     "delete_date_range": DELETE_DATE_RANGE_SQL,
     "cost_category_allocations": COST_CATEGORY_ALLOCATIONS_SQL,
-    "bank_allocations": BANK_ALLOCATIONS_SQL,
     "sales_ingest_job": SALES_INGEST_JOB_SQL,
     "sales_backfill_job": SALES_BACKFILL_JOB_SQL,
     "mirror_transaction_sync": MIRROR_TRANSACTION_SYNC_SQL,

@@ -80,17 +80,8 @@ def cost_category_allocations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bank_allocations(spark: SparkSession, base: str) -> DataFrame:
-    """Bank-side entries of payments, receipts and contras with instrument dates.
-
-    Bank ledgers are those whose account group lies under the Bank Accounts root.
-    """
-    from khata.operators.hierarchy import group_roots
-    from khata.operators.masters import current_ledgers
-    from khata.operators.reports import money_ledgers
-
-    roots = group_roots(read_table(spark, base, "ledger_groups"))
-    banks = money_ledgers(current_ledgers(read_table(spark, base, "ledgers")), roots, ("Bank Accounts",))
-    return E.bank_allocations(_vouchers(spark, base), banks)
+    """Payment instrument and bank clearing date per ledger entry of current vouchers."""
+    return E.bank_allocations(_vouchers(spark, base), read_table(spark, base, "bank_instruments"))
 
 
 def inventory_accounting_entries(spark: SparkSession, base: str) -> DataFrame:

@@ -73,9 +73,10 @@ def sanitize_body(body: Column) -> Column:
     Tab, newline, carriage return and characters above U+FFFF are kept.
     """
     t = F.regexp_replace(body, _FORBIDDEN_CHARS, "")
+    # Ampersands go first: taking a reference out of ``&#&#4;4;`` would leave another one.
+    t = F.regexp_replace(t, _BARE_AMPERSAND, "&amp;")
     t = F.regexp_replace(t, _FORBIDDEN_DEC_REFS, "")
-    t = F.regexp_replace(t, _FORBIDDEN_HEX_REFS, "")
-    return F.regexp_replace(t, _BARE_AMPERSAND, "&amp;")
+    return F.regexp_replace(t, _FORBIDDEN_HEX_REFS, "")
 
 
 def sanitize_documents(docs: DataFrame) -> DataFrame:
@@ -107,13 +108,13 @@ def validate_responses(docs: DataFrame) -> DataFrame:
         F.col("body"), _CORRUPT_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    status = F.regexp_extract(F.col("body"), r"(?s)<STATUS>(.*?)</STATUS>", 1)
-    has_status = F.col("body").rlike(r"<STATUS>")
+    every_status = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<STATUS(?:\s[^>]*)?>(.*?)</STATUS>"), 1)
+    status = F.get(F.filter(every_status, lambda s: F.trim(s) != "1"), 0)
     line_error = F.regexp_extract(F.col("body"), r"(?s)<LINEERROR>(.*?)</LINEERROR>", 1)
     has_line_error = F.col("body").rlike(r"<LINEERROR[\s>/]")
     message = F.regexp_extract(F.col("body"), _UNKNOWN_REQUEST, 1)
     malformed = parsed["_corrupt_record"].isNotNull()
-    bad_status = has_status & (F.trim(status) != "1")
+    bad_status = status.isNotNull()
     error = (
         F.when(malformed, F.lit("malformed"))
         .when(has_line_error, F.coalesce(xml_text(line_error), F.lit("line error")))

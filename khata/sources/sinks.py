@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,20 @@ def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no such path exists; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the last committed version, or None for a new table."""
-    try:
-        log = spark.read.parquet(_commits(path))
-    except Exception:
+    log = read_if_written(spark, _commits(path))
+    if log is None:
         return None
     row = log.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
