@@ -80,13 +80,15 @@ def curve_shards(rows: DataFrame, columns: list[str], shards: int, ties: str = "
     cell; rows of one cell are ordered by ``ties``. Input columns named like a
     result column are replaced. An empty table gives an empty result.
     """
-    numbers = {c: _as_number(rows, c) for c in columns}
+    names = [f"__c{i}" for i in range(len(columns))]
+    numbers = rows.withColumns({n: _as_number(rows, c) for n, c in zip(names, columns)})
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.select(*[F.percentile_approx(x, steps, 2000).alias(f"c{i}") for i, x in enumerate(numbers.values())]).first()
-    cells = [
-        sum((F.coalesce(x > b, F.lit(False)).cast("int") for b in (cut or [])), F.lit(0))
-        for x, cut in zip(numbers.values(), cuts)]
-    placed = numbered(rows.withColumn("curve_cell", curve_index(cells, bits)), [F.col("curve_cell"), F.col(ties)], "__at")
+    cuts = numbers.select(*[F.percentile_approx(n, steps, 2000).alias(n) for n in names]).first()
+    # One projection after the other, so that each number and each cell is worked out once per row.
+    cells = numbers.withColumns({
+        n: sum((F.coalesce(F.col(n) > b, F.lit(False)).cast("int") for b in (cuts[n] or [])), F.lit(0)) for n in names})
+    curved = cells.withColumn("curve_cell", curve_index([F.col(n) for n in names], bits)).drop(*names)
+    placed = numbered(curved, [F.col("curve_cell"), F.col(ties)], "__at")
     total = placed.count()
     shard = F.expr(f"(__at * {shards}) div {max(total, 1)}")
     # The first place of shard s is the smallest whole number not under s * total / shards.
