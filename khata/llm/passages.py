@@ -11,6 +11,7 @@ by it and document to find who held each 50-byte string first.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,13 @@ from khata.llm.tables import partition_count, saved
 #: Length in bytes from which a repeated passage counts.
 PASSAGE = 50
 GRAM = 16
-#: Bits that mark names found in two documents: 16 MB for any corpus. Names that
-#: share a bit only cost time, as every 50-byte string is compared in the end.
-MARKS = 1 << 27
+#: First bits of a name that mark it as found in two documents: a map of 16 MB for
+#: any corpus. Names that share them only cost time, as every 50-byte string is
+#: compared in the end.
+MARK_BITS = 27
+#: First bits of a name that are counted: a bucket, and a place in it that takes two bytes.
+BUCKET_BITS, PLACE_BITS = 17, 16
+FLUSH_NAMES = 4_000_000
 STEP_BYTES = 2_000_000
 
 
@@ -68,7 +73,8 @@ def leading_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     inside[stops] -= 1
     first = np.flatnonzero(new & (np.cumsum(inside[:-1]) > 0))
     past = np.minimum(np.r_[first[1:], len(least)], stops[np.searchsorted(begins, first, "right") - 1])
-    return least[first], first, past
+    # Smallest names crowd at the low end; turned by an odd factor, they fill the whole range.
+    return least[first] * np.uint64(0xD6E8FEB86659FD93), first, past
 
 
 def _steps(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -84,27 +90,63 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _mark_of(name: np.ndarray) -> np.ndarray:
-    return (name >> np.uint64(20)) % np.uint64(MARKS)
-
-
 def shared_names(texts: DataFrame) -> np.ndarray:
-    """Bitmap of the leading names that at least two documents hold."""
+    """Bitmap of the leading names that at least two documents hold.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tasks send the names of their documents as sorted two-byte places per bucket.
+    """
+    counted = BUCKET_BITS + PLACE_BITS
+
+    def places(names_of: list[np.ndarray], texts_of: list[np.ndarray]) -> pa.RecordBatch:
+        name, text = np.concatenate(names_of) >> np.uint64(64 - counted), np.concatenate(texts_of)
+        order = np.lexsort((text, name))
+        name, text = name[order], text[order]
+        once = np.r_[True, (name[1:] != name[:-1]) | (text[1:] != text[:-1])][:len(name)]
+        name = name[once]
+        bucket, size = np.unique(name >> np.uint64(PLACE_BITS), return_counts=True)
+        data = (name & np.uint64((1 << PLACE_BITS) - 1)).astype("<u2")
+        column = pa.Array.from_buffers(pa.binary(), len(bucket), [
+            None, pa.py_buffer(np.r_[0, np.cumsum(2 * size)].astype(np.int32)), pa.py_buffer(data)])
+        return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), column], ["bucket", "places"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name_parts, text_parts, seen, have = [], [], 0, 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for rows, data, ends in _steps(batch):
                 name, first, _ = leading_runs(data, ends)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), pa.array(ids[rows[np.searchsorted(ends, first, "right")]])], ["name", "id"])
-
-    shared = texts.mapInArrow(run, "name long, id long").groupBy("name").agg(
-        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    bit = F.pmod(F.shiftrightunsigned("name", 20), F.lit(MARKS)) + 1
-    maps = shared.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow()
-    marks = np.zeros((MARKS // 32768, 4096), np.uint8)
+                name_parts.append(name)
+                text_parts.append(seen + np.searchsorted(ends, first, "right"))
+                seen, have = seen + len(rows), have + len(name)
+                if have > FLUSH_NAMES:
+                    yield places(name_parts, text_parts)
+                    name_parts, text_parts, have = [], [], 0
+        if have:
+            yield places(name_parts, text_parts)
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Buckets come in order; only the last one of a batch can go on in the next.
+        held = np.empty(0, np.int64)
+        for batch in itertools.chain(batches, [None]):
+            ready = held
+            if batch is not None and batch.num_rows:
+                column = batch.column(1)
+                ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+                low = np.frombuffer(column.buffers()[2], "<u2")[ends[0] // 2:ends[-1] // 2]
+                bucket = np.repeat(batch.column(0).to_numpy().astype(np.int64), np.diff(ends) // 2)
+                every = np.r_[held, bucket << PLACE_BITS | low]
+                last = every >> PLACE_BITS == bucket[-1]
+                ready, held = every[~last], every[last]
+                # A name needs to be held twice at most.
+                found, count = np.unique(held, return_counts=True)
+                held = np.repeat(found, np.minimum(count, 2))
+            name, count = np.unique(ready, return_counts=True)
+            bits = np.unique(name[count > 1] >> counted - MARK_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(bits + 1)], ["bit"])
+
+    sent = texts.mapInArrow(send, "bucket int, places binary").repartition(partition_count(texts.sparkSession), "bucket")
+    maps = sent.sortWithinPartitions("bucket").mapInArrow(twice, "bit long").groupBy(
+        F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow()
+    marks = np.zeros(((1 << MARK_BITS) // 32768, 4096), np.uint8)
     for bucket, bits in zip(maps["bucket"].to_pylist(), maps["bits"].to_pylist()):
         marks[bucket - 1] = np.frombuffer(bits, np.uint8)
     return marks.ravel()
@@ -123,14 +165,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             for rows, data, ends in _steps(batch):
                 name, first, past = leading_runs(data, ends)
-                bit = _mark_of(name).astype(np.int64)
+                bit = (name >> np.uint64(64 - MARK_BITS)).astype(np.int64)
                 keep = known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
                 name, first, size = name[keep], first[keep], (past - first)[keep] + PASSAGE - 1
                 text = np.searchsorted(ends, first, "right")
                 strings = pa.Array.from_buffers(pa.binary(), len(name), [
                     None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(data[_ranges(first, size)])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), pa.array(ids[rows[text]]), pa.array(keys[rows[text]]),
+                    [pa.array((name >> np.uint64(24)).astype(np.int64)), pa.array(ids[rows[text]]), pa.array(keys[rows[text]]),
                      pa.array(first - np.r_[0, ends][text]), strings], ["name", "id", "text_key", "start", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +207,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 [pa.array(ids[own]), pa.array(keys[own]), pa.array(base + begin), pa.array(base + end + PASSAGE)],
                 ["id", "text_key", "start", "stop"])
 
-    strings = texts.mapInArrow(cut, "name long, id long, text_key long, start long, bytes binary")
+    strings = texts.mapInArrow(cut, "name long, id long, text_key int, start long, bytes binary")
     ordered = strings.repartition(partition_count(texts.sparkSession), "name").sortWithinPartitions("name", "id")
-    found = ordered.mapInArrow(compare, "id long, text_key long, start long, stop long")
+    found = ordered.mapInArrow(compare, "id long, text_key int, start long, stop long")
     return found.groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -177,11 +219,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A byte goes when a 50-byte string over it also starts in a document with a
     smaller id; strings are those of the input. Null texts are empty. Rows
     without an id come after all others, and rows that share an id do not count
-    as earlier than each other. Other columns are ignored.
+    as earlier than each other; they are told apart by a 16-bit hash of the text.
+    Other columns are ignored.
     """
     body = F.encode(F.coalesce(F.col(text_col), F.lit("")), "utf-8")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                        F.xxhash64(text_col).alias("text_key"), body.alias("bytes"))
+                        F.pmod(F.xxhash64(text_col), F.lit(1 << 16)).cast("int").alias("text_key"), body.alias("bytes"))
     spans = saved(repeated_spans(texts), "repeated-spans")
 
     shape = {**dict.fromkeys((id_col, "n_bytes", "n_removed", "n_spans"), pa.int64()), "kept_sha256": pa.string()}
