@@ -278,6 +278,15 @@ VOUCHER_FIELDS = {
     "is_optional": "ISOPTIONAL",
     "is_post_dated": "ISPOSTDATED",
 }
+# Where a voucher without the child tag may carry the value: an attribute (with
+# a leading underscore) or a tag of its buyer.
+VOUCHER_FALLBACKS = {
+    "voucher_type": "_VCHTYPE",
+    "voucher_number": "_VCHNUMBER",
+    "party_gstin": "BASICBUYERPARTYGSTIN",
+    "party_pincode": "BASICBUYERPINCODE",
+    "buyer_state": "BASICBUYERSTATE",
+}
 BILL_FIELDS = {"name": "NAME", "bill_type": "BILLTYPE", "amount": "AMOUNT", "credit_period": "BILLCREDITPERIOD"}
 COST_CENTRE_FIELDS = {"category": "CATEGORY", "cost_centre": "COSTCENTRE", "amount": "AMOUNT"}
 LEDGER_ENTRY_FIELDS = {
@@ -329,7 +338,7 @@ def _voucher_schema() -> T.StructType:
     )
     return T.StructType(
         [T.StructField("_GUID", T.StringType()), T.StructField("_REMOTEID", T.StringType())]
-        + _text_fields(VOUCHER_FIELDS) + [
+        + _text_fields(VOUCHER_FIELDS) + _text_fields(VOUCHER_FALLBACKS) + [
             T.StructField(_LEDGER_ITEM, T.ArrayType(entry)),
             T.StructField(_STOCK_ITEM, T.ArrayType(line)),
             T.StructField("BILLALLOCATIONS.LIST", T.ArrayType(bill)),
@@ -355,7 +364,8 @@ def scan_vouchers(docs: DataFrame) -> DataFrame:
     rows have the columns of the landed voucher table, every leaf kept as the
     text the ERP sent (surrounding spaces included), so every voucher job
     runs on them unchanged. ``position`` is the element's 0-based place in its
-    document. Ledger entries of both list tags form one list in document
+    document. Type, number and party details that have no tag of their own come
+    from the voucher's attributes or its buyer tags. Ledger entries of both list tags form one list in document
     order with the tag in ``list_tag``, and likewise for stock lines. Each
     document is parsed on its own, so the work spreads over documents.
     """
@@ -391,7 +401,14 @@ def scan_vouchers(docs: DataFrame) -> DataFrame:
             F.transform(i["BATCHALLOCATIONS.LIST"], lambda b: _struct_of(b, BATCH_FIELDS)).alias("batch_allocations"),
         ),
     )
-    header = [v[tag].alias(name) for name, tag in VOUCHER_FIELDS.items()]
+
+    def field(name: str, tag: str) -> Column:
+        if name not in VOUCHER_FALLBACKS:
+            return v[tag].alias(name)
+        found = F.when(blank_to_null(v[tag]).isNotNull(), v[tag])
+        return F.coalesce(found, v[VOUCHER_FALLBACKS[name]], v[tag]).alias(name)
+
+    header = [field(name, tag) for name, tag in VOUCHER_FIELDS.items()]
     return parsed.select(
         "doc_id", "position", "fetched_at",
         v["_GUID"].alias("guid_attr"), header[0], v["_REMOTEID"].alias("remote_id"), *header[1:],
