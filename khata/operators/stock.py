@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from khata.functions import DATE_FORMATS, MONEY, QTY, blank_to_null, money, parse_date, quantity_value, rate_value
@@ -66,18 +66,14 @@ def stock_valuations(items_current: DataFrame, snapshots: DataFrame) -> DataFram
     return opening.join(closing, "stock_item", "left")
 
 
-def item_rate_history(items: DataFrame) -> DataFrame:
-    """Dated standard rates per item from its fetched versions.
+def item_rate_history(rates: DataFrame) -> DataFrame:
+    """Tax rates, standard costs and standard prices per item with the days they hold.
 
-    The landed item versions carry the opening rate and value; each distinct
-    (item, rate, value) keeps the first fetch date it was seen on, so the
-    listing shows when a rate took effect.
+    ``valid_to`` is the day before the item's next rate of that kind, or NULL for
+    the last one. Repeated rows count once; a blank rate ends the one before it.
     """
-    v = items.select(
-        "guid",
-        blank_to_null("name").alias("name"),
-        rate_value("opening_rate").alias("rate"),
-        money("opening_value").alias("value"),
-        F.to_date("fetched_at").alias("seen_on"),
-    )
-    return v.groupBy("guid", "name", "rate", "value").agg(F.min("seen_on").alias("effective_from"))
+    dated = rates.select(
+        "guid", "kind", parse_date("applicable_from", DATE_FORMATS).alias("valid_from"), rate_value("rate").alias("rate")
+    ).distinct()
+    following = Window.partitionBy("guid", "kind").orderBy("valid_from", "rate")
+    return dated.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(following), 1))

@@ -237,10 +237,10 @@ def stock_valuations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_item_rate_history(spark: SparkSession, base: str) -> DataFrame:
-    """Dated standard rates and values per item from its fetched versions."""
+    """Dated tax rates, standard costs and standard prices per stock item."""
     from khata.operators.stock import item_rate_history
 
-    return item_rate_history(_t(spark, base, "stock_items"))
+    return item_rate_history(_t(spark, base, "item_rates"))
 
 
 def closing_stock_snapshot(spark: SparkSession, base: str) -> DataFrame:

@@ -8,10 +8,10 @@ column names and types; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from khata.operators import entries as E
 from khata.operators import vouchers as V
+from khata.operators.payroll import payroll_entries
 from khata.sources import read_table
 
 
@@ -113,21 +113,6 @@ def daily_voucher_summary(spark: SparkSession, base: str) -> DataFrame:
     return summary(V.current_vouchers(_vouchers(spark, base)))
 
 
-def _ledger_like_payroll(df: DataFrame) -> DataFrame:
-    return df.filter(F.lower("ledger").rlike(r"salar|wage|payroll|bonus|provident|\bpf\b|\besi\b|gratuity"))
-
-
 def extract_payroll(spark: SparkSession, base: str) -> DataFrame:
-    """Pay-head entries: ledger entries of current vouchers that post to salary,
-    wage, bonus, provident-fund or state-insurance ledgers, with their amounts.
-
-    The landed exports carry no attendance or employee records, so the pay
-    heads are recognised by ledger name.
-    """
-    vch = _vouchers(spark, base)
-    cur = V.current_nested(vch)
-    e = _ledger_like_payroll(E.accounting_entries(vch, cur))
-    heads = cur.select("voucher_key", "voucher_type", "date")
-    return e.join(heads, "voucher_key").select(
-        "voucher_key", "voucher_type", "date", "position", F.col("ledger").alias("pay_head"), "amount"
-    )
+    """Pay-head and attendance lines per employee of current payroll vouchers."""
+    return payroll_entries(read_table(spark, base, "payroll_vouchers"), read_table(spark, base, "payroll_masters"))
