@@ -9,7 +9,7 @@ again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from khata.functions import (
@@ -26,11 +26,13 @@ from khata.functions import (
     rate_value,
     strip_ws,
 )
-from khata.operators.vouchers import ALL_LEDGER_LIST, LEDGER_LIST, current_nested, current_versions, landed_vouchers
+from khata.operators.vouchers import ALL_LEDGER_LIST, LEDGER_LIST, current_vouchers
 
 
-def _nested(vouchers: DataFrame) -> DataFrame:
-    return current_nested(vouchers)
+def _ledger_lines() -> Column:
+    """The ledger entries without the allocations nested in them."""
+    fields = ("list_tag", "ledger_name", "amount", "is_party_ledger", "is_deemed_positive", "gst_tax_type")
+    return F.transform("ledger_entries", lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("ledger_entries")
 
 
 def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -42,8 +44,8 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, kee
     ``keep`` names voucher columns to carry onto each entry, which spares a
     join back to the voucher headers.
     """
-    cur = nested if nested is not None else _nested(vouchers)
     keep = keep or []
+    cur = nested if nested is not None else current_vouchers(vouchers, [*keep, _ledger_lines()])
     e = cur.select("voucher_key", *keep, F.posexplode("ledger_entries").alias("position", "e"))
     e = e.select(
         "voucher_key",
@@ -81,7 +83,7 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, kee
 def dedup_entries(vouchers: DataFrame) -> DataFrame:
     """Strict rule: the first ledger entry per (trimmed ledger, amount) within a
     voucher survives, with the number of entries it absorbed."""
-    cur = _nested(vouchers)
+    cur = current_vouchers(vouchers, [_ledger_lines()])
     e = cur.select("voucher_key", F.posexplode("ledger_entries").alias("position", "e")).select(
         "voucher_key",
         F.col("position").cast("int").alias("position"),
@@ -100,8 +102,8 @@ def inventory_entries(vouchers: DataFrame, nested: DataFrame | None = None, keep
     number before the slash; discount the number in its text. ``keep`` names
     voucher columns to carry onto each line.
     """
-    cur = nested if nested is not None else _nested(vouchers)
     keep = keep or []
+    cur = nested if nested is not None else current_vouchers(vouchers, [*keep, "inventory_entries"])
     i = cur.select("voucher_key", *keep, F.posexplode("inventory_entries").alias("position", "e"))
     return i.select(
         "voucher_key",
@@ -120,8 +122,8 @@ def inventory_entries(vouchers: DataFrame, nested: DataFrame | None = None, keep
     ).filter(F.col("stock_item").isNotNull())
 
 
-def _bill_rows(cur: DataFrame) -> DataFrame:
-    """Every bill allocation of each voucher with the ledger of the entry it sits under."""
+def _bills() -> Column:
+    """Every bill allocation of a voucher with the ledger of the entry it sits under."""
     def entry_bills(e):
         return F.transform(
             F.coalesce(e["bill_allocations"], F.array()),
@@ -138,8 +140,9 @@ def _bill_rows(cur: DataFrame) -> DataFrame:
             b["credit_period"].alias("credit_period"), F.lit(None).cast("string").alias("entry_ledger"),
         ),
     )
-    bills = F.concat(F.flatten(F.transform(F.coalesce(F.col("ledger_entries"), F.array()), entry_bills)), header)
-    return cur.select("voucher_key", "party", "date", "cancelled", F.posexplode(bills).alias("position", "b"))
+    return F.concat(
+        F.flatten(F.transform(F.coalesce(F.col("ledger_entries"), F.array()), entry_bills)), header
+    ).alias("bills")
 
 
 def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
@@ -149,8 +152,10 @@ def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> Da
     neither is dropped. Blank kind is New Ref. Also carries the voucher's
     ``date`` and ``cancelled`` flag for the receivables jobs.
     """
-    cur = nested if nested is not None else _nested(vouchers)
-    b = _bill_rows(cur)
+    voucher = ["party", "date", "cancelled"]
+    cur = (nested.select("voucher_key", *voucher, _bills()) if nested is not None
+           else current_vouchers(vouchers, [*voucher, _bills()]))
+    b = cur.select("voucher_key", *voucher, F.posexplode("bills").alias("position", "b"))
     kind = blank_to_null(F.col("b.bill_type"))
     return b.select(
         "voucher_key",
@@ -167,7 +172,7 @@ def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> Da
 
 def cost_centre_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
     """Named cost-centre allocations under each ledger entry of current vouchers."""
-    cur = nested if nested is not None else _nested(vouchers)
+    cur = nested if nested is not None else current_vouchers(vouchers, ["cancelled", "ledger_entries"])
     e = cur.select("voucher_key", "cancelled", F.posexplode("ledger_entries").alias("entry_position", "e"))
     c = e.select(
         "voucher_key", "cancelled", "entry_position",
@@ -188,7 +193,7 @@ def cost_centre_allocations(vouchers: DataFrame, nested: DataFrame | None = None
 
 def batch_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
     """Named batches of stock lines; item and a missing warehouse come from the line."""
-    cur = nested if nested is not None else _nested(vouchers)
+    cur = nested if nested is not None else current_vouchers(vouchers, ["inventory_entries"])
     i = cur.select("voucher_key", F.posexplode("inventory_entries").alias("line_position", "e"))
     b = i.select(
         "voucher_key", "line_position",
@@ -227,7 +232,7 @@ def bank_allocations(vouchers: DataFrame, instruments: DataFrame) -> DataFrame:
     ``bank_date``. Repeated rows count once.
     """
     line = ["doc_id", "position", "entry"]
-    current = current_versions(landed_vouchers(vouchers), ["doc_id", "position"])
+    current = current_vouchers(vouchers, ["doc_id", "position"])
     ledgers = vouchers.select("doc_id", "position", F.posexplode("ledger_entries.ledger_name").alias("entry", "ledger"))
     return (
         instruments.dropDuplicates([*line, "line"])
@@ -247,8 +252,9 @@ def inventory_accounting_entries(vouchers: DataFrame) -> DataFrame:
     Tax entries carry their GST tax type; the party entry is ``Party``; the
     rest are the ``Inventory`` accounting allocation of the stock lines.
     """
-    cur = _nested(vouchers).withColumn("_has_stock", F.size(F.coalesce(F.col("inventory_entries"), F.array())) > 0)
-    e = accounting_entries(vouchers, cur, keep=["_has_stock"]).filter(F.col("_has_stock"))
+    has_stock = F.coalesce(F.size("inventory_entries") > 0, F.lit(False)).alias("has_stock")
+    cur = current_vouchers(vouchers, [has_stock, _ledger_lines()]).filter("has_stock")
+    e = accounting_entries(vouchers, cur)
     kind = (
         F.when(F.col("gst_tax_type").isNotNull(), F.col("gst_tax_type"))
         .when(F.col("is_party_ledger"), F.lit("Party"))

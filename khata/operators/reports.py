@@ -1,5 +1,6 @@
 """Sales, tax and ledger reports over the fact tables.
 
+Facts hold one row per voucher key, so vouchers are counted without a distinct.
 Every report is a filter, one grouped aggregation (partial aggregation runs
 map-side, so a customer with a tenth of all vouchers costs one combined row
 per task before the shuffle) and an ordering with explicit tie-breakers.
@@ -43,13 +44,13 @@ def _sum_money(c: str, alias: str | None = None) -> Column:
 
 def sales_by_customer(facts: DataFrame, start: date | None = None, end: date | None = None,
                       types: tuple[str, ...] = SALES_AND_RETURN_TYPES) -> DataFrame:
-    """Distinct invoices and sales per customer name, largest first."""
+    """Invoices and sales per customer name, largest first."""
     f = _active(facts).filter(in_range(F.col("date"), start, end) & F.col("party").isNotNull())
     if types:
         f = f.filter(F.col("voucher_type").isin(*types))
     return (
         f.groupBy(F.col("party").alias("customer"))
-        .agg(F.count_distinct("voucher_key").alias("invoices"), _sum_money("total", "sales"))
+        .agg(F.count("voucher_key").alias("invoices"), _sum_money("total", "sales"))
         .orderBy(F.col("sales").desc(), F.col("customer").asc())
     )
 
@@ -93,7 +94,7 @@ def sales_by_ledger_group(facts: DataFrame, customer_groups: DataFrame, start: d
     j = f.join(customer_groups, f["party"] == customer_groups["customer_id"], "left")
     return (
         j.groupBy("ledger_group_name")
-        .agg(F.count_distinct("party").alias("customers"), F.count_distinct("voucher_key").alias("invoices"),
+        .agg(F.count_distinct("party").alias("customers"), F.count("voucher_key").alias("invoices"),
              _sum_money("total", "sales"))
         .orderBy(F.col("sales").desc(), F.col("ledger_group_name").asc_nulls_last())
     )
@@ -105,7 +106,7 @@ def group_customer_sales(facts: DataFrame, customer_groups: DataFrame, customers
     members = customer_groups.filter(F.col("ledger_group_name") == group).select("customer_id")
     f = _active(facts).filter(F.col("voucher_type").isin(*SALES_AND_RETURN_TYPES) & in_range(F.col("date"), start, None))
     sales = f.groupBy(F.col("party").alias("customer_id")).agg(
-        F.count_distinct("voucher_key").alias("invoices"), _sum_money("total", "sales")
+        F.count("voucher_key").alias("invoices"), _sum_money("total", "sales")
     )
     return (
         members.join(sales, "customer_id")
@@ -172,7 +173,7 @@ def repeat_customers(facts: DataFrame) -> DataFrame:
     return (
         facts.filter(F.col("party").isNotNull())
         .groupBy(F.col("party").alias("customer"))
-        .agg(F.count_distinct("voucher_key").alias("vouchers"))
+        .agg(F.count("voucher_key").alias("vouchers"))
         .filter(F.col("vouchers") >= 2)
         .orderBy(F.col("vouchers").desc(), F.col("customer").asc())
     )

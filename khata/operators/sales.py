@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from khata.functions import MONEY, blank_to_null, round_half_away, strip_ws
+from khata.functions import MONEY, round_half_away, strip_ws
 from khata.operators.entries import inventory_entries
 from khata.operators.masters import current_items, ledger_by_name
-from khata.operators.vouchers import CUSTOMER_TYPES, current_nested, party_details, voucher_facts
+from khata.operators.vouchers import CUSTOMER_TYPES, current_vouchers, party_columns
 
 
 def item_ids_by_name(items: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def item_ids_by_name(items: DataFrame) -> DataFrame:
     return cur.groupBy(F.lower("name").alias("name_lower")).agg(F.max_by("item_id", order).alias("sku_id"))
 
 
-def invoice_lines(vouchers: DataFrame, items: DataFrame) -> DataFrame:
+def invoice_lines(vouchers: DataFrame, items: DataFrame, nested: DataFrame | None = None) -> DataFrame:
     """Invoice line facts: every named stock line of the current vouchers.
 
     Each line's tax is its share of the voucher's tax in proportion to its
@@ -28,7 +28,7 @@ def invoice_lines(vouchers: DataFrame, items: DataFrame) -> DataFrame:
     aggregation already partitioned by, so it adds no shuffle. Lines whose
     quantity has no number are kept with a NULL quantity.
     """
-    lines = inventory_entries(vouchers, current_nested(vouchers), keep=["tax"])
+    lines = inventory_entries(vouchers, nested, keep=["tax"])
     basics = F.sum("amount").over(Window.partitionBy("voucher_key"))
     lines = lines.withColumn("_sum", basics.cast("decimal(27,2)"))
     share = round_half_away(F.col("amount") * F.col("tax"), F.col("_sum"), 4, 2, 2, MONEY)
@@ -76,13 +76,8 @@ def customer_dimension(vouchers: DataFrame) -> DataFrame:
     voucher whose date or revision cannot be read orders before every known
     one, since it cannot be shown to be the latest.
     """
-    cur = current_nested(vouchers)
-    rows = cur.filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull()).select(
-        "voucher_key", "party", "date", "revision",
-        blank_to_null("party_gstin").alias("gstin"),
-        blank_to_null("party_pincode").alias("pincode"),
-        F.coalesce(blank_to_null("party_city"), blank_to_null("buyer_state")).alias("city"),
-    )
+    cur = current_vouchers(vouchers, ["voucher_type", "party", "date", "revision", *party_columns()])
+    rows = cur.filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
     order = F.struct("date", "revision", "voucher_key")
 
     def latest(c):
@@ -118,6 +113,6 @@ def assign_customer_groups(vouchers: DataFrame, ledgers: DataFrame, ignore_case_
 def ledger_master_customers(vouchers: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Customers of the current sales-side vouchers with their account group,
     matched on the exact name first and then ignoring case."""
-    facts = voucher_facts(vouchers).filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
+    facts = current_vouchers(vouchers, ["voucher_type", "party"]).filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
     cust = facts.select(F.col("party").alias("customer_id")).distinct()
     return assign_customer_groups(vouchers, ledgers, ignore_case_fallback=True, customers=cust)

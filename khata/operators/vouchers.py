@@ -283,51 +283,37 @@ def version_order() -> Column:
     )
 
 
-def current_versions(landed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per voucher key: ``columns`` of its current version.
+def current_versions(landed: DataFrame, columns: list[str | Column]) -> DataFrame:
+    """One row per voucher key: ``columns`` (names or aliased expressions) of its current version.
 
-    One hash aggregation on the key. ``max_by`` keeps a single candidate per
+    One aggregation on the key. ``max_by`` keeps a single candidate per
     key in each map-side buffer, so many repeated copies of one voucher cost
     no more shuffle than one.
     """
-    payload = F.struct(*[F.col(c) for c in columns])
     return (
         landed.groupBy("voucher_key")
-        .agg(F.max_by(payload, version_order()).alias("v"))
-        .select("voucher_key", *[F.col("v")[c].alias(c) for c in columns])
+        .agg(F.max_by(F.struct(*columns), version_order()).alias("v"))
+        .select("voucher_key", "v.*")
     )
 
 
-# Columns of the one current-version aggregate every voucher job draws from.
-# Keeping a single column list lets Spark reuse that aggregation's shuffle when
-# one query needs facts, lines, bills and party details together.
-CURRENT_COLUMNS = [
-    "voucher_type", "voucher_number", "date", "party", "party_name", "revision",
-    "subtotal", "tax", "total", "mirror_amount", "cancelled", "optional", "fetched_at", "doc_id", "position",
-    "party_gstin", "party_pincode", "party_city", "buyer_state",
-    "ledger_entries", "inventory_entries", "bill_allocations",
+# What the voucher facts are made of.
+FACT_COLUMNS = [
+    "voucher_type", "voucher_number", "date", "party", "revision", "subtotal", "tax", "total",
+    "cancelled", "optional", "fetched_at",
 ]
+# The entry lists of a voucher, by far its largest part.
+LIST_COLUMNS = ["ledger_entries", "inventory_entries", "bill_allocations"]
 
 
-# Landed columns carried through the current-version aggregation; amounts are
-# resolved afterwards, on current versions only.
-RAW_CURRENT_COLUMNS = [
-    "voucher_type", "voucher_number", "date", "party", "party_name", "revision", "amount",
-    "cancelled", "optional", "fetched_at", "doc_id", "position",
-    "party_gstin", "party_pincode", "party_city", "buyer_state",
-    "ledger_entries", "inventory_entries", "bill_allocations",
-]
-
-
-def current_vouchers(raw: DataFrame) -> DataFrame:
-    """Current version of every voucher: typed header, party details and entry lists.
+def current_vouchers(raw: DataFrame, columns: list[str | Column]) -> DataFrame:
+    """``columns`` of the current version of every voucher.
 
-    The version is picked first, on cheap key and ordering columns, so the
-    shuffle on the voucher key also spreads the work and the amount
-    resolution runs once per voucher instead of once per landed copy.
+    Amounts are resolved where the rows are read, so the shuffle on the voucher
+    key carries the named columns alone. A job that needs facts and lists takes
+    both from one such frame, as frames with equal columns share their shuffle.
     """
-    cur = current_versions(keyed_vouchers(spread(raw)), RAW_CURRENT_COLUMNS)
-    return with_signed_amounts(cur).select("voucher_key", *CURRENT_COLUMNS)
+    return current_versions(landed_vouchers(raw), columns)
 
 
 def facts_of(cur: DataFrame) -> DataFrame:
@@ -348,18 +334,17 @@ def facts_of(cur: DataFrame) -> DataFrame:
     )
 
 
-def voucher_facts(raw: DataFrame) -> DataFrame:
+def voucher_facts(raw: DataFrame, *columns: str) -> DataFrame:
     """The voucher fact table: one typed row per voucher key, current version.
 
-    Rows whose date cannot be read are kept with a NULL date; the write job
-    also sends them to a quarantine table.
+    ``columns`` names the facts a report reads, and nothing else is then carried
+    or worked out; none named means all. Rows whose date cannot be read are kept
+    with a NULL date; the write job also sends them to a quarantine table.
     """
-    return facts_of(current_vouchers(raw))
-
-
-def current_nested(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Current version of each voucher with its nested entry lists."""
-    return current_vouchers(raw)
+    if not columns:
+        return facts_of(current_vouchers(raw, FACT_COLUMNS))
+    typed = {"is_cancelled": "cancelled", "is_optional": "optional"}
+    return current_vouchers(raw, [F.col(typed.get(c, c)).alias(c) for c in columns])
 
 
 def voucher_keys(raw: DataFrame) -> DataFrame:
@@ -392,26 +377,21 @@ def dedup_vouchers(raw: DataFrame) -> DataFrame:
 
 def sales_amounts(raw: DataFrame) -> DataFrame:
     """Resolved and signed subtotal, tax and total of each current voucher."""
-    return voucher_facts(raw).select("voucher_key", "voucher_type", "subtotal", "tax", "total")
+    return current_vouchers(raw, ["voucher_type", "subtotal", "tax", "total"])
 
 
-def party_details(raw: DataFrame) -> DataFrame:
-    """Party tax id, postal code and city of each current voucher.
-
-    City falls back to the buyer's state.
-    """
-    return party_details_of(current_vouchers(raw))
-
-
-def party_details_of(cur: DataFrame) -> DataFrame:
-    """Party details from current versions."""
-    return cur.select(
-        "voucher_key",
-        "party",
+def party_columns() -> list[Column]:
+    """Tax id, postal code and city of a voucher's party; the city falls back to the buyer's state."""
+    return [
         blank_to_null("party_gstin").alias("gstin"),
         blank_to_null("party_pincode").alias("pincode"),
         F.coalesce(blank_to_null("party_city"), blank_to_null("buyer_state")).alias("city"),
-    )
+    ]
+
+
+def party_details(raw: DataFrame) -> DataFrame:
+    """Party tax id, postal code and city of each current voucher."""
+    return current_vouchers(raw, ["party", *party_columns()])
 
 
 def clean_amounts(raw: DataFrame) -> DataFrame:

@@ -21,18 +21,30 @@ from khata.sources import read_table
 DEFAULT_CUTOFF = datetime(2023, 4, 1, tzinfo=timezone.utc)
 
 
+# Facts that sales and tax reports read.
+SALES = ("voucher_type", "date", "party", "total", "is_cancelled")
+TAXED = (*SALES, "subtotal", "tax")
+
+
 def _v(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "vouchers")
 
 
-def _facts(spark: SparkSession, base: str) -> DataFrame:
-    return V.voucher_facts(_v(spark, base))
+def _facts(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return V.voucher_facts(_v(spark, base), *columns)
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return S.invoice_lines(_v(spark, base), read_table(spark, base, "stock_items"))
 
 
+def _facts_and_lines(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Voucher facts and invoice lines out of one current-version step."""
+    vch = _v(spark, base)
+    cur = V.current_vouchers(vch, [*V.FACT_COLUMNS, "inventory_entries"])
+    return V.facts_of(cur), S.invoice_lines(vch, read_table(spark, base, "stock_items"), cur)
+
+
 def invoice_line_load(spark: SparkSession, base: str) -> DataFrame:
     """Invoice line facts with item id, quantity, rate, basic, allocated tax and total."""
     return _lines(spark, base).select(*S.LINE_COLUMNS)
@@ -40,17 +52,18 @@ def invoice_line_load(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_by_customer(spark: SparkSession, base: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Distinct invoices and sales per customer, largest first."""
-    return RP.sales_by_customer(_facts(spark, base), start, end)
+    return RP.sales_by_customer(_facts(spark, base, *SALES), start, end)
 
 
 def top_selling_items(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Top items by revenue with quantity and invoice count."""
-    return RP.top_selling_items(_lines(spark, base), _facts(spark, base), None, None, k)
+    facts, lines = _facts_and_lines(spark, base)
+    return RP.top_selling_items(lines, facts, None, None, k)
 
 
 def customer_line_summary(spark: SparkSession, base: str) -> DataFrame:
     """Invoices, lines and line total per customer."""
-    return RP.customer_line_summary(_facts(spark, base), _lines(spark, base))
+    return RP.customer_line_summary(*_facts_and_lines(spark, base))
 
 
 def _groups(spark: SparkSession, base: str) -> DataFrame:
@@ -59,70 +72,71 @@ def _groups(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_by_ledger_group(spark: SparkSession, base: str) -> DataFrame:
     """Customers, invoices and sales per customer account group."""
-    return RP.sales_by_ledger_group(_facts(spark, base), _groups(spark, base))
+    return RP.sales_by_ledger_group(_facts(spark, base, *SALES), _groups(spark, base))
 
 
 def group_customer_sales(spark: SparkSession, base: str, group: str = "Debtors - Punjab",
                          start: date | None = date(2021, 4, 1)) -> DataFrame:
     """Customers of one account group with tax id, city, invoices and sales."""
     vch = _v(spark, base)
-    return RP.group_customer_sales(_facts(spark, base), _groups(spark, base), S.customer_dimension(vch), group, start)
+    return RP.group_customer_sales(
+        _facts(spark, base, *SALES), _groups(spark, base), S.customer_dimension(vch), group, start)
 
 
 def net_sales(spark: SparkSession, base: str) -> DataFrame:
     """Sales, returns and net of all non-cancelled vouchers."""
-    return RP.net_sales(_facts(spark, base))
+    return RP.net_sales(_facts(spark, base, "voucher_type", "total", "is_cancelled"))
 
 
 def customer_tax_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, subtotal, tax and total per customer for Invoice vouchers."""
-    return RP.customer_tax_summary(_facts(spark, base))
+    return RP.customer_tax_summary(_facts(spark, base, *TAXED))
 
 
 def daily_tax_report(spark: SparkSession, base: str) -> DataFrame:
     """Taxable amount, tax and gross per day."""
-    return RP.daily_tax_report(_facts(spark, base))
+    return RP.daily_tax_report(_facts(spark, base, *TAXED))
 
 
 def effective_tax_rate(spark: SparkSession, base: str) -> DataFrame:
     """Effective tax rate per customer."""
-    return RP.effective_tax_rate(_facts(spark, base))
+    return RP.effective_tax_rate(_facts(spark, base, *TAXED))
 
 
 def largest_invoices(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The largest invoices with their tax percentage."""
-    return RP.largest_invoices(_facts(spark, base), k)
+    return RP.largest_invoices(_facts(spark, base, *TAXED), k)
 
 
 def repeat_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customers with more than one voucher."""
-    return RP.repeat_customers(_facts(spark, base))
+    return RP.repeat_customers(_facts(spark, base, "party"))
 
 
 def voucher_type_totals(spark: SparkSession, base: str) -> DataFrame:
     """Count and total per voucher type."""
-    return RP.voucher_type_totals(_facts(spark, base))
+    return RP.voucher_type_totals(_facts(spark, base, "voucher_type", "total"))
 
 
 def zero_amount_audit(spark: SparkSession, base: str) -> DataFrame:
     """Zero and non-zero totals per voucher type."""
-    return RP.zero_amount_audit(_facts(spark, base))
+    return RP.zero_amount_audit(_facts(spark, base, "voucher_type", "total"))
 
 
 def tax_identity_check(spark: SparkSession, base: str) -> DataFrame:
     """Subtotal plus tax against total for returns."""
-    return RP.tax_identity_check(_facts(spark, base))
+    return RP.tax_identity_check(_facts(spark, base, "voucher_type", "subtotal", "tax", "total"))
 
 
 def invoices_without_lines(spark: SparkSession, base: str, as_of: date = date(2024, 3, 31)) -> DataFrame:
     """Recent sales invoices without lines."""
-    return RP.invoices_without_lines(_facts(spark, base), _lines(spark, base), as_of)
+    return RP.invoices_without_lines(*_facts_and_lines(spark, base), as_of)
 
 
 def sales_line_detail(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
     """Invoice lines with date and customer, newest first."""
-    vch = _v(spark, base)
-    return RP.sales_line_detail(_lines(spark, base), _facts(spark, base), S.customer_dimension(vch), None, None, limit)
+    facts, lines = _facts_and_lines(spark, base)
+    return RP.sales_line_detail(lines, facts, S.customer_dimension(_v(spark, base)), None, None, limit)
 
 
 def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
@@ -164,27 +178,29 @@ def _split(spark: SparkSession, base: str, cutoff: datetime) -> tuple[DataFrame,
 def compare_extracts(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Keyed diff between the extract fetched before a cutoff and the full extract."""
     early, full = _split(spark, base, cutoff)
-    return RP.compare_extracts(V.voucher_facts(early), V.voucher_facts(full))
+    compared = ["revision", "total", "party", "date", "is_cancelled"]
+    return RP.compare_extracts(V.voucher_facts(early, *compared), V.voucher_facts(full, *compared))
 
 
 def monthly_reconciliation(spark: SparkSession, base: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Monthly loaded totals against a fresh source summary."""
     early, full = _split(spark, base, cutoff)
-    return RP.monthly_reconciliation(V.voucher_facts(early), V.voucher_facts(full))
+    summed = ["voucher_type", "date", "total"]
+    return RP.monthly_reconciliation(V.voucher_facts(early, *summed), V.voucher_facts(full, *summed))
 
 
 def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
     """Stock lines of landed rows whose voucher reached no loaded invoice."""
     vch = _v(spark, base)
-    return Q.orphan_lines(V.landed_vouchers(vch), V.voucher_facts(vch))
+    return Q.orphan_lines(V.landed_vouchers(vch), V.voucher_facts(vch, "date"))
 
 
 def reconcile_load(spark: SparkSession, base: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Processed against stored header and line counts."""
     vch = _v(spark, base)
-    cur = V.current_nested(vch)
-    current_lines = E.inventory_entries(vch, cur)
-    return Q.reconcile_load(V.landed_vouchers(vch), V.voucher_facts(vch), current_lines, _lines(spark, base), start, end)
+    cur = V.current_vouchers(vch, ["date", "tax", "inventory_entries"])
+    stored = S.invoice_lines(vch, read_table(spark, base, "stock_items"), cur)
+    return Q.reconcile_load(V.landed_vouchers(vch), cur, E.inventory_entries(vch, cur), stored, start, end)
 
 
 def daily_load_volume(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
@@ -205,10 +221,10 @@ def load_status(spark: SparkSession, base: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Key, not-null and reference rule violations across the built tables."""
-    vch = _v(spark, base)
+    facts, lines = _facts_and_lines(spark, base)
     return Q.constraint_violations(
         read_table(spark, base, "opening_bills"), M.current_ledgers(read_table(spark, base, "ledgers")),
-        V.voucher_facts(vch), _lines(spark, base), S.customer_dimension(vch),
+        facts, lines, S.customer_dimension(_v(spark, base)),
     )
 
 

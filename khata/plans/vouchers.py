@@ -110,7 +110,7 @@ def daily_voucher_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count and absolute mirror amount per day and voucher type."""
     from khata.operators.reports import daily_voucher_summary as summary
 
-    return summary(V.current_vouchers(_vouchers(spark, base)))
+    return summary(V.current_vouchers(_vouchers(spark, base), ["date", "voucher_type", "cancelled", "mirror_amount"]))
 
 
 def extract_payroll(spark: SparkSession, base: str) -> DataFrame:
