@@ -28,7 +28,6 @@ AMOUNT_UNITS = ("no", "nos", "pc", "pcs", "kg", "ltr", "mtr", "unit", "each")
 # Currency signs removed from amount text.
 CURRENCY_SIGNS = "₹$€£¥"
 
-_UNIT_SUFFIX = r"(?i)/(" + "|".join(AMOUNT_UNITS) + r")?\.?$"
 _STRIP_CHARS = r"[\s," + CURRENCY_SIGNS + r"]"
 
 

@@ -34,6 +34,8 @@ def current_groups(groups: DataFrame) -> DataFrame:
 
 
 def _spark(df: DataFrame) -> SparkSession:
+    """The frame's session, with no row limit on recursive queries: each walk has its own end."""
+    df.sparkSession.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     return df.sparkSession
 
 

@@ -200,7 +200,8 @@ def _flat_records(docs: DataFrame) -> DataFrame:
 def _nested_records(docs: DataFrame) -> DataFrame:
     elem_re = F.concat(F.lit("(?s)<"), F.col("tag"), F.lit(r"((?:\s[^>]*?)?)(?:/>|>(.*?)</"), F.col("tag"), F.lit(">)"))
     tagged = docs.select("doc_id", entity_tag(F.col("entity")).alias("tag"), "body").filter(
-        F.col("tag").isNotNull() & F.col("body").rlike(r"<COLLECTION[\s>/]")
+        F.col("tag").isNotNull()
+        & (F.col("body").rlike(r"<COLLECTION[\s>/]") | ~F.col("body").contains(F.concat(F.lit("<"), F.col("tag"), F.lit("NAME>"))))
     )
     elems = tagged.select(
         "doc_id",
@@ -228,7 +229,7 @@ def scan_master_records(docs: DataFrame) -> DataFrame:
     """Master records of accepted documents in either layout.
 
     A document in the flat layout gives the records of
-    :func:`regroup_flat_records`; one with a COLLECTION gives each element
+    :func:`regroup_flat_records`; any other gives each element
     named by the entity's tag at any depth, once. ``name`` is the NAME
     attribute, else the NAME child; ``guid`` the GUID attribute, else child.
     Records without a name are dropped. The receivables report is not a

@@ -54,11 +54,6 @@ def pincode_load(postal: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pincodes(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Reload: codes in the batch replace stored ones; stored codes absent from it stay."""
-    return target.join(batch.select("pincode"), "pincode", "left_anti").unionByName(batch)
-
-
 def pincode_completeness(pincodes: DataFrame) -> DataFrame:
     """Codes per state (NULL state its own row) and NULL counts per column."""
     return pincodes.groupBy("state").agg(
