@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -93,7 +92,9 @@ def encode_texts(texts: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarr
 
 def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's ids plus a closing 0, cut at multiples of ``window``."""
-    schema = f"{id_col} long, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = f"{id_col} long, start long, length long, ids binary, doc_tokens long"
+    names = [id_col, "start", "length", "ids", "doc_tokens"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,10 +109,9 @@ def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "d
                     whole = np.r_[ids[at:at + n], np.uint32(0)].astype("<u4")
                     at += n
                     name = batch.column(0)[i].as_py()
-                    rows += [(name, s, len(whole[s:s + window]), zlib.crc32(whole[s:s + window]), n + 1)
+                    rows += [(name, s, len(whole[s:s + window]), whole[s:s + window].tobytes(), n + 1)
                              for s in range(0, n + 1, window)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)], [id_col, "start", "length", "ids_crc32", "doc_tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return docs.select(F.col(id_col).cast("long"), F.encode(text_col, "utf-8")).mapInArrow(run, schema)
 
@@ -194,13 +194,15 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: ``<id>, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``<id>, start, length, ids, doc_tokens, sequence_id, offset``.
 
-    Every document's ids, closed by a 0, lie in exactly one piece each; pieces
-    fill a sequence from offset 0 without gaps. Null and empty texts are the 0
+    ``ids`` holds the piece's token ids, four bytes each, lowest byte first. Every
+    document's ids, closed by a 0, lie in exactly one piece each; pieces fill a
+    sequence from offset 0 without gaps. Null and empty texts are the 0
     alone. Other columns are ignored; rows that repeat an id are packed each.
     """
-    cut = saved(pieces(docs, ranks, window, id_col, text_col), "pieces")
+    cut = saved(pieces(docs, ranks, window, id_col, text_col).withColumn("__piece", F.monotonically_increasing_id()),
+                "pieces", compression="zstd")
     histogram = np.zeros(window + 1, np.int64)
     for length, n in cut.groupBy("length").count().collect():  # one row per length
         histogram[length] = n
@@ -221,12 +223,13 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
+            at = batch.column(1).to_numpy()
             run = np.searchsorted(froms, at, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequences[run] + at - froms[run]), pa.array(offsets[run])],
-                [*batch.schema.names[:-1], "sequence_id", "offset"])
+                [batch.column(0), pa.array(sequences[run] + at - froms[run]), pa.array(offsets[run])],
+                ["__piece", "sequence_id", "offset"])
 
-    ranked = numbered(cut, [F.col("length"), F.col(id_col), F.col("start")], "__at").select(*cut.columns, "__at")
-    fields = ", ".join(f"{c} long" for c in [*cut.columns, "sequence_id", "offset"])
-    return ranked.mapInArrow(place, fields)
+    # Places are found without the ids, which move once, to meet them.
+    ranked = numbered(cut.select("__piece", "length", id_col, "start"), [F.col("length"), F.col(id_col), F.col("start")], "__at")
+    places = ranked.select("__piece", "__at").mapInArrow(place, "__piece long, sequence_id long, offset long")
+    return cut.join(places.hint("shuffle_hash"), "__piece").drop("__piece")

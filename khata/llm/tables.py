@@ -11,14 +11,14 @@ from pyspark.sql import Window
 from khata.session import working_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as a table in the shared working folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     Each call takes a new folder; the folder's owner clears it after the job.
     """
     path = f"{working_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -185,7 +185,7 @@ def test_packing_places_every_token_once(docs):
         assert [r.start for r in own] == [0, *np.cumsum([r.length for r in own])[:-1]] and sum(r.length for r in own) == len(ids)
         for r in own:
             part = np.array(ids[r.start:r.start + r.length], "<u4")
-            assert (r.ids_crc32, r.doc_tokens) == (zlib.crc32(part.tobytes()), len(ids))
+            assert (bytes(r.ids), r.doc_tokens) == (part.tobytes(), len(ids))
     for _, own in itertools.groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
         own = list(own)
         assert [r.offset for r in own] == [0, *np.cumsum([r.length for r in own])[:-1]] and sum(r.length for r in own) <= 1024
