@@ -33,13 +33,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that holds the sources' target weights."""
-    return in_mixed_order(docs)
+    """Put the documents in an order that holds the sources' target weights, and number them along it."""
+    return in_mixed_order(docs, with_position=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give every piece its place in a sequence of 1024 tokens."""
-    return pack_documents(docs, read_ranks())
+    """Tokenise the documents and pack them into sequences of 1024 tokens that follow the mixed order."""
+    return pack_documents(docs, read_ranks(), order_col="mix_position")
 
 
 STAGES = [

@@ -3,9 +3,11 @@
 Documents longer than a window are cut into whole windows and a rest. For the
 histogram of rests, all pairs and triples of lengths that fill a window exactly
 are enumerated, non-negative least squares says how often to repeat each, and
-what rounding leaves over is packed greedily. The histogram has one entry per
-length, so the plan costs the same for any corpus; Spark then looks up the place
-of every piece.
+what rounding leaves over is packed greedily.
+
+Pieces are packed in long stretches of the order in which documents are to be
+seen, and sequences are numbered along it, so a mix of sources that holds for the
+documents holds for the sequences too. The tasks share the stretches among them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from khata.llm.tables import numbered, saved
 
@@ -27,6 +30,8 @@ WINDOW = 1024
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text encoded in one step.
 STEP_BYTES = 4_000_000
+#: Pieces packed together: enough for full sequences, few enough for one task.
+STRETCH = 1 << 17
 
 
 @lru_cache(1)
@@ -90,11 +95,12 @@ def encode_texts(texts: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarr
     return ids[_ranges(at[word], per_word)], np.diff(ends)
 
 
-def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's ids plus a closing 0, cut at multiples of ``window``."""
-    schema = f"{id_col} long, start long, length long, ids binary, doc_tokens long"
-    names = [id_col, "start", "length", "ids", "doc_tokens"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
+           order_col: str | None = None) -> DataFrame:
+    """Each document's ids plus a closing 0, cut at multiples of ``window``; ``__order`` is the document's place."""
+    schema = f"{id_col} long, start long, length long, ids binary, doc_tokens long, __order long"
+    names = [id_col, "start", "length", "ids", "doc_tokens", "__order"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,12 +114,13 @@ def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "d
                 for i, n in zip(own, counts):
                     whole = np.r_[ids[at:at + n], np.uint32(0)].astype("<u4")
                     at += n
-                    name = batch.column(0)[i].as_py()
-                    rows += [(name, s, len(whole[s:s + window]), whole[s:s + window].tobytes(), n + 1)
+                    name, place = batch.column(0)[i].as_py(), batch.column(2)[i].as_py()
+                    rows += [(name, s, len(whole[s:s + window]), whole[s:s + window].tobytes(), n + 1, place)
                              for s in range(0, n + 1, window)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.select(F.col(id_col).cast("long"), F.encode(text_col, "utf-8")).mapInArrow(run, schema)
+    return docs.select(F.col(id_col).cast("long"), F.encode(text_col, "utf-8"),
+                       F.col(order_col or id_col).cast("long").alias("__order")).mapInArrow(run, schema)
 
 
 def repeat_counts(fills: np.ndarray, histogram: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -187,49 +194,61 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan
 
 
+def place_pieces(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, for pieces given in the order in which they are to be seen.
+
+    The repeats of every fill are spread evenly over the order, and pieces of one
+    length take their places in turn, so those of a sequence come from near each
+    other. Sequences are numbered by the mean place of their pieces.
+    """
+    parts, first = [], 0
+    for i, (fill, times) in enumerate(packing_plan(np.bincount(lengths, minlength=window + 1))):
+        # Fills start apart from each other, or rare ones would all meet in the middle.
+        when = (np.arange(times) + (i + 1) * 0.6180339887 % 1) / times
+        for n, offset in zip(fill, np.cumsum((0, *fill))):
+            parts.append((np.full(times, n), when, first + np.arange(times), np.full(times, offset)))
+        first += times
+    size, when, sequence, offset = (np.concatenate(c) for c in zip(*parts))
+    slots, order = np.lexsort((when, size)), np.argsort(lengths, kind="stable")
+    sequences, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    sequences[order], offsets[order] = sequence[slots], offset[slots]
+    means = np.bincount(sequences, np.arange(len(lengths))) / np.bincount(sequences)
+    return np.argsort(np.argsort(means, kind="stable"))[sequences], offsets
+
+
 def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The rank file of a byte-level vocabulary; the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
+                   order_col: str | None = None, stretch: int = STRETCH) -> DataFrame:
     """One row per piece: ``<id>, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``ids`` holds the piece's token ids, four bytes each, lowest byte first. Every
     document's ids, closed by a 0, lie in exactly one piece each; pieces fill a
-    sequence from offset 0 without gaps. Null and empty texts are the 0
-    alone. Other columns are ignored; rows that repeat an id are packed each.
+    sequence from offset 0 without gaps. Sequences follow the whole numbers in
+    ``order_col``, by default the id. Null and empty texts are the 0 alone. Other
+    columns are ignored; rows that repeat an id are packed each.
     """
-    cut = saved(pieces(docs, ranks, window, id_col, text_col).withColumn("__piece", F.monotonically_increasing_id()),
+    cut = saved(pieces(docs, ranks, window, id_col, text_col, order_col).withColumn("__piece", F.monotonically_increasing_id()),
                 "pieces", compression="zstd")
-    histogram = np.zeros(window + 1, np.int64)
-    for length, n in cut.groupBy("length").count().collect():  # one row per length
-        histogram[length] = n
-    before = np.cumsum(histogram) - histogram
-    keys, sequences, offsets = [], [], []
-    used, sequence = np.zeros(window + 1, np.int64), 0
-    for fill, times in packing_plan(histogram):
-        offset = 0
-        for n in fill:
-            keys.append(before[n] + used[n])
-            sequences.append(sequence)
-            offsets.append(offset)
-            used[n] += times
-            offset += n
-        sequence += times
-    order = np.argsort(keys)
-    froms, sequences, offsets = (np.array(x, np.int64)[order] for x in (keys, sequences, offsets))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(1).to_numpy()
-            run = np.searchsorted(froms, at, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sequences[run] + at - froms[run]), pa.array(offsets[run])],
-                ["__piece", "sequence_id", "offset"])
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by("__at")
+        sequences, offsets = place_pieces(table["length"].to_numpy(), window)
+        return pa.table({"__piece": table["__piece"], "__stretch": table["__stretch"], "__sequence": sequences, "offset": offsets})
 
     # Places are found without the ids, which move once, to meet them.
-    ranked = numbered(cut.select("__piece", "length", id_col, "start"), [F.col("length"), F.col(id_col), F.col("start")], "__at")
-    places = ranked.select("__piece", "__at").mapInArrow(place, "__piece long, sequence_id long, offset long")
-    return cut.join(places.hint("shuffle_hash"), "__piece").drop("__piece")
+    ranked = numbered(cut.select("__piece", "length", "__order", id_col, "start"), [F.col("__order"), F.col(id_col), F.col("start")], "__at")
+    placed = saved(
+        ranked.select("__piece", "length", "__at", F.expr(f"__at div {stretch}").alias("__stretch")).groupBy("__stretch")
+        .applyInArrow(place, "__piece long, __stretch long, __sequence long, offset long"), "places")
+    # One row per stretch.
+    before = Window.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("__stretch").agg((F.max("__sequence") + 1).alias("__n")).select(
+        "__stretch", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
+    places = placed.join(F.broadcast(starts), "__stretch").select(
+        "__piece", (F.col("__first") + F.col("__sequence")).alias("sequence_id"), "offset")
+    return cut.join(places.hint("shuffle_hash"), "__piece").drop("__piece", "__order")

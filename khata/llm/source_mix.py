@@ -42,8 +42,8 @@ def plan_cycles(blocks: list[int], shares: list[int]) -> list[tuple[int, int, li
     """Cycles that use up all blocks: (first place, repeats, share of each source in one cycle).
 
     While every source can fill its share, the cycle repeats. The source that
-    runs short gives what it has left in one shorter cycle; the others go on
-    with their weights, so there are at most two entries per source.
+    runs short gives what it has left in one shorter cycle with the same weights;
+    then the others go on with theirs, so there are at most two entries per source.
     """
     left, at, plan = list(blocks), 0, []
     while any(left):
@@ -51,7 +51,8 @@ def plan_cycles(blocks: list[int], shares: list[int]) -> list[tuple[int, int, li
         repeats = min(have // n for n, have in zip(shares, left) if n)
         counts = shares
         if not repeats:
-            repeats, counts = 1, [min(n, have) for n, have in zip(shares, left)]
+            have_least, of = min(((have, n) for n, have in zip(shares, left) if n), key=lambda x: x[0] / x[1])
+            repeats, counts = 1, [min(have, max(1, round(n * have_least / of))) if n else 0 for n, have in zip(shares, left)]
         plan.append((at, repeats, counts))
         at += repeats * sum(counts)
         left = [have - repeats * n for have, n in zip(left, counts)]
@@ -122,10 +123,12 @@ def mix_sources(rows: DataFrame, weights: dict | None = None, source: str = "sou
     }).drop(*[c for c in timed.columns if c.startswith("__")])
 
 
-def in_mixed_order(docs: DataFrame, weights: dict | None = None) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: dict | None = None, with_position: bool = False) -> DataFrame:
     """``docs`` sorted by their place in the mix over all partitions, with their own columns.
 
     Written files follow that order, so reading them in turn meets the target weights.
+    ``with_position`` adds the place as ``mix_position``, for steps that move rows.
     """
     mixed = mix_sources(docs, weights).repartitionByRange(partition_count(docs.sparkSession), "mix_position")
-    return mixed.sortWithinPartitions("mix_position").select(docs.columns)
+    own = [c for c in docs.columns if c != "mix_position"] + ["mix_position"] if with_position else docs.columns
+    return mixed.sortWithinPartitions("mix_position").select(own)

@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from khata.llm import (curve_shards, exact_copies, fingerprints, nearest_vectors, packing, passages, pseudonyms, quality,
                        source_mix, web_archive)
+from khata.llm.tables import saved
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string, position int, id string"
 
@@ -192,6 +194,28 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_documents(docs.where("false"), ranks).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    rows = [(i, sentence(i, 20 + i * 7 % 150), "hot" if i < 2400 else "rare") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = saved(corpus_pipeline.mix(spark, docs, ""), "mixed")
+    packed = corpus_pipeline.pack(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    place = {r.doc_id: r.mix_position for r in mixed.collect()}
+    # While both sources last, each stretch of sequences has their share of the mix.
+    want = np.mean([i >= 2400 for i, at in place.items() if at < 1600])
+    assert 0.25 < want < 0.3
+    for at in range(0, 1600, 400):
+        assert np.mean([r.doc_id >= 2400 for r in packed[at:at + 400]]) == pytest.approx(want, abs=0.05)
+
+
+def test_packing_in_stretches_numbers_sequences_without_gaps(docs):
+    rows = packing.pack_documents(docs, packing.read_ranks(), stretch=5).collect()
+    ends: dict[int, int] = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert sorted(ends) == list(range(len(ends))) and max(ends.values()) <= 1024
+
+
 def test_packing_plan_wastes_little():
     histogram = np.r_[0, 40_000 // np.arange(20, 276)]  # more short rests than long ones
     plan = packing.packing_plan(histogram)
