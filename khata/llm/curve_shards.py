@@ -97,5 +97,9 @@ def curve_shards(rows: DataFrame, columns: list[str], shards: int, ties: str = "
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
-    """One folder per shard, rows in curve order, so file statistics prune on every curve column."""
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """One folder per shard, rows in curve order, so file statistics prune on every curve column.
+
+    Rows of ``curve_shards`` lie in runs of that order already and are not moved again;
+    a large shard is written by several tasks.
+    """
+    rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from khata.llm import (
     source_mix,
     web_archive,
 )
-from khata.llm.tables import documents, saved
+from khata.llm.tables import documents
+from khata.session import working_dir
 
 SHARDS = 16
 
@@ -34,13 +36,17 @@ def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's shard along a curve over source, language and size; row counts differ by at most one."""
+    """All documents written as shards along a curve over source, language and size, and what the shard files hold.
+
+    Row counts of shards differ by at most one.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = saved(documents(spark, base).select(
-        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(F.encode(text, "utf-8")).alias("text_crc32")), "document-sizes")
-    return curve.curve_shards(rows, ["source", "lang", "size"], SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    size = (F.octet_length(text) + 1).cast("long")
+    placed = curve.curve_shards(documents(spark, base).withColumn("size", size), ["source", "lang", "size"], SHARDS)
+    path = f"{working_dir(spark)}/document-shards-{uuid.uuid4().hex}"
+    curve.write_shards(placed.drop("size"), path)
+    return spark.read.schema(placed.drop("size").schema).parquet(path).select(
+        "doc_id", size.alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source", "lang", "curve_cell")
 
 
@@ -65,8 +71,8 @@ def pseudonymous_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Place of every document in an order that mixes the sources evenly, large sources toned down."""
-    return source_mix.mix_sources(documents(spark, base).select("doc_id", "source"))
+    """All documents with their place in an order that mixes the sources evenly, large sources toned down."""
+    return source_mix.mix_sources(documents(spark, base))
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from khata.llm import (curve_shards, exact_copies, fingerprints, nearest_vectors, packing, passages, pseudonyms, quality,
-                       source_mix, web_archive)
+                       queries, source_mix, web_archive)
 from khata.llm.tables import saved
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string, position int, id string"
@@ -82,6 +82,17 @@ def test_shards_are_even_and_gapless(docs):
     assert curve_shards.curve_shards(docs.where("false"), ["source"], 4).count() == 0
 
 
+def test_shard_and_mix_jobs_move_whole_documents(spark, docs, tmp_path):
+    docs.drop("shard", "position", "id").write.parquet(f"{tmp_path}/documents.parquet")
+    sharded = queries.document_shards(spark, str(tmp_path))
+    assert any("/shard=" in f for f in sharded.inputFiles())
+    want = {i: ((t or "").encode(), t) for i, t in enumerate(TEXTS)}
+    assert {i: (r.size, r.text_crc32) for i, r in rows_by_id(sharded).items()} == {
+        i: (len(b) + 1, zlib.crc32(b)) for i, (b, _) in want.items()}
+    mixed = rows_by_id(queries.mixed_documents(spark, str(tmp_path)))
+    assert {i: r.text for i, r in mixed.items()} == {i: t for i, (_, t) in want.items()}
+
+
 def test_quality_on_held_out_rows(spark):
     clean = [(i, sentence(i, 40), 1) for i in range(300)]
     junk = [(1000 + i, " ".join(w + "$$$" for w in sentence(i + 5000, 40).split()), 0) for i in range(100)]
