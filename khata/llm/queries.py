@@ -18,6 +18,7 @@ from khata.llm import (
     pseudonyms,
     quality,
     source_mix,
+    url_rules,
     web_archive,
 )
 from khata.llm.tables import documents
@@ -25,6 +26,15 @@ from khata.session import working_dir
 
 SHARDS = 16
 
+#: Which parts of the crawled sites are wanted.
+CRAWL_RULES = [
+    url_rules.UrlRule("com", "/", allow=True),
+    url_rules.UrlRule("example.com", "/en/", allow=False),
+    url_rules.UrlRule("www.example.com", "/en/", allow=True),
+    url_rules.UrlRule("net", "/es/", allow=False),
+    url_rules.UrlRule("net", "/fr/", allow=False),
+]
+
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
@@ -92,3 +102,8 @@ def archived_captures(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and the hash of what stays."""
     return passages.without_repeats(documents(spark, base))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the crawl rules allow or block each page, and which rule says so."""
+    return url_rules.judge_urls(_table(spark, base, "pages").select("page_id", "url"), CRAWL_RULES).drop("url")
