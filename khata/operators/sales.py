@@ -59,24 +59,26 @@ LINE_COLUMNS = ["invoice_id", "position", "sku_id", "sku_name", "qty", "uom", "r
                 "line_basic", "line_tax", "line_total"]
 
 
-def unparsed_lines(vouchers: DataFrame) -> DataFrame:
+def unparsed_lines(vouchers: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Stock lines whose quantity or rate text cannot be read."""
-    lines = inventory_entries(vouchers)
+    lines = inventory_entries(vouchers, current)
     bad = F.col("billed_qty").isNull() | (
         F.col("rate").isNull() & (F.coalesce(strip_ws("raw_rate"), F.lit("")) != "")
     )
     return lines.filter(bad).select("voucher_key", "position", "raw_qty", "raw_rate")
 
 
-def customer_dimension(vouchers: DataFrame) -> DataFrame:
+def customer_dimension(vouchers: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Customers as vouchers mention them, with their latest known tax id, postal code and city.
 
     Each attribute is the value of the latest voucher (date, revision, key)
     that carries it, so a voucher without it never erases a known value. A
     voucher whose date or revision cannot be read orders before every known
-    one, since it cannot be shown to be the latest.
+    one, since it cannot be shown to be the latest. ``current`` gives the current
+    vouchers where they are at hand.
     """
-    cur = current_vouchers(vouchers, ["voucher_type", "party", "date", "revision", *party_columns()])
+    cur = current if current is not None else current_vouchers(
+        vouchers, ["voucher_type", "party", "date", "revision", *party_columns()])
     rows = cur.filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
     order = F.struct("date", "revision", "voucher_key")
 

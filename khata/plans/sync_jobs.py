@@ -15,56 +15,61 @@ from pyspark.sql import functions as F
 from khata.operators import entries as E
 from khata.operators import hierarchy as H
 from khata.operators import merges as W
-from khata.operators import vouchers as V
-from khata.operators.sales import invoice_lines
+from khata.operators.sales import invoice_lines, unparsed_lines
 from khata.plans import jobs, loads, masters
 from khata.plans.jobs import _log_run, _t
 from khata.sources import postal, read_table, sinks
 
 
-def run_invoice_lines(spark: SparkSession, base: str, warehouse: str) -> None:
-    """Replace the stored lines of every landed invoice; one that has no lines now loses its old ones."""
-    vouchers = read_table(spark, base, "vouchers")
-    current = V.current_vouchers(vouchers, ["tax", "inventory_entries"])
-    lines = invoice_lines(vouchers, read_table(spark, base, "stock_items"), current)
-    stored = sinks.read_current(spark, _t(warehouse, "invoice_lines"), lines.where(F.lit(False)))
-    landed = current.select(F.col("voucher_key").alias("invoice_id"))
-    sinks.commit_version(W.replace_children(stored, lines, landed, "invoice_id"), _t(warehouse, "invoice_lines"))
+def run_invoice_lines(spark: SparkSession, base: str, warehouse: str, span: tuple[date, date] | None = None) -> None:
+    """Replace the stored lines of every invoice, or of those dated in ``span``; one that has no lines now loses its old ones.
+
+    Lines whose quantity or rate cannot be read are stored too and also written as a report.
+    """
+    jobs.load_vouchers(spark, base, warehouse)
+    current = sinks.read_current(spark, _t(warehouse, "vouchers"), span=span)
+    if span:
+        current = current.filter(F.col("date").between(*map(F.lit, span)))
+    invoices = sinks.staged(current.select(F.col("voucher_key").alias("invoice_id"), F.trunc("date", "month").alias("month")))
+    lines = invoice_lines(current, read_table(spark, base, "stock_items"), current).join(invoices, "invoice_id")
+    keys = invoices.select("invoice_id")
+    sinks.merge_months(lines, _t(warehouse, "invoice_lines"), keys,
+                       lambda stored, batch: W.replace_children(stored, batch, keys, "invoice_id"))
+    sinks.write_table(unparsed_lines(current, current), _t(warehouse, "unreadable_lines"))
 
 
 def run_transaction_sync(spark: SparkSession, base: str, warehouse: str, start: date, end: date) -> None:
     """Replace a date window of the mirror's voucher headers and of their five child tables.
 
-    Days whose fetch failed keep what is stored. The current vouchers are written
-    once and every table is cut from them. Headers are committed last, so a run
-    that died half-way is mended by the next one.
+    Days whose fetch failed keep what is stored. Only the months of the window,
+    and those that a voucher leaves for it, are read and written. Headers are
+    written last, so a run that died half-way is mended by the next one.
     """
     started = datetime.now(timezone.utc)
-    staging = _t(warehouse, "stg_current_vouchers")
-    vouchers = read_table(spark, base, "vouchers")
-    sinks.commit_version(V.current_vouchers(vouchers, loads.HEADER_SOURCE + V.LIST_COLUMNS), staging)
-    current = sinks.read_current(spark, staging)
+    jobs.load_vouchers(spark, base, warehouse)
+    current = sinks.read_current(spark, _t(warehouse, "vouchers"), span=(start, end))
     fetch_log = read_table(spark, base, "fetch_log")
-    headers = loads.mirror_headers(vouchers, current)
+    headers = sinks.staged(loads.mirror_headers(current, current))
     stored = sinks.read_current(spark, _t(warehouse, "mirror_vouchers"), headers.where(F.lit(False)))
+    month, window = F.trunc("date", "month").alias("month"), sinks.months_between(start, end)
 
     def keys(df: DataFrame) -> DataFrame:
-        return loads.mark_window(df, fetch_log, start, end).filter("in_window").select(F.col("guid").alias("voucher_key"))
+        return loads.mark_window(df, fetch_log, start, end).filter("in_window").select(F.col("guid").alias("voucher_key"), month)
 
-    fresh = keys(headers)
-    replaced = keys(stored).unionByName(fresh).distinct()
+    fresh = sinks.staged(keys(headers))
+    replaced = sinks.staged(keys(stored).unionByName(fresh).select("voucher_key").distinct())
     children = {
         "accounting_entries": E.accounting_entries, "inventory_entries": E.inventory_entries,
         "bill_allocations": E.bill_allocations, "cost_centre_allocations": E.cost_centre_allocations,
         "batch_allocations": E.batch_allocations,
     }
     for name, rows_of in children.items():
-        path = _t(warehouse, f"mirror_{name}")
-        rows = rows_of(vouchers, current)
-        old = sinks.read_current(spark, path, rows.where(F.lit(False)))
-        batch = rows.join(fresh, "voucher_key", "left_semi")
-        sinks.commit_version(W.replace_children(old, batch, replaced, "voucher_key"), path)
-    sinks.commit_version(loads.transaction_sync(stored, headers, fetch_log, start, end), _t(warehouse, "mirror_vouchers"))
+        sinks.merge_months(rows_of(current, current).join(fresh, "voucher_key"), _t(warehouse, f"mirror_{name}"), replaced,
+                           lambda old, batch: W.replace_children(old, batch, replaced, "voucher_key"), window)
+    sinks.merge_months(
+        headers.join(fresh.select(F.col("voucher_key").alias("guid"), "month"), "guid"), _t(warehouse, "mirror_vouchers"),
+        fresh.select(F.col("voucher_key").alias("guid")),
+        lambda old, _: loads.transaction_sync(old, headers, fetch_log, start, end).select("*", month), window)
     _log_run(spark, warehouse, "transaction_sync", started, "ok", None)
 
 

@@ -1,24 +1,26 @@
-"""Table writers: versioned tables with a commit log, partition overwrite and CSV.
-
-Parquet has no row-level writes, so a table is a folder of versions,
-``<table>/version=<n>``, plus a commit log ``<table>/_commits``. A job writes
-the new contents as the next version and only then appends the version to the
-log; readers take the last committed version. A job that dies before its
-commit leaves the table as it was, and rerunning it rewrites the same version.
-The folder must be on storage every executor can reach.
+"""Table writers: tables kept by month, tables replaced as a whole, logs and CSV.
+
+Large tables are Parquet datasets partitioned by ``month``. A merge reads and
+writes only the months it touches, through Spark's partition overwrite; the files
+of other months stay as they are. Small tables are replaced as a whole. Every
+merge gives the same table when it is run again, so a job that died half-way is
+mended by its next run. Paths must be on storage that every executor reaches.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from khata.session import working_dir
 
-def _commits(path: str) -> str:
-    return f"{path.rstrip('/')}/_commits"
+#: False in the one row that stands for an otherwise empty month, so that its partition is overwritten too.
+PRESENT = "row_present"
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -31,40 +33,70 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the last committed version, or None for a new table."""
-    log = read_if_written(spark, _commits(path))
-    if log is None:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
-
+def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None,
+                 span: tuple[date, date] | None = None) -> DataFrame | None:
+    """The rows of a written table (``empty`` when there is none yet).
 
-def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame | None:
-    """The last committed contents of a table (``empty`` when there are none yet)."""
-    v = latest_version(spark, path)
-    if v is None:
+    With ``span``, only the months from the first to the last date are read; the
+    table must then be one kept by month.
+    """
+    stored = read_if_written(spark, path)
+    if stored is None:
         return empty
-    return spark.read.parquet(f"{path.rstrip('/')}/version={v}")
+    if span:
+        stored = stored.where(F.col("month").between(*[F.lit(d.replace(day=1)) for d in span]))
+    return stored.where(PRESENT).drop("month", PRESENT) if PRESENT in stored.columns else stored
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder among the job's working files and read it back."""
+    path = f"{working_dir(df.sparkSession)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace a table as a whole; ``df`` may be made of the table's present rows."""
+    staged(df).write.mode("overwrite").parquet(path)
+
+
+def _months(df: DataFrame) -> set[date | None]:
+    """The months of the rows: one value a month, however many rows."""
+    return {row["month"] for row in df.select("month").distinct().collect()}
+
+
+def months_between(start: date, end: date) -> set[date]:
+    """First days of the months from ``start`` to ``end``."""
+    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return {date(n // 12, n % 12 + 1, 1) for n in numbers}
+
 
+def merge_months(batch: DataFrame, path: str, keys: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                 touched: Iterable[date] = ()) -> None:
+    """Merge ``batch`` into a table kept by month.
 
-def commit_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as the next version of the table at ``path`` and commit it."""
-    spark = df.sparkSession
-    current = latest_version(spark, path)
-    version = 0 if current is None else current + 1
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/version={version}")
-    spark.createDataFrame(
-        [(version, datetime.now(timezone.utc))], "version long, committed_at timestamp"
-    ).write.mode("append").parquet(_commits(path))
-    return version
+    Touched are the months of the batch, the months where the table holds one of
+    ``keys`` (found by reading only the key column), and ``touched``.
+    ``combine(stored, batch)`` gets the stored rows of those months and returns
+    what they hold from now on. So a row whose date moves to another month leaves
+    its old one. ``month`` is a date in both, null for rows without a date.
+    """
+    spark = batch.sparkSession
+    batch = staged(batch)
+    months, stored = _months(batch) | set(touched), read_if_written(spark, path)
+    if stored is not None:
+        months |= _months(stored.where(PRESENT).select("month", *keys.columns).join(keys, keys.columns, "left_semi"))
+        inside = F.col("month").isin([m for m in months if m]) | F.lit(None in months) & F.col("month").isNull()
+        batch = combine(stored.where(inside).where(PRESENT).drop(PRESENT), batch)
+    if not months:
+        return
+    marks = spark.createDataFrame([(m, False) for m in months], f"month date, {PRESENT} boolean")
+    rows = batch.withColumn(PRESENT, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    overwrite_partitions(rows.hint("rebalance", F.col("month")), path, ["month"])
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a log-style table (run logs, rejects)."""
+    """Append rows to a log-style table (run logs)."""
     df.write.mode("append").parquet(path)
 
 

@@ -39,13 +39,13 @@ def test_a_new_stream_checkpoint_adds_its_documents(spark, tiny, tmp_path):
     halves = [vouchers.where(F.col("doc_id") % 2 == i) for i in (0, 1)]
     accepted = vouchers.select("doc_id").distinct()
     table = str(tmp_path / "facts")
-    exports.merge_batch(spark, halves[0], 3, table, accepted)
-    before = exports.latest_snapshot(spark, table).count()
-    exports.merge_batch(spark, halves[1], 0, table, accepted)
-    after = exports.latest_snapshot(spark, table)
+    exports.merge_batch(halves[0], table, accepted)
+    before = exports.stream_facts(spark, table).count()
+    exports.merge_batch(halves[1], table, accepted)
+    after = spark.createDataFrame(exports.stream_facts(spark, table).collect(), exports.stream_facts(spark, table).schema)
     assert after.count() > before
-    exports.merge_batch(spark, halves[1], 0, table, accepted)
-    assert exports.latest_snapshot(spark, table).exceptAll(after).count() == 0
+    exports.merge_batch(halves[1], table, accepted)
+    assert exports.stream_facts(spark, table).exceptAll(after).count() == 0
 
 
 def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
