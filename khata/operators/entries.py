@@ -29,7 +29,7 @@ from khata.functions import (
 from khata.operators.vouchers import ALL_LEDGER_LIST, LEDGER_LIST, current_vouchers
 
 
-def _ledger_lines() -> Column:
+def ledger_lines() -> Column:
     """The ledger entries without the allocations nested in them."""
     fields = ("list_tag", "ledger_name", "amount", "is_party_ledger", "is_deemed_positive", "gst_tax_type")
     return F.transform("ledger_entries", lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("ledger_entries")
@@ -45,7 +45,7 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, kee
     join back to the voucher headers.
     """
     keep = keep or []
-    cur = nested if nested is not None else current_vouchers(vouchers, [*keep, _ledger_lines()])
+    cur = nested if nested is not None else current_vouchers(vouchers, [*keep, ledger_lines()])
     e = cur.select("voucher_key", *keep, F.posexplode("ledger_entries").alias("position", "e"))
     e = e.select(
         "voucher_key",
@@ -83,7 +83,7 @@ def accounting_entries(vouchers: DataFrame, nested: DataFrame | None = None, kee
 def dedup_entries(vouchers: DataFrame) -> DataFrame:
     """Strict rule: the first ledger entry per (trimmed ledger, amount) within a
     voucher survives, with the number of entries it absorbed."""
-    cur = current_vouchers(vouchers, [_ledger_lines()])
+    cur = current_vouchers(vouchers, [ledger_lines()])
     e = cur.select("voucher_key", F.posexplode("ledger_entries").alias("position", "e")).select(
         "voucher_key",
         F.col("position").cast("int").alias("position"),
@@ -224,22 +224,23 @@ def cost_category_allocations(vouchers: DataFrame) -> DataFrame:
     ).select("ledger", F.lit(None).cast("string").alias("stock_item"), "category", "cost_centre", "amount", "entries")
 
 
-def bank_allocations(vouchers: DataFrame, instruments: DataFrame) -> DataFrame:
+def bank_allocations(vouchers: DataFrame, instruments: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Payment instruments of the ledger entries of current vouchers, with the day the bank cleared them.
 
     ``instruments`` holds one row per landed instrument line, named by document,
     position, entry and line. An instrument that the bank has not cleared has no
-    ``bank_date``. Repeated rows count once.
+    ``bank_date``. Repeated rows count once. ``keep`` names voucher columns to carry along.
     """
+    keep = keep or []
     line = ["doc_id", "position", "entry"]
-    current = current_vouchers(vouchers, ["doc_id", "position"])
+    current = current_vouchers(vouchers, ["doc_id", "position", *keep])
     ledgers = vouchers.select("doc_id", "position", F.posexplode("ledger_entries.ledger_name").alias("entry", "ledger"))
     return (
         instruments.dropDuplicates([*line, "line"])
         .join(current, ["doc_id", "position"])
         .join(ledgers.dropDuplicates(line), line)
         .select(
-            "voucher_key", "entry", "line", strip_ws("ledger").alias("ledger"), money("amount").alias("amount"),
+            "voucher_key", *keep, "entry", "line", strip_ws("ledger").alias("ledger"), money("amount").alias("amount"),
             "transaction_type", blank_to_null("instrument_number").alias("instrument_number"),
             parse_date("instrument_date").alias("instrument_date"), "bank_name", parse_date("bankers_date").alias("bank_date"),
         )
@@ -253,7 +254,7 @@ def inventory_accounting_entries(vouchers: DataFrame) -> DataFrame:
     rest are the ``Inventory`` accounting allocation of the stock lines.
     """
     has_stock = F.coalesce(F.size("inventory_entries") > 0, F.lit(False)).alias("has_stock")
-    cur = current_vouchers(vouchers, [has_stock, _ledger_lines()]).filter("has_stock")
+    cur = current_vouchers(vouchers, [has_stock, ledger_lines()]).filter("has_stock")
     e = accounting_entries(vouchers, cur)
     kind = (
         F.when(F.col("gst_tax_type").isNotNull(), F.col("gst_tax_type"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from khata.operators import entries as E
 from khata.operators import hierarchy as H
+from khata.operators import ledgers as L
 from khata.operators import masters as M
 from khata.operators import quality as Q
 from khata.operators import reports as RP
@@ -140,31 +141,9 @@ def sales_line_detail(spark: SparkSession, base: str, limit: int | None = None)
 
 
 def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
-    """Opening, debits, credits, net and closing balance per ledger.
-
-    Entries are aggregated per lower-case ledger name before the join, so the
-    join sees one row per ledger on each side.
-    """
-    ledgers = M.current_ledgers(read_table(spark, base, "ledgers"))
-    names = ledgers.groupBy(F.lower("name").alias("ledger_lower")).agg(
-        F.max_by(F.struct("name", "opening_balance"), F.struct(F.coalesce("alter_id", F.lit(-(2**63))), "guid")).alias("l")
-    ).select("ledger_lower", F.col("l.name").alias("name"), F.col("l.opening_balance").alias("master"))
-    bills = M.ledger_opening_balances(read_table(spark, base, "opening_bills")).groupBy(
-        F.lower("ledger").alias("ledger_lower")
-    ).agg(F.sum("opening_total").alias("bills"))
-    moves = E.accounting_entries(_v(spark, base)).groupBy("ledger_lower").agg(
-        F.sum("amount_debit").alias("debits"), F.sum("amount_credit").alias("credits")
-    )
-    j = names.join(bills, "ledger_lower", "left").join(moves, "ledger_lower", "left")
-    zero = F.lit(0)
-    opening = F.coalesce("bills", "master", zero).cast("decimal(17,2)")
-    debits = F.coalesce("debits", zero).cast("decimal(17,2)")
-    credits = F.coalesce("credits", zero).cast("decimal(17,2)")
-    return j.select(
-        "ledger_lower", "name", opening.alias("opening"), debits.alias("debits"), credits.alias("credits"),
-        (credits - debits).cast("decimal(17,2)").alias("net"),
-        (opening + credits - debits).cast("decimal(17,2)").alias("closing"),
-    )
+    """Opening, debits, credits, net and closing balance per ledger."""
+    openings = L.ledger_openings(read_table(spark, base, "ledgers"), read_table(spark, base, "opening_bills"))
+    return L.ledger_balances(openings, E.accounting_entries(_v(spark, base))).drop("parent")
 
 
 # --- reconciliation and quality ----------------------------------------------------
