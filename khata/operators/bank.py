@@ -26,9 +26,10 @@ def bank_reconciliation(instruments: DataFrame, entries: DataFrame, openings: Da
     """
     start, booked = F.last_day(F.lit(first)), F.last_day("date")
     booked = F.greatest(booked, start)
+    cleared = F.when(F.col("bank_date").isNotNull(), F.greatest(F.last_day("bank_date"), booked))
     sums = {"booked": "amount", "uncleared": "n", "uncleared_in": "money_in", "uncleared_out": "money_out"}
     sized = instruments.select(
-        F.lower("ledger").alias("ledger"), booked.alias("entered"), F.greatest(F.last_day("bank_date"), booked).alias("cleared"), F.lit(1).alias("n"),
+        F.lower("ledger").alias("ledger"), booked.alias("entered"), cleared.alias("cleared"), F.lit(1).alias("n"),
         F.greatest(-F.col("amount"), F.lit(0)).alias("money_in"), F.greatest(F.col("amount"), F.lit(0)).alias("money_out"))
     counted = ("n", "money_in", "money_out")
     entered = sized.select("ledger", F.col("entered").alias("as_of"), *counted)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "vouchers", "ledgers", "ledger_groups", "stock_groups", "stock_items", "opening_bills",
     "postal_codes", "closing_stock", "raw_exports", "fetch_log",
+    "bank_instruments", "purchase_costs", "item_rates", "credit_limits",
 )
 
 
@@ -44,7 +45,8 @@ def _norm(v):
 
 
 def rows_of_sql(con, sql: str, columns: list[str]) -> Counter:
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
+    names = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {names} FROM ({sql}) q")
     return Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
 
 
