@@ -247,18 +247,13 @@ def bank_allocations(vouchers: DataFrame, instruments: DataFrame, keep: list[str
     )
 
 
-def inventory_accounting_entries(vouchers: DataFrame) -> DataFrame:
-    """Ledger entries of vouchers with stock lines, typed by their allocation.
+def inventory_accounting_entries(vouchers: DataFrame, purchase_costs: DataFrame) -> DataFrame:
+    """Costs booked beside the ledger entries of current vouchers, with the way they are spread over the stock lines.
 
-    Tax entries carry their GST tax type; the party entry is ``Party``; the
-    rest are the ``Inventory`` accounting allocation of the stock lines.
+    ``purchase_costs`` names each by document, position and entry; repeated rows
+    count once. Cancelled and optional vouchers are left out.
     """
-    has_stock = F.coalesce(F.size("inventory_entries") > 0, F.lit(False)).alias("has_stock")
-    cur = current_vouchers(vouchers, [has_stock, ledger_lines()]).filter("has_stock")
-    e = accounting_entries(vouchers, cur)
-    kind = (
-        F.when(F.col("gst_tax_type").isNotNull(), F.col("gst_tax_type"))
-        .when(F.col("is_party_ledger"), F.lit("Party"))
-        .otherwise(F.lit("Inventory"))
-    )
-    return e.select("voucher_key", "position", "ledger", "amount", kind.alias("allocation_type"))
+    current = current_vouchers(vouchers, ["doc_id", "position", "cancelled", "optional"]).where("NOT cancelled AND NOT optional")
+    return purchase_costs.dropDuplicates(["doc_id", "position", "entry"]).join(current, ["doc_id", "position"]).select(
+        "voucher_key", "entry", blank_to_null("ledger_name").alias("ledger"), money("amount").alias("amount"),
+        blank_to_null("additional_allocation_type").alias("allocation_type"))

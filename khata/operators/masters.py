@@ -154,6 +154,18 @@ def extract_company(records: DataFrame) -> DataFrame:
 # --- ledgers -----------------------------------------------------------------------
 
 
+def extract_ledger_groups(groups: DataFrame) -> DataFrame:
+    """Account groups with their class flags and primary group, one row per named landed row.
+
+    A group that names no primary group takes its parent.
+    """
+    parent = blank_to_null("parent")
+    return groups.select(
+        "guid", blank_to_null("name").alias("name"), parent.alias("parent"), F.coalesce(blank_to_null("primary_group"), parent).alias("primary_group"),
+        revision("alter_id").alias("alter_id"), flag("is_revenue").alias("is_revenue"), flag("is_deemed_positive").alias("is_deemed_positive"),
+    ).where("name IS NOT NULL")
+
+
 def current_ledgers(ledgers: DataFrame) -> DataFrame:
     """One typed row per ledger guid: the largest revision, then the latest fetch.
 

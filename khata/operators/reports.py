@@ -284,13 +284,11 @@ def compare_extracts(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def lookup_rows(df: DataFrame, where: Column | None = None, order: list[str] | None = None,
-                limit: int | None = None) -> DataFrame:
-    """A filtered, sorted listing of any table (catalogue, bills of a ledger, codes of a state)."""
-    out = df if where is None else df.filter(where)
-    if order:
-        out = out.orderBy(*order)
-    return out.limit(limit) if limit is not None else out
+def listing(title: str, rows: DataFrame, **columns: str) -> DataFrame:
+    """``listing, name, code, belongs_to, date, amount`` of a lookup; ``columns`` says where each comes from."""
+    types = {"name": "string", "code": "string", "belongs_to": "string", "date": "date", "amount": "decimal(17,2)"}
+    return rows.select(F.lit(title).alias("listing"), *[
+        (F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
 
 
 # --- tax and cash by ledger ----------------------------------------------------------

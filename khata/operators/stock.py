@@ -47,23 +47,23 @@ def closing_stock_snapshot(closing_stock: DataFrame) -> DataFrame:
     )
 
 
-def stock_valuations(items_current: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Opening stock per item beside its dated closing values.
+def stock_valuations(closing_stock: DataFrame, ledger: str = "Stock-in-Hand") -> DataFrame:
+    """Opening batches per item, and what the stock ledger is worth on each date, told apart by ``valuation``.
 
-    One row per item and snapshot date: the item's opening quantity, rate
-    and value from the master, and the closing quantity and value summed over
-    warehouses on that date.
+    Stock masters come without batches, so an item opens with those of its first
+    dated snapshot. The ledger's value is that of all items together. Repeated
+    snapshot rows count once.
     """
-    opening = items_current.select(
-        F.col("name").alias("stock_item"),
-        quantity_value("opening_balance").alias("opening_qty"),
-        rate_value("opening_rate").alias("opening_rate"),
-        money("opening_value").alias("opening_value"),
-    )
-    closing = snapshots.groupBy("stock_item", "as_of").agg(
-        F.sum("closing_qty").cast(QTY).alias("closing_qty"), F.sum("closing_value").cast(MONEY).alias("closing_value")
-    )
-    return opening.join(closing, "stock_item", "left")
+    rows = closing_stock.distinct().select(parse_date("as_of", DATE_FORMATS).alias("as_of"), blank_to_null("stock_item").alias("stock_item"),
+                                           "closing_value", "batches").where("as_of IS NOT NULL")
+    first = rows.groupBy("stock_item").agg(F.min("as_of").alias("as_of"))
+    batches = rows.join(first, ["stock_item", "as_of"]).select("as_of", "stock_item", F.explode("batches").alias("b")).select(
+        F.lit("opening batch").alias("valuation"), "as_of", "stock_item", F.lit(None).cast("string").alias("ledger"),
+        blank_to_null("b.godown").alias("godown"), blank_to_null("b.batch_name").alias("batch_name"),
+        quantity_value("b.billed_qty").alias("qty"), money("b.value").alias("value"))
+    values = rows.groupBy("as_of").agg(F.sum(money("closing_value")).cast(MONEY).alias("value")).select(
+        F.lit("closing value").alias("valuation"), "as_of", F.lit(ledger).alias("ledger"), "value")
+    return batches.unionByName(values, allowMissingColumns=True)
 
 
 def item_rate_history(rates: DataFrame) -> DataFrame:

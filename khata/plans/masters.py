@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from khata.operators import hierarchy as H
 from khata.operators import masters as M
-from khata.operators import merges as W
 from khata.operators import sales as S
+from khata.operators.vouchers import voucher_facts
 from khata.sources import documents as D
 from khata.sources import postal as P
 from khata.sources import read_table, source_order
@@ -206,34 +208,23 @@ def item_catalog_export(spark: SparkSession, base: str) -> DataFrame:
     ).orderBy(F.col("brand").asc_nulls_last(), F.col("name").asc())
 
 
-def upsert_groups_by_guid_or_name(spark: SparkSession, base: str) -> DataFrame:
-    """Stock groups merged into an empty table by GUID, else by name."""
-    sg = _t(spark, base, "stock_groups")
-    batch = sg.select(
-        M.blank_to_null("guid").alias("guid"),
-        M.strip_ws("name").alias("name"),
-        M.blank_to_null("parent").alias("parent"),
-        M.revision("alter_id").alias("alter_id"),
-        source_order(sg).alias("_o"),
-    )
-    empty = batch.select("guid", "name", "parent", "alter_id").where(F.lit(False))
-    groups, _ = W.upsert_groups_by_guid_or_name(empty, batch)
-    return groups
+def landed_groups(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Group versions of ``stock_groups`` or ``ledger_groups`` in landed order (``_o``), ready to be merged."""
+    groups = _t(spark, base, table)
+    return groups.select(M.blank_to_null("guid").alias("guid"), M.strip_ws("name").alias("name"), M.blank_to_null("parent").alias("parent"),
+                         M.revision("alter_id").alias("alter_id"), source_order(groups).alias("_o"))
+
+
+def extract_ledger_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Typed account-group master with class flags and primary group."""
+    return M.extract_ledger_groups(_t(spark, base, "ledger_groups"))
 
 
 def stock_valuations(spark: SparkSession, base: str) -> DataFrame:
-    """Opening stock per item beside its dated closing values."""
-    from khata.operators.stock import closing_stock_snapshot, stock_valuations as valuations
+    """Opening batches per item, and the dated value of the stock ledger."""
+    from khata.operators.stock import stock_valuations as valuations
 
-    items = M.current_items(_t(spark, base, "stock_items"))
-    latest_open = _t(spark, base, "stock_items").groupBy("guid").agg(
-        F.max_by(F.struct("opening_balance", "opening_rate", "opening_value"),
-                 F.struct(F.coalesce(M.revision("alter_id"), F.lit(-(2**63))), "fetched_at")).alias("o")
-    )
-    items = items.join(latest_open, items["item_id"] == latest_open["guid"]).select(
-        "name", "o.opening_balance", "o.opening_rate", "o.opening_value"
-    )
-    return valuations(items, closing_stock_snapshot(_t(spark, base, "closing_stock")))
+    return valuations(_t(spark, base, "closing_stock"))
 
 
 def extract_item_rate_history(spark: SparkSession, base: str) -> DataFrame:
@@ -273,8 +264,29 @@ def customer_geography(spark: SparkSession, base: str) -> DataFrame:
     return P.customer_geography(customer_dimension(spark, base), pincode_load(spark, base))
 
 
-def lookup_rows(spark: SparkSession, base: str, state: str = "Karnataka") -> DataFrame:
-    """A filtered, sorted listing: the postal codes of one state by code."""
-    from khata.operators.reports import lookup_rows as listing
-
-    return listing(pincode_load(spark, base), F.col("state") == state, ["pincode"])
+def lookup_rows(spark: SparkSession, base: str, group: str = "Debtors - Punjab", ledger: str = "Shubhlabh Distributors (Central)",
+                state: str = "Karnataka", invoice: str = "SL/23-24/%") -> DataFrame:
+    """Five sorted listings, told apart by ``listing``.
+
+    The item catalogue, the customers of an account group, the opening bills of a
+    ledger, the postal codes of a state, and the invoices whose number fits a
+    pattern (``%`` stands for any text). Names match without regard to case.
+    """
+    from khata.operators.reports import listing
+
+    def is_(column: str, name: str) -> Column:
+        return F.lower(column) == name.lower()
+
+    vouchers = _t(spark, base, "vouchers")
+    customers = S.assign_customer_groups(vouchers, _t(spark, base, "ledgers"), ignore_case_fallback=True)
+    facts = voucher_facts(vouchers, "voucher_number", "voucher_type", "date", "party", "total")
+    sales = F.lower("voucher_type").isin("sales", "invoice") & F.lower("voucher_number").like(invoice.lower())
+    parts = [
+        listing("item catalogue", item_catalog_export(spark, base), name="name", code="sku", belongs_to="parent_group"),
+        listing("customers of a group", customers.where(is_("ledger_group_name", group)), name="customer_id", belongs_to="ledger_group_name"),
+        listing("bills of a ledger", opening_bill_load(spark, base).where(is_("ledger", ledger)), name="name", belongs_to="ledger", date="bill_date",
+                amount="opening_balance"),
+        listing("postal codes of a state", pincode_load(spark, base).where(is_("state", state)), name="district", code="pincode", belongs_to="state"),
+        listing("invoices by number", facts.where(sales), name="voucher_number", code="voucher_key", belongs_to="party", date="date", amount="total"),
+    ]
+    return reduce(DataFrame.unionByName, parts).orderBy("listing", "name", "code")

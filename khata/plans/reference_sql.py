@@ -1350,12 +1350,10 @@ FROM kept FULL JOIN n USING (name)
 """
 
 INVENTORY_ACCOUNTING_ENTRIES_SQL = f"""
-WITH {_ENTRIES}
-SELECT voucher_key, position, ledger, amount,
-  CASE WHEN gst_tax_type IS NOT NULL THEN gst_tax_type WHEN is_party_ledger THEN 'Party' ELSE 'Inventory' END
-    AS allocation_type
-FROM entries
-WHERE voucher_key IN (SELECT voucher_key FROM current WHERE len(coalesce(inventory_entries, [])) > 0)
+WITH {_CURRENT}
+SELECT DISTINCT v.voucher_key, c.entry, {_blank_null('c.ledger_name')} AS ledger, {_amt('c.amount')} AS amount,
+  {_blank_null('c.additional_allocation_type')} AS allocation_type
+FROM purchase_costs c JOIN current v USING (doc_id, position) WHERE NOT v.cancelled AND NOT v.optional
 """
 
 REFERENCE_SQL = {

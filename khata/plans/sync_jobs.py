@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from khata.operators import entries as E
-from khata.operators import hierarchy as H
 from khata.operators import merges as W
-from khata.operators.sales import invoice_lines, unparsed_lines
+from khata.operators.sales import invoice_lines, ledger_master_customers, unparsed_lines
 from khata.plans import jobs, loads, masters
 from khata.plans.jobs import _log_run, _t
 from khata.sources import postal, read_table, sinks
@@ -38,6 +38,13 @@ def run_invoice_lines(spark: SparkSession, base: str, warehouse: str, span: tupl
     sinks.write_table(unparsed_lines(current, current), _t(warehouse, "unreadable_lines"))
 
 
+#: Child tables of the mirror's vouchers.
+CHILDREN = {
+    "accounting_entries": E.accounting_entries, "inventory_entries": E.inventory_entries, "bill_allocations": E.bill_allocations,
+    "cost_centre_allocations": E.cost_centre_allocations, "batch_allocations": E.batch_allocations,
+}
+
+
 def run_transaction_sync(spark: SparkSession, base: str, warehouse: str, start: date, end: date) -> None:
     """Replace a date window of the mirror's voucher headers and of their five child tables.
 
@@ -58,12 +65,7 @@ def run_transaction_sync(spark: SparkSession, base: str, warehouse: str, start:
 
     fresh = sinks.staged(keys(headers))
     replaced = sinks.staged(keys(stored).unionByName(fresh).select("voucher_key").distinct())
-    children = {
-        "accounting_entries": E.accounting_entries, "inventory_entries": E.inventory_entries,
-        "bill_allocations": E.bill_allocations, "cost_centre_allocations": E.cost_centre_allocations,
-        "batch_allocations": E.batch_allocations,
-    }
-    for name, rows_of in children.items():
+    for name, rows_of in CHILDREN.items():
         sinks.merge_months(rows_of(current, current).join(fresh, "voucher_key"), _t(warehouse, f"mirror_{name}"), replaced,
                            lambda old, batch: W.replace_children(old, batch, replaced, "voucher_key"), window)
     sinks.merge_months(
@@ -73,25 +75,39 @@ def run_transaction_sync(spark: SparkSession, base: str, warehouse: str, start:
     _log_run(spark, warehouse, "transaction_sync", started, "ok", None)
 
 
-def _groups(table: str) -> Callable[[SparkSession, str], DataFrame]:
-    return lambda spark, base: H.current_groups(read_table(spark, base, table))
-
-
-# Each master table of the mirror: the job that reads it and its key.
-MASTER_TABLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
-    "ledgers": (masters.master_sync, "guid"),
-    "ledger_groups": (_groups("ledger_groups"), "name"),
-    "stock_groups": (_groups("stock_groups"), "name"),
-    "stock_items": (masters.stock_master_load, "item_id"),
-    "units": (masters.extract_units, "name"),
-    "godowns": (masters.extract_godowns, "name"),
-    "cost_centres": (masters.extract_cost_centres, "name"),
-    "cost_categories": (masters.extract_cost_categories, "name"),
-    "voucher_types": (masters.extract_voucher_types, "name"),
-    "currencies": (masters.extract_currencies, "name"),
-    "stock_categories": (masters.extract_stock_categories, "name"),
-    "company": (masters.extract_company, "name"),
+# Each master table of the mirror: the job that reads it, its key, and the columns in which a null erases nothing.
+MASTER_TABLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str, tuple[str, ...]]] = {
+    "ledgers": (masters.master_sync, "guid", ("gstin", "pincode", "city")),
+    "account_classes": (masters.extract_ledger_groups, "guid", ()),
+    "stock_items": (masters.stock_master_load, "item_id", ("uom", "hsn")),
+    "units": (masters.extract_units, "name", ()),
+    "godowns": (masters.extract_godowns, "name", ()),
+    "cost_centres": (masters.extract_cost_centres, "name", ()),
+    "cost_categories": (masters.extract_cost_categories, "name", ()),
+    "voucher_types": (masters.extract_voucher_types, "name", ()),
+    "currencies": (masters.extract_currencies, "name", ()),
+    "stock_categories": (masters.extract_stock_categories, "name", ()),
+    "company": (masters.extract_company, "name", ()),
 }
+GROUP_TABLES = ("ledger_groups", "stock_groups")
+
+
+def run_group_load(spark: SparkSession, base: str, warehouse: str, table: str) -> None:
+    """Merge landed groups into the stored ones by GUID, else by name, so a renamed group keeps its row.
+
+    A group that claims a name which another one holds is written to ``rejected_<table>``.
+    """
+    batch, path = masters.landed_groups(spark, base, table), _t(warehouse, f"mirror_{table}")
+    stored = sinks.read_current(spark, path, batch.drop("_o").where(F.lit(False)))
+    groups, rejects = W.upsert_groups_by_guid_or_name(stored, batch)
+    sinks.write_table(rejects, _t(warehouse, f"rejected_{table}"))
+    sinks.write_table(groups, path)
+
+
+def run_master_load(spark: SparkSession, base: str, warehouse: str, name: str) -> None:
+    """Upsert one master table of the mirror by its key."""
+    rows_of, key, keep_known = MASTER_TABLES[name]
+    jobs.merge_table(rows_of(spark, base), warehouse, f"mirror_{name}", [key], keep_known)
 
 
 def run_master_sync(spark: SparkSession, base: str, warehouse: str) -> list[str]:
@@ -101,10 +117,10 @@ def run_master_sync(spark: SparkSession, base: str, warehouse: str) -> list[str]
     the others are still loaded.
     """
     failed = []
-    for name, (rows_of, key) in MASTER_TABLES.items():
+    for name in (*GROUP_TABLES, *MASTER_TABLES):
         started = datetime.now(timezone.utc)
         try:
-            jobs.merge_table(rows_of(spark, base), warehouse, f"mirror_{name}", [key])
+            (run_group_load if name in GROUP_TABLES else run_master_load)(spark, base, warehouse, name)
         except Exception as error:
             failed.append(name)
             _log_run(spark, warehouse, f"master_sync {name}", started, "failed", None, str(error))
@@ -113,6 +129,30 @@ def run_master_sync(spark: SparkSession, base: str, warehouse: str) -> list[str]
     return failed
 
 
+def run_customer_groups(spark: SparkSession, base: str, warehouse: str) -> None:
+    """Set each customer's account group to that of its ledger; customers without one keep what is stored."""
+    groups = ledger_master_customers(read_table(spark, base, "vouchers"), read_table(spark, base, "ledgers"))
+    jobs.merge_table(groups, warehouse, "customer_groups", ["customer_id"], ("ledger_group_name",))
+
+
+def run_full_sync(spark: SparkSession, base: str, warehouse: str) -> list[str]:
+    """Rebuild the whole mirror: masters, opening bills, vouchers with their child tables, and stock snapshots.
+
+    Returns the masters that failed. A second run over the same exports changes no row.
+    """
+    failed = run_master_sync(spark, base, warehouse)
+    jobs.load_opening_bills(spark, base, warehouse)
+    jobs.run_closing_stock_snapshot(spark, base, warehouse)
+    jobs.load_vouchers(spark, base, warehouse)
+    current = sinks.read_current(spark, _t(warehouse, "vouchers"))
+    month = F.trunc("date", "month").alias("month")
+    months = current.select("voucher_key", month)
+    for name, rows_of in CHILDREN.items():
+        sinks.replace_months(rows_of(current, current).join(months, "voucher_key"), _t(warehouse, f"mirror_{name}"))
+    sinks.replace_months(loads.mirror_headers(current, current).select("*", month), _t(warehouse, "mirror_vouchers"))
+    return failed
+
+
 def run_pincode_load(spark: SparkSession, base: str, warehouse: str) -> tuple[int, int]:
     """Upsert the postal-code dimension; returns how many codes were inserted and updated."""
     codes = postal.pincode_load(read_table(spark, base, "postal_codes"))
@@ -120,3 +160,46 @@ def run_pincode_load(spark: SparkSession, base: str, warehouse: str) -> tuple[in
     counts = W.merge_counts(stored, codes, ["pincode"]).first()
     jobs.merge_table(codes, warehouse, "pincodes", ["pincode"])
     return counts["inserted"], counts["updated"]
+
+
+# --- entry points over a base folder: each writes a warehouse of its own ------------
+
+
+def master_sync(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger master after all masters were synced."""
+    warehouse = jobs.new_warehouse(spark)
+    run_master_sync(spark, base, warehouse)
+    return jobs.latest(spark, warehouse, "mirror_ledgers")
+
+
+def ledger_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's account group, after account groups were merged."""
+    warehouse = jobs.new_warehouse(spark)
+    run_group_load(spark, base, warehouse, "ledger_groups")
+    run_customer_groups(spark, base, warehouse)
+    return jobs.latest(spark, warehouse, "customer_groups")
+
+
+def stock_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Stock items with brand, unit and tax code, after groups were merged; items that name a missing group are written as a report."""
+    warehouse = jobs.new_warehouse(spark)
+    run_group_load(spark, base, warehouse, "stock_groups")
+    run_master_load(spark, base, warehouse, "stock_items")
+    sinks.write_table(masters.orphan_items(spark, base), _t(warehouse, "items_without_group"))
+    return jobs.latest(spark, warehouse, "mirror_stock_items")
+
+
+def upsert_groups_by_guid_or_name(spark: SparkSession, base: str) -> DataFrame:
+    """Stock groups merged into an empty table by GUID, else by name; clashes are written to rejects."""
+    warehouse = jobs.new_warehouse(spark)
+    run_group_load(spark, base, warehouse, "stock_groups")
+    return jobs.latest(spark, warehouse, "mirror_stock_groups")
+
+
+def mirror_full_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of every table of a mirror rebuilt from scratch."""
+    warehouse = jobs.new_warehouse(spark)
+    run_full_sync(spark, base, warehouse)
+    tables = [f"mirror_{name}" for name in (*GROUP_TABLES, *MASTER_TABLES, *CHILDREN, "vouchers")] + ["opening_bills", "closing_stock"]
+    counts = [jobs.latest(spark, warehouse, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in tables]
+    return reduce(DataFrame.unionByName, counts)

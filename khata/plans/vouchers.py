@@ -86,7 +86,7 @@ def bank_allocations(spark: SparkSession, base: str) -> DataFrame:
 
 def inventory_accounting_entries(spark: SparkSession, base: str) -> DataFrame:
     """Ledger entries of stock vouchers with their allocation type."""
-    return E.inventory_accounting_entries(_vouchers(spark, base))
+    return E.inventory_accounting_entries(_vouchers(spark, base), read_table(spark, base, "purchase_costs"))
 
 
 def clean_amounts(spark: SparkSession, base: str) -> DataFrame:

@@ -81,18 +81,26 @@ def merge_months(batch: DataFrame, path: str, keys: DataFrame, combine: Callable
     what they hold from now on. So a row whose date moves to another month leaves
     its old one. ``month`` is a date in both, null for rows without a date.
     """
-    spark = batch.sparkSession
     batch = staged(batch)
-    months, stored = _months(batch) | set(touched), read_if_written(spark, path)
+    months, stored = _months(batch) | set(touched), read_if_written(batch.sparkSession, path)
     if stored is not None:
         months |= _months(stored.where(PRESENT).select("month", *keys.columns).join(keys, keys.columns, "left_semi"))
         inside = F.col("month").isin([m for m in months if m]) | F.lit(None in months) & F.col("month").isNull()
         batch = combine(stored.where(inside).where(PRESENT).drop(PRESENT), batch)
-    if not months:
-        return
-    marks = spark.createDataFrame([(m, False) for m in months], f"month date, {PRESENT} boolean")
-    rows = batch.withColumn(PRESENT, F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    overwrite_partitions(rows.hint("rebalance", F.col("month")), path, ["month"])
+    _write_months(batch, path, months)
+
+
+def replace_months(rows: DataFrame, path: str) -> None:
+    """Replace all rows of a table kept by month."""
+    rows, stored = staged(rows), read_if_written(rows.sparkSession, path)
+    _write_months(rows, path, _months(rows) | (_months(stored) if stored is not None else set()))
+
+
+def _write_months(rows: DataFrame, path: str, months: set[date | None]) -> None:
+    if months:
+        marks = rows.sparkSession.createDataFrame([(m, False) for m in months], f"month date, {PRESENT} boolean")
+        rows = rows.withColumn(PRESENT, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+        overwrite_partitions(rows.hint("rebalance", F.col("month")), path, ["month"])
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -54,7 +54,8 @@ def test_master_sync_goes_on_past_a_failed_table(spark, tmp_path, monkeypatch):
         raise OSError("no such export")
 
     units = spark.createDataFrame([("Nos", 0)], "name string, decimal_places int")
-    monkeypatch.setattr(sync_jobs, "MASTER_TABLES", {"ledgers": (unreadable, "guid"), "units": (lambda *_: units, "name")})
+    monkeypatch.setattr(sync_jobs, "MASTER_TABLES", {"ledgers": (unreadable, "guid", ()), "units": (lambda *_: units, "name", ())})
+    monkeypatch.setattr(sync_jobs, "GROUP_TABLES", ())
     wh = str(tmp_path / "wh")
     assert sync_jobs.run_master_sync(spark, "unused", wh) == ["ledgers"]
     assert jobs.latest(spark, wh, "mirror_units").collect() == units.collect()
@@ -64,7 +65,7 @@ def test_master_sync_goes_on_past_a_failed_table(spark, tmp_path, monkeypatch):
 def test_masters_hold_each_key_once_and_postal_codes_count_changes(spark, tiny, tmp_path):
     wh = str(tmp_path / "wh")
     assert sync_jobs.run_master_sync(spark, tiny, wh) == []
-    for name, (_, key) in sync_jobs.MASTER_TABLES.items():
+    for name, (_, key, _) in sync_jobs.MASTER_TABLES.items():
         table = jobs.latest(spark, wh, f"mirror_{name}")
         assert table.count() == table.select(key).distinct().count(), name
     assert _rows(jobs.latest(spark, wh, "mirror_ledgers")) == _rows(masters.master_sync(spark, tiny))
@@ -73,6 +74,44 @@ def test_masters_hold_each_key_once_and_postal_codes_count_changes(spark, tiny,
     assert sync_jobs.run_pincode_load(spark, tiny, wh) == (0, inserted)
 
 
+def test_a_renamed_group_keeps_its_row_and_a_clash_is_rejected(spark, tmp_path):
+    wh, columns = str(tmp_path / "wh"), "guid string, name string, parent string, alter_id string"
+
+    def load(folder, rows):  # groups made up for this test
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{tmp_path}/{folder}/stock_groups.parquet")
+        sync_jobs.run_group_load(spark, f"{tmp_path}/{folder}", wh, "stock_groups")
+        return [sorted((r["guid"] or "", r["name"]) for r in jobs.latest(spark, wh, t).collect()) for t in ("mirror_stock_groups", "rejected_stock_groups")]
+
+    assert load("a", [("g1", "Tools", None, "1"), ("g2", "Paint", None, "1"), (None, "Nails", None, "1")]) == [
+        [("", "Nails"), ("g1", "Tools"), ("g2", "Paint")], []]
+    for folder in ("b", "c"):  # the second time changes nothing
+        assert load(folder, [("g1", "Hand tools", None, "2"), ("g3", "Paint", None, "1")]) == [
+            [("", "Nails"), ("g1", "Hand tools"), ("g2", "Paint")], [("g3", "Paint")]]
+
+
+def test_a_blank_field_erases_nothing(spark, tmp_path):
+    for unit, code in (("Nos", "8481"), (None, "8482")):
+        batch = spark.createDataFrame([("i1", unit, code)], "item_id string, uom string, hsn string")
+        jobs.merge_table(batch, str(tmp_path), "items", ["item_id"], ("uom",))
+    assert [tuple(r) for r in jobs.latest(spark, str(tmp_path), "items").collect()] == [("i1", "Nos", "8482")]
+
+
+def test_a_second_full_sync_changes_nothing(spark, tiny, tmp_path):
+    wh, tables = str(tmp_path / "wh"), [f"mirror_{n}" for n in ("vouchers", "ledger_groups", "stock_items", *CHILDREN)]
+    assert sync_jobs.run_full_sync(spark, tiny, wh) == []
+    first = {t: _rows(jobs.latest(spark, wh, t)) for t in tables}
+    assert all(first.values())
+    sync_jobs.run_full_sync(spark, tiny, wh)
+    assert first == {t: _rows(jobs.latest(spark, wh, t)) for t in tables}
+
+
+def test_lookups_list_five_kinds_of_rows(spark, tiny):
+    ledger = spark.read.parquet(f"{tiny}/opening_bills.parquet").first()["ledger_name"]
+    group = spark.read.parquet(f"{tiny}/ledgers.parquet").where("parent LIKE 'Debtors%'").first()["parent"]
+    found = masters.lookup_rows(spark, tiny, group, ledger, invoice="%").groupBy("listing").count().collect()
+    assert len(found) == 5 and all(r["count"] for r in found)
+
+
 def test_merges_of_known_and_new_keys(spark):
     stored = spark.createDataFrame([(1, "old"), (2, "kept"), (None, "blank")], "k int, v string")
     batch = spark.createDataFrame([(1, "new"), (3, "added"), (None, "read")], "k int, v string")
