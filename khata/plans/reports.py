@@ -17,6 +17,7 @@ from khata.operators import sales as S
 from khata.operators import vouchers as V
 from khata.sources import documents as D
 from khata.sources import read_table
+from khata.sources.sinks import staged
 
 # Fetches before this instant form the earlier extract in the comparison reports.
 DEFAULT_CUTOFF = datetime(2023, 4, 1, tzinfo=timezone.utc)
@@ -46,6 +47,13 @@ def _facts_and_lines(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
     return V.facts_of(cur), S.invoice_lines(vch, read_table(spark, base, "stock_items"), cur)
 
 
+def _facts_lines_and_customers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Voucher facts, invoice lines and customers; the current vouchers are written once and all three read that."""
+    vch = _v(spark, base)
+    cur = staged(V.current_vouchers(vch, [*V.FACT_COLUMNS, *V.party_columns(), "inventory_entries"]))
+    return V.facts_of(cur), S.invoice_lines(vch, read_table(spark, base, "stock_items"), cur), S.customer_dimension(vch, cur)
+
+
 def invoice_line_load(spark: SparkSession, base: str) -> DataFrame:
     """Invoice line facts with item id, quantity, rate, basic, allocated tax and total."""
     return _lines(spark, base).select(*S.LINE_COLUMNS)
@@ -136,8 +144,8 @@ def invoices_without_lines(spark: SparkSession, base: str, as_of: date = date(20
 
 def sales_line_detail(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
     """Invoice lines with date and customer, newest first."""
-    facts, lines = _facts_and_lines(spark, base)
-    return RP.sales_line_detail(lines, facts, S.customer_dimension(_v(spark, base)), None, None, limit)
+    facts, lines, customers = _facts_lines_and_customers(spark, base)
+    return RP.sales_line_detail(lines, facts, customers, None, None, limit)
 
 
 def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
@@ -177,9 +185,11 @@ def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_load(spark: SparkSession, base: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Processed against stored header and line counts."""
     vch = _v(spark, base)
-    cur = V.current_vouchers(vch, ["date", "tax", "inventory_entries"])
+    kept = ["date", "tax", "inventory_entries"]
+    landed = staged(V.landed_vouchers(vch).select("voucher_key", "revision", "fetched_at", "doc_id", "position", *kept))
+    cur = staged(V.current_versions(landed, kept))
     stored = S.invoice_lines(vch, read_table(spark, base, "stock_items"), cur)
-    return Q.reconcile_load(V.landed_vouchers(vch), cur, E.inventory_entries(vch, cur), stored, start, end)
+    return Q.reconcile_load(landed, cur, E.inventory_entries(vch, cur), stored, start, end)
 
 
 def daily_load_volume(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
@@ -200,11 +210,9 @@ def load_status(spark: SparkSession, base: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
     """Key, not-null and reference rule violations across the built tables."""
-    facts, lines = _facts_and_lines(spark, base)
+    facts, lines, customers = _facts_lines_and_customers(spark, base)
     return Q.constraint_violations(
-        read_table(spark, base, "opening_bills"), M.current_ledgers(read_table(spark, base, "ledgers")),
-        facts, lines, S.customer_dimension(_v(spark, base)),
-    )
+        read_table(spark, base, "opening_bills"), M.current_ledgers(read_table(spark, base, "ledgers")), facts, lines, customers)
 
 
 def master_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from khata.operators import bank, costing, ledgers
+from khata.operators.masters import extract_ledger_groups
+from khata.operators.receivables import receivables_from_report
 from khata.operators.running import running_totals
+from khata.operators.stock import stock_valuations
 
 OPENINGS = "ledger_lower string, name string, parent string, opening decimal(17,2)"
 ENTRIES = "voucher_key string, position int, ledger_lower string, date date, voucher_type string, voucher_number string, amount decimal(17,2)"
@@ -145,3 +148,34 @@ def test_the_bank_shows_what_it_has_cleared_by_each_month_end(spark):
         (day(4, 30), "state bank", D(120), 1, D(0), D(30), D(150)), (day(5, 31), "state bank", D(127), 1, D(7), D(0), D(120)),
         (day(6, 30), "state bank", D(127), 1, D(7), D(0), D(120))]
     assert bank.uncleared_instruments(instruments, day(4, 30)).count() == 1
+
+
+def test_receivables_come_from_the_newest_accepted_report(spark):
+    def report(*bills):
+        return "<ENVELOPE>" + "".join(
+            f"<BILLFIXED><BILLDATE>{d}</BILLDATE><BILLREF>{ref}</BILLREF><BILLPARTY>{party}</BILLPARTY></BILLFIXED><BILLCL>{closing}</BILLCL>"
+            f"<BILLOP>{opening}</BILLOP><BILLCREDITPERIOD>{days}</BILLCREDITPERIOD>" for d, ref, party, closing, opening, days in bills) + "</ENVELOPE>"
+
+    docs = [(1, report(("1-Apr-2023", "B0", "Asha", "-9.00", "-9.00", "5 Days")), day(5)),
+            (2, report(("1-Apr-2023", "B1", "Asha", "-30.00", "-100.00", "30 Days"), ("2-Apr-2023", "B2", "Bela &amp; Co", "-5.00", "", ""),
+                       ("2-Apr-2023", "B2", "Bela &amp; Co", "-6.00", "", "")), day(6)),
+            (3, "<ENVELOPE><STATUS>0</STATUS></ENVELOPE>", day(7))]
+    rows = spark.createDataFrame(docs, "doc_id long, body string, fetched_at date").selectExpr("*", "'outstanding' AS entity", "1 AS fetch_seq")
+    found = values(receivables_from_report(rows), "ledger", "bill_name", "bill_date", "due_date", "original_amount", "adjusted_amount", "pending_amount")
+    assert sorted(found)[0] == ("Asha", "B1", day(4), day(5), D(100), D(70), D(30))
+    assert len(found) == 2 and sorted(found)[1][4:] == (D(6), D(0), D(6))
+
+
+def test_account_classes_and_stock_valuations(spark):
+    groups = spark.createDataFrame([("1", " Sales ", "", None, "4,126", " YES", "1"), ("2", "North", "Sales", " ", "x", None, "no"), ("3", " ", None, None, "1", "y", "y")],
+                                   "guid string, name string, parent string, primary_group string, alter_id string, is_revenue string, is_deemed_positive string")
+    assert sorted(map(tuple, extract_ledger_groups(groups).collect())) == [
+        ("1", "Sales", None, None, 4126, True, True), ("2", "North", "Sales", "Sales", None, False, False)]
+    stock = spark.sql("""SELECT * FROM VALUES
+        ('2023-04-30', 'Bolt', '10.00', array(named_struct('godown', 'Main', 'batch_name', 'L1', 'billed_qty', '2 Nos', 'value', '10.00'))),
+        ('2023-05-31', 'Bolt', '7.00', array(named_struct('godown', 'Main', 'batch_name', 'L2', 'billed_qty', '1 Nos', 'value', '7.00'))),
+        ('2023-05-31', 'Nut', '1.50', NULL), ('2023-05-31', 'Nut', '1.50', NULL) AS t(as_of, stock_item, closing_value, batches)""")
+    found = values(stock_valuations(stock), "valuation", "as_of", "stock_item", "ledger", "batch_name", "qty", "value")
+    assert sorted(found, key=str) == [
+        ("closing value", day(4, 30), None, "Stock-in-Hand", None, None, D(10)), ("closing value", day(5, 31), None, "Stock-in-Hand", None, None, D("8.5")),
+        ("opening batch", day(4, 30), "Bolt", None, "L1", D(2), D(10))]
