@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from khata.llm.tables import numbered
+from khata.llm.tables import numbered, saved
+from khata.operators.running import running_totals
 
 BITS = 5
 
@@ -65,12 +66,18 @@ def curve_index(cells: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step)["place"]
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order; text by its first six bytes."""
-    if isinstance(df.schema[name].dataType, T.NumericType):
-        return F.col(name).cast("double")
-    head = F.substring(F.encode(F.col(name).cast("string"), "utf-8"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+def _cuts(rows: DataFrame, name: str, parts: int) -> list:
+    """Values that cut a column into ``parts`` parts of about equal row count; text counts by its whole value."""
+    if isinstance(rows.schema[name].dataType, T.NumericType):
+        steps = [i / parts for i in range(1, parts)]
+        return rows.select(F.percentile_approx(F.col(name).cast("double"), steps, 2000)).first()[0] or []
+    # One row per different value, however often it occurs; at most parts - 1 values come back.
+    value = F.col(name).cast("string").alias("value")
+    values = saved(rows.select(F.lit(0).alias("all"), value).where("value IS NOT NULL").groupBy("all", "value").count(), "values")
+    total = values.agg(F.sum("count")).first()[0] or 0
+    ranked = running_totals(values, "all", [F.col("value")], "count")
+    found = ranked.agg(*[F.min(F.when(F.col("total_to_date") * parts >= i * total, F.col("value"))) for i in range(1, parts)]).first()
+    return [cut for cut in found if cut is not None]
 
 
 def curve_shards(rows: DataFrame, columns: list[str], shards: int, ties: str = "doc_id", bits: int = BITS) -> DataFrame:
@@ -81,12 +88,10 @@ def curve_shards(rows: DataFrame, columns: list[str], shards: int, ties: str = "
     result column are replaced. An empty table gives an empty result.
     """
     names = [f"__c{i}" for i in range(len(columns))]
-    numbers = rows.withColumns({n: _as_number(rows, c) for n, c in zip(names, columns)})
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = numbers.select(*[F.percentile_approx(n, steps, 2000).alias(n) for n in names]).first()
-    # One projection after the other, so that each number and each cell is worked out once per row.
-    cells = numbers.withColumns({
-        n: sum((F.coalesce(F.col(n) > b, F.lit(False)).cast("int") for b in (cuts[n] or [])), F.lit(0)) for n in names})
+    cuts = [_cuts(rows, c, 1 << bits) for c in columns]
+    # One projection after the other, so that each cell is worked out once per row.
+    cells = rows.withColumns({
+        n: sum((F.coalesce(F.col(c) > cut, F.lit(False)).cast("int") for cut in own), F.lit(0)) for n, c, own in zip(names, columns, cuts)})
     curved = cells.withColumn("curve_cell", curve_index([F.col(n) for n in names], bits)).drop(*names)
     placed = numbered(curved, [F.col("curve_cell"), F.col(ties)], "__at")
     total = placed.count()

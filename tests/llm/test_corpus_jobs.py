@@ -74,6 +74,13 @@ def test_curve_visits_neighbouring_cells(spark, dims):
     assert all(sum(abs(a - b) for a, b in zip(x, y)) == 1 for (_, x), (_, y) in itertools.pairwise(at))
 
 
+def test_text_columns_count_by_their_whole_value(spark):
+    site = F.concat(F.lit("https://www.example.org/crawl/"), F.format_string("%02d", F.col("doc_id") % 32))
+    rows = spark.range(3200).withColumnRenamed("id", "doc_id").withColumn("site", site)
+    shards = curve_shards.curve_shards(rows, ["site"], 16).groupBy("shard").agg(F.count_distinct("site").alias("sites"), F.count("*").alias("n")).collect()
+    assert len(shards) == 16 and all((r.sites, r.n) == (2, 200) for r in shards)
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = curve_shards.curve_shards(docs, ["source", "lang", "n_chars"], 4).collect()
     shards = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
