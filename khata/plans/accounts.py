@@ -9,13 +9,15 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from khata.operators import bank, costing, ledgers
+from khata.operators import bank, costing, gst, ledgers
 from khata.operators import entries as E
 from khata.operators import vouchers as V
+from khata.operators.sales import invoice_lines
 from khata.operators.stock import closing_stock_snapshot
+from khata.plans.masters import stock_master_load
 from khata.session import working_dir
 from khata.sources import read_table, sinks
 
@@ -92,3 +94,21 @@ def bank_reconciliation(spark: SparkSession, base: str, first: date = FIRST_MONT
     instruments = sinks.staged(instruments.drop("cancelled", "optional"))
     _write_report(bank.uncleared_instruments(instruments, last), reports, "uncleared_instruments")
     return bank.bank_reconciliation(instruments, _entries(spark, base, "date").where("date IS NOT NULL"), _openings(spark, base), first, last)
+
+
+def _supplies(spark: SparkSession, base: str, *columns: str | Column) -> tuple[DataFrame, DataFrame]:
+    """Outward supplies, written once with the columns a report needs, and their invoice lines."""
+    kept = ["date", "voucher_type", "tax", "cancelled", "optional", "inventory_entries", *columns]
+    supplied = sinks.staged(gst.supplies(V.current_vouchers(read_table(spark, base, "vouchers"), kept)))
+    return supplied, invoice_lines(supplied, read_table(spark, base, "stock_items"), supplied)
+
+
+def hsn_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Outward supplies per month, HSN code and unit for the GST return."""
+    return gst.hsn_sales_summary(*_supplies(spark, base), stock_master_load(spark, base))
+
+
+def gst_return_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Booked output tax against the tax of invoice lines, per month."""
+    supplied, lines = _supplies(spark, base, E.ledger_lines())
+    return gst.gst_return_reconciliation(supplied, E.accounting_entries(supplied, supplied), lines)

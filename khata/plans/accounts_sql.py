@@ -6,7 +6,8 @@ that it checks the jobs' own methods.
 
 from __future__ import annotations
 
-from khata.plans.reference_sql import (CLOSING_STOCK_SNAPSHOT_SQL, INVENTORY_ENTRIES_SQL, LEDGER_BALANCES_SQL, _amt, _blank_null, _date,
+from khata.plans.reference_sql import (CLOSING_STOCK_SNAPSHOT_SQL, INVENTORY_ENTRIES_SQL, INVOICE_LINE_LOAD_SQL, LEDGER_BALANCES_SQL,
+                                       STOCK_MASTER_LOAD_SQL, _amt, _BILLS, _blank_null, _date,
                                        _ENTRIES, _LEDGERS, _qty, _rate, _strip)
 
 _REVISION = "TRY_CAST(regexp_replace(alter_id, '[\\s,]', '', 'g') AS BIGINT)"
@@ -143,7 +144,49 @@ SELECT as_of, ledger, book AS book_balance, coalesce(n, 0) AS uncleared, coalesc
 FROM booked LEFT JOIN open_ones USING (as_of, ledger)
 """
 
+_SUPPLIED = f"""{_ENTRIES}, supplied AS (
+  SELECT * FROM current WHERE voucher_type IN ('Sales', 'Invoice', 'Debit Note', 'Credit Note', 'Sales Return') AND NOT cancelled AND NOT optional
+), invoice AS ({INVOICE_LINE_LOAD_SQL})"""
+
+HSN_SALES_SUMMARY_SQL = f"""
+WITH {_SUPPLIED}, signed AS (
+  SELECT CAST(date_trunc('month', v.d) AS DATE) AS month, {_blank_null('m.hsn')} AS hsn, lower({_blank_null('i.uom')}) AS uom, i.qty, i.line_basic, i.line_tax,
+    CASE WHEN v.voucher_type IN ('Credit Note', 'Sales Return') THEN -1 ELSE 1 END AS sign
+  FROM invoice i JOIN supplied v ON v.voucher_key = i.invoice_id LEFT JOIN ({STOCK_MASTER_LOAD_SQL}) m ON m.item_id = i.sku_id
+)
+SELECT month, hsn, uom, count(*) AS lines, coalesce(sum(sign * abs(qty)), 0) AS qty, sum(sign * abs(line_basic)) AS taxable, sum(line_tax) AS tax,
+  sum(sign * abs(line_basic)) + sum(line_tax) AS total
+FROM signed GROUP BY 1, 2, 3
+"""
+
+GST_RETURN_RECONCILIATION_SQL = f"""
+WITH {_SUPPLIED}, each AS (
+  SELECT v.d, coalesce((SELECT sum(amount) FROM entries e WHERE e.voucher_key = v.voucher_key AND lower(gst_tax_type) = 'gst'), 0) AS ledger_tax,
+    coalesce((SELECT sum(line_tax) FROM invoice i WHERE i.invoice_id = v.voucher_key), 0) AS line_tax
+  FROM supplied v
+)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS vouchers, sum(ledger_tax) AS ledger_tax, sum(line_tax) AS line_tax,
+  sum(ledger_tax - line_tax) AS difference, count(*) FILTER (ledger_tax <> line_tax) AS differing_vouchers
+FROM each GROUP BY 1
+"""
+
+CUSTOMER_PAYMENT_DAYS_SQL = f"""
+WITH {_BILLS}, own AS (
+  SELECT ledger, bill_name, max(date) AS bill_date, max(credit_days) AS days FROM moves WHERE kind IN ('Opening', 'New Ref', 'Advance')
+  GROUP BY 1, 2 HAVING sum(amount) < 0
+), paid AS (
+  SELECT m.*, o.bill_date, CASE WHEN o.days > 0 THEN bill_date + CAST(o.days AS INTEGER) END AS due FROM moves m JOIN own o USING (ledger, bill_name)
+  WHERE kind = 'Agst Ref' AND amount > 0 AND m.date IS NOT NULL AND o.bill_date IS NOT NULL
+)
+SELECT ledger, count(DISTINCT bill_name) AS bills, count(*) AS payments, sum(amount) AS paid,
+  sum(amount * (date - bill_date))::DOUBLE / sum(amount)::DOUBLE AS avg_days, coalesce(sum(amount) FILTER (date > due), 0) AS late_paid
+FROM paid GROUP BY 1
+"""
+
 ACCOUNTS_SQL = {
+    "hsn_sales_summary": HSN_SALES_SUMMARY_SQL,
+    "gst_return_reconciliation": GST_RETURN_RECONCILIATION_SQL,
+    "customer_payment_days": CUSTOMER_PAYMENT_DAYS_SQL,
     "ledger_statement": LEDGER_STATEMENT_SQL,
     "trial_balance": TRIAL_BALANCE_SQL,
     "credit_limit_breaches": CREDIT_LIMIT_BREACHES_SQL,

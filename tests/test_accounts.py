@@ -8,9 +8,9 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from khata.operators import bank, costing, ledgers
+from khata.operators import bank, costing, gst, ledgers
 from khata.operators.masters import extract_ledger_groups
-from khata.operators.receivables import receivables_from_report
+from khata.operators.receivables import customer_payment_days, receivables_from_report
 from khata.operators.running import running_totals
 from khata.operators.stock import stock_valuations
 
@@ -179,3 +179,31 @@ def test_account_classes_and_stock_valuations(spark):
     assert sorted(found, key=str) == [
         ("closing value", day(4, 30), None, "Stock-in-Hand", None, None, D(10)), ("closing value", day(5, 31), None, "Stock-in-Hand", None, None, D("8.5")),
         ("opening batch", day(4, 30), "Bolt", None, "L1", D(2), D(10))]
+
+
+def test_gst_summaries_count_returns_negative_and_show_differences(spark):
+    vouchers = spark.createDataFrame([
+        ("s1", "Sales", day(4, 3), False, False), ("r1", "Credit Note", day(4, 9), False, False), ("s2", "Invoice", None, False, False),
+        ("p1", "Purchase", day(4, 3), False, False), ("x1", "Sales", day(4, 3), True, False)],
+        "voucher_key string, voucher_type string, date date, cancelled boolean, optional boolean")
+    supplied = gst.supplies(vouchers)
+    sold = spark.createDataFrame([
+        ("s1", "i1", "Nos", D(5), D(100), D(18)), ("s1", None, " ", None, D(10), D(0)), ("r1", "i1", "nos ", D(-2), D(-40), D("-7.20")), ("p1", "i1", "Nos", D(9), D(9), D(9))],
+        "invoice_id string, sku_id string, uom string, qty decimal(17,4), line_basic decimal(17,2), line_tax decimal(17,2)")
+    items = spark.createDataFrame([("i1", " 8481 ")], "item_id string, hsn string")
+    assert sorted(values(gst.hsn_sales_summary(supplied, sold, items), "month", "hsn", "uom", "lines", "qty", "taxable", "tax", "total"), key=str) == [
+        (day(4), "8481", "nos", 2, D(3), D(60), D("10.80"), D("70.80")), (day(4), None, None, 1, D(0), D(10), D(0), D(10))]
+    taxes = spark.createDataFrame([("s1", "GST", D(9)), ("s1", "gst", D(9)), ("s1", None, D(50)), ("r1", "GST", D(-7)), ("s2", "GST", D(3)), ("p1", "GST", D(1))],
+                                  "voucher_key string, gst_tax_type string, amount decimal(17,2)")
+    assert sorted(map(tuple, gst.gst_return_reconciliation(supplied, taxes, sold).collect()), key=str) == [
+        (None, 1, D(3), D(0), D(3), 1), (day(4), 2, D(11), D("10.80"), D("0.20"), 1)]
+
+
+def test_payment_days_are_weighted_by_amount(spark):
+    moves = spark.createDataFrame([
+        ("Asha", "B1", "New Ref", D(-100), day(4, 1), 10), ("Asha", "B1", "Agst Ref", D(75), day(4, 11), None), ("Asha", "B1", "Agst Ref", D(25), day(4, 21), None),
+        ("Asha", "B2", "Opening", D(-50), day(4, 1), None), ("Asha", "B2", "Agst Ref", D(100), day(5, 1), None), ("Asha", "B2", "Agst Ref", D(-1), day(5, 1), None),
+        ("Asha", "B3", "Agst Ref", D(5), day(5, 1), None), ("Bela", "B1", "Advance", D(5), day(5, 1), None), ("Bela", "B1", "Agst Ref", D(5), day(5, 1), None)],
+        "ledger string, bill_name string, kind string, amount decimal(17,2), date date, credit_days int")
+    # (75 x 10 + 25 x 20 + 100 x 30) / 200 days; 25 came after the due date.
+    assert [tuple(r) for r in customer_payment_days(moves).collect()] == [("Asha", 2, 3, D(200), 21.25, D(25))]
