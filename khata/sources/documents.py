@@ -30,12 +30,11 @@ ENTITY_TAGS = {
     "cost_centres": "COSTCENTRE",
 }
 
-# Characters XML 1.0 forbids: C0 controls other than tab, newline and
-# carriage return, and the two non-characters U+FFFE and U+FFFF.
-_FORBIDDEN_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
-# Decimal and hexadecimal character references to those code points.
-_FORBIDDEN_DEC_REFS = r"&#0*(?:[0-8]|1[1-2]|1[4-9]|2[0-9]|3[0-1]|6553[45]);"
-_FORBIDDEN_HEX_REFS = r"&#[xX]0*(?:[0-8]|[bBcCeEfF]|1[0-9a-fA-F]|[fF]{3}[eEfF]);"
+# Code points that XML 1.0 forbids: controls other than tab, newline and carriage return, and two non-characters.
+_FORBIDDEN = [c for c in range(32) if chr(c) not in "\t\n\r"] + [0xFFFE, 0xFFFF]
+_FORBIDDEN_CHARS = "[" + "".join(f"\\x{{{c:x}}}" for c in _FORBIDDEN) + "]"
+# Decimal and hexadecimal references to them.
+_FORBIDDEN_REFS = f"&#0*(?:{'|'.join(map(str, _FORBIDDEN))});|&#[xX]0*(?i:{'|'.join(f'{c:x}' for c in _FORBIDDEN)});"
 # An ampersand that starts neither a predefined entity nor a numeric reference.
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos);|#[0-9]+;|#[xX][0-9a-fA-F]+;)"
 
@@ -75,8 +74,7 @@ def sanitize_body(body: Column) -> Column:
     t = F.regexp_replace(body, _FORBIDDEN_CHARS, "")
     # Ampersands go first: taking a reference out of ``&#&#4;4;`` would leave another one.
     t = F.regexp_replace(t, _BARE_AMPERSAND, "&amp;")
-    t = F.regexp_replace(t, _FORBIDDEN_DEC_REFS, "")
-    return F.regexp_replace(t, _FORBIDDEN_HEX_REFS, "")
+    return F.regexp_replace(t, _FORBIDDEN_REFS, "")
 
 
 def sanitize_documents(docs: DataFrame) -> DataFrame:

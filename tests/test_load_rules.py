@@ -87,6 +87,15 @@ def test_cleaning_twice_equals_cleaning_once(spark, body, clean):
     assert once.select(documents.sanitize_body(F.col("body"))).first()[0] == clean
 
 
+def test_exactly_the_characters_that_xml_forbids_are_removed(spark):
+    points = [*range(256), 0xD7FF, 0xE000, 0xFFFD, 0xFFFE, 0xFFFF, 0x10000]
+    rows = [(c, form.format(c, char=chr(c))) for c in points if chr(c) != "&" for form in ("<a>{char}</a>", "<a>&#{0};</a>", "<a>&#x0{0:X};</a>", "<a>&#x{0:x};</a>")]
+    found = spark.createDataFrame(rows, "c int, body string").select("c", "body", documents.sanitize_body(F.col("body")).alias("clean")).collect()
+    for r in found:
+        allowed = r.c in (9, 10, 13) or 32 <= r.c <= 0xD7FF or 0xE000 <= r.c <= 0xFFFD or r.c >= 0x10000
+        assert r.clean == (r.body if allowed else "<a></a>"), r
+
+
 def test_every_status_is_checked(spark):
     bodies = ["<E><STATUS>1</STATUS></E>", "<E><STATUS>1</STATUS><STATUS>0</STATUS></E>", '<E><STATUS TYPE="x">0</STATUS></E>',
               "<E><DATA/></E>", "<E><LINEERROR>no</LINEERROR></E>", "<E><STATUS>1</STATUS>"]
