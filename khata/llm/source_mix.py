@@ -11,14 +11,17 @@ with built-in functions.
 from __future__ import annotations
 
 from heapq import heappop, heappush
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from khata.llm.tables import numbered, partition_count
 
 BLOCK_ROWS = 16
-CYCLE = 1000
+#: Places in a cycle, and the least number of places per source.
+CYCLE, PLACES_PER_SOURCE = 10_000, 8
 
 
 def cycle_order(shares: list[int]) -> list[int]:
@@ -74,7 +77,9 @@ def mix_sources(rows: DataFrame, weights: dict | None = None, source: str = "sou
     its own. When a source runs out, the others share its places by their
     weights. Within a source, rows follow a hash of ``order``, so a block is no
     run of neighbours; a source's last block may be short. Columns named like a
-    result column are replaced. Driver memory grows with sources, never with rows.
+    result column are replaced. Whole weights that sum up to ``cycle`` at most are
+    kept exactly, others are rounded to places in a cycle of that length, or longer
+    where there are many sources. Driver memory grows with sources, never with rows.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(source).count().collect()}
     names = sorted(counts, key=lambda s: (s is None, str(s)))
@@ -83,43 +88,48 @@ def mix_sources(rows: DataFrame, weights: dict | None = None, source: str = "sou
     weights = weights or tempered(counts)
     least = min(weights.values())
     target = [weights.get(s, least) for s in names]
-    shares = [max(1, round(cycle * w / sum(target))) for w in target]
+    total = sum(target)
+    cycle = max(cycle, PLACES_PER_SOURCE * len(names))
+    whole = total <= cycle and all(w == int(w) for w in target)
+    shares = [int(w) if whole else max(1, round(cycle * w / total)) for w in target]
     blocks = [-(-counts[s] // block_rows) for s in names]
 
-    table, used, short = [], [0] * len(names), []
+    # The rows that short last blocks lack: all before a phase, and each one within it.
+    table, used, lacking = [], [0] * len(names), 0
     for first, repeats, per_cycle in plan_cycles(blocks, shares):
         places: list[list[int]] = [[] for _ in names]
         for at, s in enumerate(cycle_order(per_cycle)):
             places[s].append(at)
+        length, phase, short = sum(per_cycle), [], []
         for s, n in enumerate(per_cycle):
             if n:
-                table.append((s, used[s], used[s] + repeats * n, first, sum(per_cycle), n, places[s]))
+                phase.append((s, used[s], used[s] + repeats * n, first, length, n, places[s]))
                 used[s] += repeats * n
                 if used[s] == blocks[s] and counts[names[s]] % block_rows:
-                    last = first + (repeats - 1) * sum(per_cycle) + places[s][-1]
-                    short.append((last, block_rows - counts[names[s]] % block_rows))
+                    short.append((first + (repeats - 1) * length + places[s][-1], block_rows - counts[names[s]] % block_rows))
+        table += [(*entry, lacking, short) for entry in phase]
+        lacking += sum(n for _, n in short)
     spark = rows.sparkSession
     plan = spark.createDataFrame(
-        table, "__s int, __from long, __to long, __first long, __cycle long, __n long, __places array<int>")
-
-    number = F.coalesce(*[F.when(F.col(source).eqNullSafe(F.lit(s)), F.lit(i)) for i, s in enumerate(names)])
-    starts, at = [], 0
-    for s in names:
-        starts.append(at)
-        at += counts[s]
-    ranked = numbered(rows.withColumn("__s", number), [F.col("__s"), F.xxhash64(order), F.col(order)], "__row")
-    ranked = ranked.withColumn("__row", F.col("__row") - F.get(F.array(*map(F.lit, starts)), F.col("__s"))).withColumn(
-        "__block", F.expr(f"__row div {block_rows}"))
+        table, "__s int, __from long, __to long, __first long, __cycle long, __n long, __places array<int>, "
+               "__lacking long, __short array<struct<at: long, n: long>>")
+
+    starts = accumulate((counts[s] for s in names), initial=0)
+    known = spark.createDataFrame([(i, s, at) for (i, s), at in zip(enumerate(names), starts)], StructType([
+        StructField("__s", IntegerType()), StructField("__source", rows.schema[source].dataType), StructField("__base", LongType())]))
+    # One row per source.
+    named = rows.join(F.broadcast(known), F.col(source).eqNullSafe(F.col("__source"))).drop("__source")
+    ranked = numbered(named, [F.col("__s"), F.xxhash64(order), F.col(order)], "__row").withColumn(
+        "__row", F.col("__row") - F.col("__base")).withColumn("__block", F.expr(f"__row div {block_rows}"))
     # The plan has at most two entries per source and phase, whatever the number of rows.
     timed = ranked.join(F.broadcast(plan), "__s").where("__block >= __from and __block < __to")
     step = F.col("__block") - F.col("__from")
-    place = F.col("__first") + F.floor(step / F.col("__n")) * F.col("__cycle") + F.get(
-        "__places", (step % F.col("__n")).cast("int"))
-    # Rows that short last blocks before this place lack.
-    lacking = sum((F.when(place > at, n).otherwise(0) for at, n in short), F.lit(0))
+    timed = timed.withColumn("__place", F.col("__first") + F.floor(step / F.col("__n")) * F.col("__cycle") + F.get(
+        "__places", (step % F.col("__n")).cast("int")))
+    earlier = F.expr("aggregate(filter(__short, b -> b.at < __place), __lacking, (rows, b) -> rows + b.n)")
     return timed.withColumns({
-        "mix_block": place.cast("long"),
-        "mix_position": (place * block_rows + F.col("__row") % block_rows - lacking).cast("long"),
+        "mix_block": F.col("__place").cast("long"),
+        "mix_position": (F.col("__place") * block_rows + F.col("__row") % block_rows - earlier).cast("long"),
     }).drop(*[c for c in timed.columns if c.startswith("__")])
 
 
