@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal numbers and dates.
 
-A value that passes its check (card number, phone, IP address, date, e-mail) is
-replaced by another of the same format through a keyed Feistel permutation. Equal
-values get equal pseudonyms in every document, different values different ones,
-and only the key leads back.
+A value that passes its check (card number, phone, IP address, date, social
+security number, bank account, e-mail) is replaced by another of the same format
+through a keyed Feistel permutation. Equal values get equal pseudonyms in every
+document, different values different ones, and only the key leads back.
 """
 
 from __future__ import annotations
@@ -12,21 +12,25 @@ import re
 from collections.abc import Iterator
 from datetime import date
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-KINDS = ("card", "phone", "address", "date", "email")
+KINDS = ("card", "phone", "address", "date", "email", "social", "account")
+#: Dates of these years stay among them, and all others among the others.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-NUMBERS = re.compile(r"""(?<![\w.+-])(?:
-    (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\+\d{1,3}[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})
-  | (?P<address>\d{1,3}(?:\.\d{1,3}){3})
+NUMBERS = re.compile(r"""(?<![\w.+:-])(?:
+    (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}|\+\d{8,15}|\d{3}([.-])\d{3}\2\d{4})
+  | (?P<social>\d{3}-\d\d-\d{4})
+  | (?P<address>\d{1,3}(?:\.\d{1,3}){3}|[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]*:[0-9A-Fa-f]{1,4})
   | (?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})
   | (?P<date>\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})
-)(?![\w-]|[.]\d)""", re.VERBOSE)
+  | (?P<account>[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?:[ ][A-Z0-9]{4}){2,7}(?:[ ][A-Z0-9]{1,3})?))
+)(?![\w:-]|[.]\d)""", re.VERBOSE)
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 
 
@@ -72,11 +76,33 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _phone(text: str, key: bytes, back: bool) -> str:
-    digits = re.sub(r"\D", "", text)
-    return _refill(text, digits[:-10] + str(permute(int(digits[-10:]), 10**10, key, back)).zfill(10))
+    """A country code set apart from the number stays."""
+    kept = re.match(r"(?:\+\d{1,3}(?=\D))?", text)[0]
+    digits = re.sub(r"\D", "", text[len(kept):])
+    return kept + _refill(text[len(kept):], str(permute(int(digits), 10 ** len(digits), key, back)).zfill(len(digits)))
+
+
+def _social(text: str, key: bytes, back: bool) -> str | None:
+    """Areas 000, 666 and from 900 on, group 00 and serial 0000 are never given out."""
+
+    def valid(n: int) -> bool:
+        return n // 10**6 not in (0, 666) and n < 900 * 10**6 and n // 10**4 % 100 > 0 and n % 10**4 > 0
+
+    number = int(text.replace("-", ""))
+    if not valid(number):
+        return None
+    while not valid(number := permute(number, 10**9, key, back)):
+        pass
+    return _refill(text, str(number).zfill(9))
 
 
 def _address(text: str, key: bytes, back: bool) -> str | None:
+    """Addresses with colons come out in their usual short form."""
+    if ":" in text:
+        try:
+            return str(IPv6Address(permute(int(IPv6Address(text)), 1 << 128, key, back)))
+        except ValueError:
+            return None
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
         return None
@@ -84,7 +110,11 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """Year first, else day first where that is a date, else month first."""
+    """Year first, else day first where that is a date, else month first.
+
+    The new date can be read in that way only, and days and months written with one
+    digit stay so; the permutation is repeated until both hold.
+    """
     mark = re.search(r"\D", text)[0]
     fields = text.split(mark)
     for order in ((0, 1, 2),) if len(fields[0]) == 4 else ((2, 1, 0), (2, 0, 1)):
@@ -92,17 +122,20 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
             day = date(*(int(fields[i]) for i in order)).toordinal()
         except ValueError:
             continue
-        if not FIRST_DAY <= day <= LAST_DAY:
-            return None
-        new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back))
-        for i, value in zip(order, (new.year, new.month, new.day)):
-            fields[i] = str(value).zfill(len(fields[i]))
-        return mark.join(fields)
+        recent = FIRST_DAY <= day <= LAST_DAY
+        first, last = (FIRST_DAY, LAST_DAY) if recent else (1, date.max.toordinal())
+        while True:
+            day = first + permute(day - first, last - first + 1, key, back)
+            new = date.fromordinal(day)
+            parts = dict(zip(order, (new.year, new.month, new.day)))
+            if recent == (FIRST_DAY <= day <= LAST_DAY) and (order != (2, 0, 1) or new.day > 12) and all(
+                    parts[i] < 10 ** len(fields[i]) for i in parts):
+                return mark.join(str(parts[i]).zfill(len(fields[i])) for i in range(3))
     return None
 
 
-def _email(text: str, key: bytes, back: bool) -> str:
-    """Letters stay letters of their case and digits digits; the domain is no one's own."""
+def _letters(text: str, key: bytes, back: bool) -> str:
+    """Letters stay letters of their case, digits digits, and all else as it is."""
     value, size = 0, 1
     sets = [next((s for s in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), c) for c in text]
     for c, s in zip(text, sets):
@@ -114,10 +147,26 @@ def _email(text: str, key: bytes, back: bool) -> str:
     return "".join(reversed(out))
 
 
+def _account(text: str, key: bytes, back: bool) -> str | None:
+    """An international bank account number: the country stays, and the check digits are worked out anew."""
+
+    def rest(country: str, check: str, number: str) -> int:
+        return int("".join(str(int(c, 36)) for c in number.replace(" ", "") + country + check)) % 97
+
+    country, check, number = text[:2], text[2:4], text[4:]
+    if rest(country, check, number) != 1:
+        return None
+    number = _letters(number, key, back)
+    return f"{country}{98 - rest(country, '00', number):02}{number}"
+
+
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
-    """The text with pseudonyms, and how many values of each kind were replaced; ``back`` undoes it with the same key."""
+    """The text with pseudonyms, and how many values of each kind were replaced; ``back`` undoes it with the same key.
+
+    Of an e-mail address the name is replaced and the domain stays.
+    """
     counts = dict.fromkeys(KINDS, 0)
-    change = {"card": _card, "phone": _phone, "address": _address, "date": _date}
+    change = {"card": _card, "phone": _phone, "address": _address, "date": _date, "social": _social, "account": _account}
 
     def number(found: re.Match) -> str:
         new = change[found.lastgroup](found[0], key, back)
@@ -126,7 +175,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
 
     def email(found: re.Match) -> str:
         counts["email"] += 1
-        return _email(found[0], key, back)
+        return _letters(found[0], key, back)
 
     text = NUMBERS.sub(number, text)
     return (EMAIL.sub(email, text) if "@" in text else text), counts

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 import zlib
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -167,7 +168,7 @@ def test_pseudonyms_keep_format_and_links(docs, spark):
             "or 31/12/1999, not 2021-02-30; host 10.0.250.7, not 10.0.256.7; mail Ann.34@mail7.example.com")
     key = b"k" * 32
     new, counts = pseudonyms.pseudonymise(text, key)
-    assert counts == {"card": 2, "phone": 1, "address": 1, "date": 2, "email": 1}
+    assert counts == {"card": 2, "phone": 1, "address": 1, "date": 2, "email": 1, "social": 0, "account": 0}
     assert pseudonyms.pseudonymise(new, key, back=True)[0] == text
     cards = re.findall(r"\d{16}", new)
     assert cards[0] == cards[1] != "4539578763621486" and cards[2] == "4539578763621487"
@@ -178,6 +179,32 @@ def test_pseudonyms_keep_format_and_links(docs, spark):
     assert {i: r.text for i, r in same.items()} == dict(enumerate(TEXTS))
 
 
+@pytest.mark.parametrize("year", [1850, 2021])
+def test_every_date_gets_a_pseudonym_of_its_own_and_comes_back(year):
+    days = [date(year, 1, 1) + timedelta(n) for n in range(365)]
+    for layout in ("{0:%Y-%m-%d}", "{0:%d/%m/%Y}", "{0:%m/%d/%Y}", "{0:%d.%m.%Y}", "{0.day}/{0.month}/{0.year}", "{0.month}/{0.day}/{0.year}"):
+        texts = {layout.format(d) for d in days}
+        new = {t: pseudonyms.pseudonymise(t, b"k" * 32)[0] for t in texts}
+        assert len(set(new.values())) == len(texts) and all(len(t) == len(n) for t, n in new.items())
+        assert all(pseudonyms.pseudonymise(n, b"k" * 32, back=True)[0] == t for t, n in new.items())
+
+
+@pytest.mark.parametrize("kind, value", [  # made up for the test
+    ("phone", "+44 20 7946 0958"), ("phone", "555.123.4567"), ("phone", "+14155550100"), ("phone", "(020) 7946 0958"), ("social", "219-09-9999"),
+    ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "DE89370400440532013000"), ("address", "2001:db8::8a2e:370:7334")])
+def test_pseudonyms_of_other_numbers(kind, value):
+    new, counts = pseudonyms.pseudonymise(f"see {value}, please", b"k" * 32)
+    assert counts[kind] == sum(counts.values()) == 1 and value not in new
+    assert pseudonyms.pseudonymise(new, b"k" * 32, back=True)[0] == f"see {value}, please"
+    if kind != "address":
+        assert re.sub("[0-9A-Z]", "x", new) == re.sub("[0-9A-Z]", "x", f"see {value}, please")
+
+
+def test_numbers_that_fail_their_check_stay():
+    text = "666-12-3456, 219-00-9999, GB83 WEST 1234 5698 7654 32, 12:34:56, 31/31/2021, std::move, 1.2.3"
+    assert pseudonyms.pseudonymise(text, b"k" * 32)[0] == text
+
+
 @pytest.mark.parametrize("shares", [[1], [3, 3, 4], [1, 1, 98], [7, 11, 13, 2]])
 def test_each_source_stays_within_a_block_of_its_share(shares):
     order, total = source_mix.cycle_order(shares), sum(shares)
@@ -196,6 +223,15 @@ def test_mix_holds_every_row_once(docs, spark):
     assert source_mix.mix_sources(docs.where("false")).count() == 0
 
 
+def test_many_small_sources_leave_a_large_one_its_weight(spark):
+    rows = spark.range(24_000).selectExpr("id as doc_id", "case when id < 12000 then 'large' else concat('small', id % 2000) end as source")
+    weights = {"large": 2000} | {f"small{i}": 1 for i in range(2000)}
+    mixed = source_mix.mix_sources(rows, weights, block_rows=1).orderBy("mix_position").collect()
+    assert [r.mix_position for r in mixed] == list(range(24_000))
+    had = np.cumsum([r.source == "large" for r in mixed])
+    assert np.all(np.abs(had - np.arange(1, 24_001) / 2) <= 1)
+
+
 def test_packing_places_every_token_once(docs):
     ranks = packing.read_ranks()
     encoding, _ = packing._encoding(ranks)
