@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,3 +110,39 @@ def landed_purchase_cost(shares: DataFrame) -> DataFrame:
     return shares.groupBy(F.trunc("date", "month").alias("month"), _item("stock_item").alias("stock_item")).agg(
         F.sum("qty").cast(QTY).alias("qty"), F.sum("value").cast(MONEY).alias("goods_value"), F.sum("added_cost").alias("added_cost")).withColumn(
         "unit_cost", F.when(F.col("qty") != 0, cost))
+
+
+def stock_value_change(snapshot: DataFrame, stock_items: DataFrame) -> DataFrame:
+    """``month, amount``: stock value at each month's latest snapshot less the one before, at first the items' opening value."""
+    value = F.sum("closing_value").alias("value")
+    months = snapshot.where("as_of IS NOT NULL").groupBy("as_of").agg(value).groupBy(F.trunc("as_of", "month").alias("month")).agg(
+        F.max_by(F.coalesce("value", F.lit(0)), "as_of").cast(MONEY).alias("value"))
+    newest = F.struct(F.coalesce(revision("alter_id"), F.lit(-(2**63))), "fetched_at")
+    opening = stock_items.groupBy("guid").agg(F.max_by("opening_value", newest).alias("v")).agg(_total(F.abs(money("v"))).alias("value"))
+    # One row per month.
+    before = F.lag("value").over(Window.orderBy(F.col("month").asc_nulls_first()))
+    return months.unionByName(opening, allowMissingColumns=True).select(
+        "month", (F.col("value") - before).cast(MONEY).alias("amount")).where("month IS NOT NULL")
+
+
+def stock_ageing(lines: DataFrame, snapshot: DataFrame, as_of: date) -> DataFrame:
+    """Quantity and value on hand per item and age at the last snapshot up to ``as_of``, the oldest stock sold first.
+
+    What is on hand came with the latest purchases; quantity that none of them
+    covers is ``Opening``. Items without stock are left out.
+    """
+    day = snapshot.where(F.col("as_of") <= F.lit(as_of)).agg(F.max("as_of").alias("as_of"))
+    stock = snapshot.join(day, "as_of").where("stock_item IS NOT NULL").groupBy(_item("stock_item").alias("stock_item"), "as_of").agg(
+        _total(F.col("closing_qty"), "decimal(17,4)").alias("on_hand"), _total(F.col("closing_value")).alias("worth")).where("on_hand > 0")
+    bought = lines.where(_kind("purchase") & F.col("date").isNotNull()).groupBy(_item("stock_item").alias("stock_item"), "date").agg(
+        _total(F.abs("billed_qty"), "decimal(17,4)").alias("qty"))
+    # The opening stock comes last and covers whatever is left.
+    layers = bought.unionByName(stock.select("stock_item", F.lit(None).cast("date").alias("date"), F.col("on_hand").alias("qty")))
+    # One row per item and day of purchase.
+    later = Window.partitionBy("stock_item").orderBy(F.col("date").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("on_hand") - F.coalesce(F.sum("qty").over(later), F.lit(0))
+    days = F.date_diff("as_of", "date")
+    bucket = F.when(days <= 30, "0-30 Days").when(days <= 60, "31-60 Days").when(days <= 90, "61-90 Days").when(days > 90, "90+ Days").otherwise("Opening")
+    aged = layers.join(stock, "stock_item").where("date IS NULL OR date <= as_of").withColumn("taken", F.least("qty", left)).where("taken > 0")
+    return aged.groupBy("stock_item", bucket.alias("bucket"), "on_hand", "worth").agg(F.sum("taken").cast(QTY).alias("qty")).select(
+        "stock_item", "bucket", "qty", (F.col("qty").cast("double") * F.col("worth").cast("double") / F.col("on_hand").cast("double")).alias("value"))

@@ -145,11 +145,11 @@ def _bills() -> Column:
     ).alias("bills")
 
 
-def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:
+def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None, unnamed: bool = False) -> DataFrame:
     """Named bill allocations at any depth of each current voucher.
 
     The ledger is the enclosing entry's ledger, else the party; a bill with
-    neither is dropped. Blank kind is New Ref. Also carries the voucher's
+    neither is dropped. Blank kind is New Ref. ``unnamed`` keeps those without a name too. Also carries the voucher's
     ``date`` and ``cancelled`` flag for the receivables jobs.
     """
     voucher = ["party", "date", "cancelled"]
@@ -167,7 +167,7 @@ def bill_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> Da
         leading_int(F.col("b.credit_period")).alias("bill_credit_period"),
         "date",
         "cancelled",
-    ).filter(F.col("ledger").isNotNull() & F.col("name").isNotNull())
+    ).filter(F.col("ledger").isNotNull() & (F.col("name").isNotNull() | F.lit(unnamed)))
 
 
 def cost_centre_allocations(vouchers: DataFrame, nested: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from khata.functions import MONEY, round_half_away, strip_ws
 from khata.operators.entries import inventory_entries
 from khata.operators.masters import current_items, ledger_by_name
 from khata.operators.vouchers import CUSTOMER_TYPES, current_vouchers, party_columns
+from khata.sources.sinks import staged
 
 
 def item_ids_by_name(items: DataFrame) -> DataFrame:
@@ -118,3 +119,18 @@ def ledger_master_customers(vouchers: DataFrame, ledgers: DataFrame) -> DataFram
     facts = current_vouchers(vouchers, ["voucher_type", "party"]).filter(F.col("voucher_type").isin(*CUSTOMER_TYPES) & F.col("party").isNotNull())
     cust = facts.select(F.col("party").alias("customer_id")).distinct()
     return assign_customer_groups(vouchers, ledgers, ignore_case_fallback=True, customers=cust)
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of items that share an invoice, with how often, and how much more often than by chance (``lift``).
+
+    ``lines`` are the stock lines of the invoices that count.
+    """
+    sold = staged(lines.select("voucher_key", F.lower(strip_ws("stock_item")).alias("item")).distinct())
+    total = sold.select("voucher_key").distinct().count()
+    each = sold.groupBy("item").agg(F.count(F.lit(1)).alias("invoices"))
+    first, second = sold.withColumnRenamed("item", "item_a"), sold.withColumnRenamed("item", "item_b")
+    pairs = first.join(second, "voucher_key").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("invoices"))
+    return pairs.join(each.toDF("item_a", "invoices_a"), "item_a").join(each.toDF("item_b", "invoices_b"), "item_b").select(
+        "item_a", "item_b", "invoices", "invoices_a", "invoices_b",
+        (F.col("invoices") * F.lit(float(total)) / (F.col("invoices_a").cast("double") * F.col("invoices_b"))).alias("lift"))

@@ -11,7 +11,7 @@ header amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -417,3 +417,22 @@ def clean_dates(raw: DataFrame) -> DataFrame:
         "doc_id", "position", F.col("vch_date").alias("raw"), d.alias("date"),
         fiscal_year_start(d).alias("fiscal_year_start"), d.isNull().alias("unreadable"),
     ).distinct()
+
+
+def voucher_edit_log(raw: DataFrame) -> DataFrame:
+    """What changed in each voucher from one revision to the next: one row per field, with old and new value as text.
+
+    Copies of a revision count once; rows without a readable revision are the first version.
+    """
+    text = {
+        "voucher_type": F.col("voucher_type"), "voucher_number": F.col("voucher_number"), "date": F.date_format("date", "yyyy-MM-dd"),
+        "party": F.col("party"), "total": F.col("total").cast("string"), "is_cancelled": F.col("cancelled").cast("string"),
+        "is_optional": F.col("optional").cast("string"),
+    }
+    version = F.struct(*[c.alias(name) for name, c in text.items()], "fetched_at")
+    versions = landed_vouchers(raw).groupBy("voucher_key", "revision").agg(F.max_by(version, version_order()).alias("new"))
+    before = F.lag("new").over(Window.partitionBy("voucher_key").orderBy(F.col("revision").asc_nulls_first()))
+    changes = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in text])
+    return versions.withColumn("old", before).where("old IS NOT NULL").select(
+        "voucher_key", "revision", F.inline(changes), "new.fetched_at").where("NOT old_value <=> new_value").select(
+        "voucher_key", "revision", "field", "old_value", "new_value", "fetched_at")

@@ -12,10 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from khata.operators import bank, costing, gst, ledgers
+from khata.operators import bank, costing, gst, ledgers, payroll, receivables, sales
 from khata.operators import entries as E
 from khata.operators import vouchers as V
-from khata.operators.sales import invoice_lines
 from khata.operators.stock import closing_stock_snapshot
 from khata.plans.masters import stock_master_load
 from khata.session import working_dir
@@ -100,7 +99,7 @@ def _supplies(spark: SparkSession, base: str, *columns: str | Column) -> tuple[D
     """Outward supplies, written once with the columns a report needs, and their invoice lines."""
     kept = ["date", "voucher_type", "tax", "cancelled", "optional", "inventory_entries", *columns]
     supplied = sinks.staged(gst.supplies(V.current_vouchers(read_table(spark, base, "vouchers"), kept)))
-    return supplied, invoice_lines(supplied, read_table(spark, base, "stock_items"), supplied)
+    return supplied, sales.invoice_lines(supplied, read_table(spark, base, "stock_items"), supplied)
 
 
 def hsn_sales_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -112,3 +111,49 @@ def gst_return_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Booked output tax against the tax of invoice lines, per month."""
     supplied, lines = _supplies(spark, base, E.ledger_lines())
     return gst.gst_return_reconciliation(supplied, E.accounting_entries(supplied, supplied), lines)
+
+
+def gst_sales_register(spark: SparkSession, base: str) -> DataFrame:
+    """Supplies to registered buyers one by one, all others per month and state."""
+    kept = ["date", "voucher_type", "voucher_number", "subtotal", "cancelled", "optional", F.col("buyer_state").alias("state"), E.ledger_lines()]
+    supplied = sinks.staged(gst.supplies(V.current_vouchers(read_table(spark, base, "vouchers"), [*kept, V.party_columns()[0]])))
+    return gst.gst_sales_register(supplied, E.accounting_entries(supplied, supplied))
+
+
+def profit_and_loss(spark: SparkSession, base: str, reports: str | None = None) -> DataFrame:
+    """Income and expense per month and top account group; entries whose ledger has no known group are written as a report."""
+    entries = sinks.staged(_entries(spark, base, "date").select("voucher_key", "position", "ledger_lower", "date", "amount"))
+    change = costing.stock_value_change(closing_stock_snapshot(read_table(spark, base, "closing_stock")), read_table(spark, base, "stock_items"))
+    booked, unplaced = ledgers.profit_and_loss(entries, _openings(spark, base), read_table(spark, base, "ledger_groups"), change)
+    _write_report(unplaced, reports, "entries_without_group")
+    return booked
+
+
+def stock_ageing(spark: SparkSession, base: str, as_of: date = LAST_DAY) -> DataFrame:
+    """How long the stock on hand has been lying there, per item."""
+    return costing.stock_ageing(_lines(spark, base), closing_stock_snapshot(read_table(spark, base, "closing_stock")), as_of)
+
+
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of items that customers buy on one invoice."""
+    return sales.items_bought_together(_lines(spark, base).where(F.lower("voucher_type").isin(*ledgers.SALES_TYPES)))
+
+
+def voucher_edit_log(spark: SparkSession, base: str) -> DataFrame:
+    """What changed in each voucher from one revision to the next."""
+    return V.voucher_edit_log(read_table(spark, base, "vouchers"))
+
+
+def payroll_register(spark: SparkSession, base: str, reports: str | None = None) -> DataFrame:
+    """Pay and attendance per month and employee; employees and pay heads without a master are written as a report."""
+    register, missing = payroll.payroll_register(read_table(spark, base, "payroll_vouchers"), read_table(spark, base, "payroll_masters"))
+    _write_report(missing, reports, "missing_payroll_masters")
+    return register
+
+
+def apply_unallocated_receipts(spark: SparkSession, base: str, reports: str | None = None) -> DataFrame:
+    """Open bills after the customer's free money has paid the oldest; what is left of it is written as a report."""
+    moves = sinks.staged(receivables.bill_movements(read_table(spark, base, "vouchers"), read_table(spark, base, "opening_bills"), on_account=True))
+    bills, left = receivables.apply_unallocated_receipts(moves)
+    _write_report(left, reports, "unused_credit")
+    return bills

@@ -8,11 +8,14 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from khata.operators import bank, costing, gst, ledgers
+from khata.operators import bank, costing, gst, ledgers, payroll
 from khata.operators.masters import extract_ledger_groups
-from khata.operators.receivables import customer_payment_days, receivables_from_report
+from khata.operators.receivables import apply_unallocated_receipts, customer_payment_days, receivables_from_report
 from khata.operators.running import running_totals
+from khata.operators.sales import items_bought_together
 from khata.operators.stock import stock_valuations
+from khata.operators.vouchers import voucher_edit_log, voucher_facts
+from khata.sources import read_table
 
 OPENINGS = "ledger_lower string, name string, parent string, opening decimal(17,2)"
 ENTRIES = "voucher_key string, position int, ledger_lower string, date date, voucher_type string, voucher_number string, amount decimal(17,2)"
@@ -207,3 +210,97 @@ def test_payment_days_are_weighted_by_amount(spark):
         "ledger string, bill_name string, kind string, amount decimal(17,2), date date, credit_days int")
     # (75 x 10 + 25 x 20 + 100 x 30) / 200 days; 25 came after the due date.
     assert [tuple(r) for r in customer_payment_days(moves).collect()] == [("Asha", 2, 3, D(200), 21.25, D(25))]
+
+
+def test_free_money_pays_the_oldest_bills_first(spark):
+    moves = spark.createDataFrame([
+        ("Asha", "B1", "New Ref", D(-100), day(4, 1), None), ("Asha", "B1", "Agst Ref", D(30), day(4, 5), None), ("ASHA", "B2", "New Ref", D(-50), day(4, 3), None),
+        ("Asha", "B3", "Opening", D(-10), None, None), ("Asha", None, "On Account", D(60), day(5), None), ("Asha", "B2", "On Account", D(5), day(5), None),
+        ("Asha", "B9", "Agst Ref", D(20), day(5), None), ("Asha", "B1", "On Account", D(7), day(5), None), ("Bela", "B1", "New Ref", D(-9), day(4), None),
+        ("Bela", "X", "Agst Ref", D(-4), day(4), None), ("Cara", "A", "Advance", D(8), day(4), None)],
+        "ledger string, bill_name string, kind string, amount decimal(17,2), date date, credit_days int").withColumn("is_advance", F.lit(None).cast("boolean"))
+    paid, left = apply_unallocated_receipts(moves)
+    # Asha has 60 + 5 + 20 + 7 = 92 for bills of 70, 50 and 10.
+    assert sorted(values(paid, "ledger", "bill_name", "pending_amount", "applied_amount", "due_amount")) == [
+        ("ASHA", "B2", D(50), D(22), D(28)), ("Asha", "B1", D(70), D(70), D(0)), ("Asha", "B3", D(10), D(0), D(10)), ("Bela", "B1", D(9), D(0), D(9))]
+    assert values(left, "customer", "credit_left") == [("cara", D(8))]
+
+
+def test_profit_and_loss_follows_the_nearest_group_that_says(spark):
+    groups = spark.createDataFrame([
+        ("1", "Income", None, "1", "Yes"), ("2", "Sales", "income", "1", " "), ("3", "Assets", None, "1", "No"), ("4", "Mixed", "Assets", "1", "yes"),
+        ("5", "Round", "Trip", "1", None), ("6", "Trip", "Round", "1", "Yes")], "guid string, name string, parent string, alter_id string, is_revenue string")
+    openings = spark.createDataFrame([(n, n, p, D(0)) for n, p in (("a", "Sales"), ("b", "Assets"), ("c", "Mixed"), ("d", "Round"), ("e", "Lost"), ("f", None))], OPENINGS)
+    moves = entries(spark, [("v", i, ledger, d, "", "", n) for i, (ledger, d, n) in enumerate((
+        ("a", day(4, 3), "10"), ("a", day(4, 9), "5"), ("b", day(4), "99"), ("c", day(4), "-3"), ("d", None, "2"), ("e", day(4), "7"), ("f", day(4), "8"), ("g", day(4), "9")))])
+    taken = spark.createDataFrame([(day(4, 30), "A", D(40)), (day(4, 30), "B", D(2)), (day(4, 5), "A", D(77)), (day(6, 30), "A", D(30))],
+                                  "as_of date, stock_item string, closing_value decimal(17,2)")
+    items = spark.createDataFrame([("g1", "-12.00", "1", day(1)), ("g1", "-20.00", "2", day(1)), ("g2", "5", "1", day(1))],
+                                  "guid string, opening_value string, alter_id string, fetched_at date")
+    booked, unplaced = ledgers.profit_and_loss(moves, openings, groups, costing.stock_value_change(taken, items))
+    assert sorted(values(booked, "month", "account_group", "amount"), key=str) == sorted([
+        (day(4), "income", D(15)), (day(4), "assets", D(-3)), (None, "trip", D(2)), (day(4), None, D(17)), (day(6), None, D(-12))], key=str)
+    assert sorted(values(unplaced, "ledger_lower")) == [("e",), ("f",), ("g",)]
+
+
+def test_stock_on_hand_is_what_came_last(spark):
+    bought = lines(spark, [
+        (1, 0, day(3, 20), "Purchase", "Bolt", "4", "1"), (2, 0, day(3, 20), "purchase", "BOLT ", "-1", "1"), (3, 0, day(2, 20), "Purchase", "Bolt", "3", "1"),
+        (4, 0, day(1, 2), "Purchase", "Bolt", "50", "1"), (5, 0, day(4, 2), "Purchase", "Bolt", "50", "1"), (6, 0, day(3, 30), "Sales", "Bolt", "50", "1"),
+        (7, 0, None, "Purchase", "Nut", "9", "1"), (8, 0, day(2, 27), "Purchase", "Nut", "2", "1"), (9, 0, day(3, 1), "Purchase", "Nut", None, "1")])
+    taken = spark.createDataFrame([
+        (day(3, 31), "Bolt", "A", D(6), D(60)), (day(3, 31), "bolt", "B", D(4), D(40)), (day(3, 31), "Nut", None, D(5), None), (day(3, 31), "Gone", None, D(0), D(3)),
+        (day(2, 28), "Old", None, D(5), D(5)), (day(4, 30), "Bolt", "A", D(99), D(9))],
+        "as_of date, stock_item string, godown string, closing_qty decimal(17,4), closing_value decimal(17,2)")
+    assert sorted(map(tuple, costing.stock_ageing(bought, taken, day(4, 15)).collect())) == [
+        ("bolt", "0-30 Days", D(5), 50.0), ("bolt", "31-60 Days", D(3), 30.0), ("bolt", "61-90 Days", D(2), 20.0),
+        ("nut", "31-60 Days", D(2), 0.0), ("nut", "Opening", D(3), 0.0)]
+
+
+def test_register_lists_registered_buyers_and_sums_the_others(spark):
+    supplied = spark.createDataFrame([
+        ("s1", "Sales", "1", day(4, 3), D(100), "29abc", " Kerala"), ("s2", "Sales", "2", day(4, 4), D(50), None, "kerala"), ("r1", "Credit Note", "3", day(4, 5), D(-20), None, "Kerala "),
+        ("s3", "Invoice", "4", None, D(5), None, " ")],
+        "voucher_key string, voucher_type string, voucher_number string, date date, subtotal decimal(17,2), gstin string, state string")
+    taxes = spark.createDataFrame([("s1", "GST", D(9)), ("s1", "gst", D(9)), ("s2", "GST", D(9)), ("r1", "GST", D(-4)), ("s3", "TDS", D(1)), ("x", "GST", D(1))],
+                                  "voucher_key string, gst_tax_type string, amount decimal(17,2)")
+    assert sorted(values(gst.gst_sales_register(supplied, taxes), "month", "voucher_key", "state", "gstin", "date", "vouchers", "taxable", "tax"), key=str) == sorted([
+        (day(4), "s1", "kerala", "29ABC", day(4, 3), 1, D(100), D(18)), (day(4), None, "kerala", None, None, 2, D(30), D(5)),
+        (None, None, None, None, None, 1, D(5), D(0))], key=str)
+
+
+def test_pairs_of_items_count_once_per_invoice(spark):
+    sold = spark.createDataFrame([("1", "Bolt"), ("1", "bolt "), ("1", "Nut"), ("1", "Cap"), ("2", "nut"), ("2", "BOLT"), ("3", "Cap"), ("4", "Nut")],
+                                 "voucher_key string, stock_item string")
+    assert sorted(map(tuple, items_bought_together(sold).collect())) == [
+        ("bolt", "cap", 1, 2, 2, 1.0), ("bolt", "nut", 2, 2, 3, pytest.approx(4 / 3)), ("cap", "nut", 1, 2, 3, pytest.approx(2 / 3))]
+
+
+def test_payroll_tells_pay_from_what_the_employer_adds(spark):
+    vouchers = spark.sql(r"""SELECT guid, alter_id, timestamp'2023-05-01' AS fetched_at, 1L AS doc_id, 0 AS position, vch_date, is_cancelled, 'No' AS is_optional,
+          transform(split(pay, ','), p -> named_struct('employee_name', who, 'payhead_allocations', array(
+            named_struct('payhead_name', split(p, ':')[0], 'amount', split(p, ':')[1])))) AS employee_entries,
+          array(named_struct('employee_name', who, 'attendance_type', 'PRESENT', 'time_value', '2.5 Days'),
+                named_struct('employee_name', who, 'attendance_type', 'Leave', 'time_value', '9 Days')) AS attendance_entries
+        FROM VALUES ('a', '2', '20230430', 'No', 'Asha ', 'Basic:-100.00,basic:-100.00,PF:-12.00,Tax:30.00'), ('a', '1', '20230430', 'No', 'Asha', 'Basic:-999.00'),
+          ('b', '1', '20230401', 'No', 'ASHA', 'Bonus:-1.00'), ('c', '1', '20230401', 'Yes', 'Asha', 'Basic:-5.00'),
+          ('d', '1', 'soon', 'No', 'Bela', ' :0'), ('e', '1', '20230401', 'No', ' ', ' :0')
+          AS t(guid, alter_id, vch_date, is_cancelled, who, pay)""")
+    masters = spark.createDataFrame([
+        ("1", "Pay Head", "Basic", None, "Earnings for Employees"), ("2", "Pay Head", "PF ", None, "Employer's Statutory Contributions"), ("3", "Pay Head", "tax", None, None),
+        ("5", "Employee", "Asha", "North", None), ("4", "Employee", "asha", " ", None)], "guid string, kind string, name string, parent string, pay_type string")
+    register, missing = payroll.payroll_register(vouchers, masters)
+    assert sorted(map(tuple, register.collect()), key=str) == sorted([
+        (day(4), "asha", None, D(201), D(30), D(171), D(12), D(5)), (None, "bela", None, D(0), D(0), D(0), D(0), D("2.5"))], key=str)
+    assert sorted(map(tuple, missing.collect())) == [("Employee", "bela"), ("Pay Head", "bonus")]
+
+
+def test_the_edit_log_ends_in_the_current_values(spark, tiny):
+    raw = read_table(spark, tiny, "vouchers")
+    log = [r for r in voucher_edit_log(raw).collect()]
+    assert log and all(r.old_value != r.new_value for r in log) and len({(r.voucher_key, r.revision, r.field) for r in log}) == len(log)
+    latest = {(r.voucher_key, r.field): r.new_value for r in sorted(log, key=lambda r: -1 if r.revision is None else r.revision)}
+    facts = {r.voucher_key: r for r in voucher_facts(raw).collect()}
+    for (key, field), value in latest.items():
+        now = facts[key][field]
+        assert value == (None if now is None else str(now).lower() if isinstance(now, bool) else str(now))
