@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from khata.llm.exact_copies import without_copies
 from khata.llm.fingerprints import without_near_copies
-from khata.llm.packing import pack_documents, read_ranks
+from khata.llm.packing import pack_documents, read_added_tokens, read_ranks
 from khata.llm.quality import good_documents
 from khata.llm.source_mix import in_mixed_order
 from khata.llm.tables import documents, saved
@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1024 tokens that follow the mixed order."""
-    return pack_documents(docs, read_ranks(), order_col="mix_position")
+    return pack_documents(docs, read_ranks(), order_col="mix_position", added=read_added_tokens())
 
 
 STAGES = [
@@ -52,7 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table under ``sf_dir``."""
+    """Apply all stages to the ``documents`` table under ``sf_dir``.
+
+    Null and empty texts count as equal, so one of them stays at most. Empty tables
+    give an empty result.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))

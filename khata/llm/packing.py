@@ -13,7 +13,9 @@ documents holds for the sequences too. The tasks share the stretches among them.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,9 +51,30 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def encode_texts(texts: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: list[bytes], ranks: bytes, added: dict[str, int] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and the number of ids per text.
 
+    ``added`` names strings that are one token wherever they stand; what lies
+    between them is encoded by itself.
+    """
+    if not added:
+        return _encode(texts, ranks)
+    ids_of = {token.encode(): i for token, i in added.items()}
+    cut = re.compile(b"(" + b"|".join(map(re.escape, sorted(ids_of, key=len, reverse=True))) + b")")
+    parts = [cut.split(text) for text in texts]
+    if all(len(p) == 1 for p in parts):
+        return _encode(texts, ranks)
+    # Every second part is an added token: it is encoded as nothing, then its id is put in.
+    ids, counts = _encode([b"" if i % 2 else part for p in parts for i, part in enumerate(p)], ranks)
+    found = [(i % 2, ids_of.get(part, 0)) for p in parts for i, part in enumerate(p)]
+    token, token_id = (np.array(c) for c in zip(*found))
+    ids = np.insert(ids, np.cumsum(counts)[token == 1], token_id[token == 1].astype(np.uint32))
+    return ids, np.add.reduceat(counts + token, np.cumsum([0, *map(len, parts)])[:-1])
+
+
+def _encode(texts: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of texts without added tokens.
+
     No token crosses a space before a visible character, so texts are cut there
     and each different word is encoded once.
     """
@@ -96,7 +119,7 @@ def encode_texts(texts: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarr
 
 
 def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-           order_col: str | None = None) -> DataFrame:
+           order_col: str | None = None, added: dict[str, int] | None = None) -> DataFrame:
     """Each document's ids plus a closing 0, cut at multiples of ``window``; ``__order`` is the document's place."""
     schema = f"{id_col} long, start long, length long, ids binary, doc_tokens long, __order long"
     names = [id_col, "start", "length", "ids", "doc_tokens", "__order"]
@@ -108,7 +131,7 @@ def pieces(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "d
             group = np.cumsum([len(t) for t in texts]) // STEP_BYTES
             for g in np.unique(group):
                 own = np.flatnonzero(group == g)
-                ids, counts = encode_texts([texts[i] for i in own], ranks)
+                ids, counts = encode_texts([texts[i] for i in own], ranks, added)
                 rows: list[tuple] = []
                 at = 0
                 for i, n in zip(own, counts):
@@ -222,17 +245,24 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
         return file.read()
 
 
+def read_added_tokens(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> dict[str, int]:
+    """Strings that the vocabulary's JSON file adds as whole tokens, such as the end-of-text mark, and their ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def pack_documents(docs: DataFrame, ranks: bytes, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-                   order_col: str | None = None, stretch: int = STRETCH) -> DataFrame:
+                   order_col: str | None = None, stretch: int = STRETCH, added: dict[str, int] | None = None) -> DataFrame:
     """One row per piece: ``<id>, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``ids`` holds the piece's token ids, four bytes each, lowest byte first. Every
     document's ids, closed by a 0, lie in exactly one piece each; pieces fill a
-    sequence from offset 0 without gaps. Sequences follow the whole numbers in
+    sequence from offset 0 without gaps. Strings in ``added`` become their one id;
+    without it, they are ordinary text. Sequences follow the whole numbers in
     ``order_col``, by default the id. Null and empty texts are the 0 alone. Other
     columns are ignored; rows that repeat an id are packed each.
     """
-    cut = saved(pieces(docs, ranks, window, id_col, text_col, order_col).withColumn("__piece", F.monotonically_increasing_id()),
+    cut = saved(pieces(docs, ranks, window, id_col, text_col, order_col, added).withColumn("__piece", F.monotonically_increasing_id()),
                 "pieces", compression="zstd")
 
     def place(table: pa.Table) -> pa.Table:

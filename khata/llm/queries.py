@@ -87,7 +87,7 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens packed into sequences of 1024, each piece with the checksum of its ids."""
-    packed = packing.pack_documents(documents(spark, base), packing.read_ranks())
+    packed = packing.pack_documents(documents(spark, base), packing.read_ranks(), added=packing.read_added_tokens())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

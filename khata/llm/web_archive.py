@@ -1,9 +1,10 @@
 """Web pages as WARC archives, and a globally ordered index of their captures.
 
-Pages are written as gzip-compressed WARC files, each sorted by URL key and
-capture time. Reading them back gives one sorted run of index entries per file.
-The runs are range-partitioned by key, and each partition merges its parts of
-the runs with a loser tree.
+Pages are written as WARC files in which every record is compressed by itself.
+Reading them back gives one sorted run of index entries per file. The runs are
+range-partitioned by key, and each partition merges its parts of the runs with a
+loser tree. An entry says where its record lies, so that one record can be read
+without the rest of its file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -24,9 +26,13 @@ from khata.session import working_dir
 
 #: Payloads from this size on are stored once; later and earlier captures refer to it.
 REVISIT_BYTES = 1000
-FILE_RECORDS = 1000
+#: A file is closed before its compressed records pass this size; a larger record has a file of its own.
+FILE_BYTES = 128 << 20
+#: The text writer ends every row with a separator. An empty gzip member holds nothing, so readers pass over it.
+SEPARATOR = gzip.compress(b"", mtime=0)
+READ_BYTES = 1 << 14
 ENTRY = ("url_key string, captured_at string, page_id long, record_type string, payload_bytes long, "
-         "payload_digest string, refers_to long")
+         "payload_digest string, refers_to long, file string, offset long, length long")
 
 
 def url_key(url: str) -> str:
@@ -40,8 +46,8 @@ def url_key(url: str) -> str:
 
 
 def write_archive(pages: DataFrame, path: str, captured_at: Column, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html", revisit_bytes: int = REVISIT_BYTES) -> None:
-    """Write one WARC record per row of ``pages`` to a new folder.
+                  payload_col: str = "html", revisit_bytes: int = REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
+    """Write one WARC record per row of ``pages`` to a new folder, as gzip members in files of ``file_bytes`` at most.
 
     Of equal payloads of at least ``revisit_bytes``, the largest id is stored as a
     response and the others as revisits that name it. Null payloads are empty,
@@ -74,10 +80,45 @@ def write_archive(pages: DataFrame, path: str, captured_at: Column, id_col: str
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
-    record = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block).alias("record")
-    # A record ends in two line ends, which the text writer adds after each row.
-    rows.sortWithinPartitions("url", "at", "id").select(record).write.options(
-        lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
+    record = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume = size = 0
+        for batch in batches:
+            volumes, members = [], []
+            for text in batch.column(0):
+                members.append(gzip.compress(text.as_py(), 6, mtime=0))
+                more = len(members[-1]) + len(SEPARATOR)
+                if size and size + more > file_bytes:
+                    volume, size = volume + 1, 0
+                size += more
+                volumes.append(volume)
+            yield pa.RecordBatch.from_arrays([pa.array(volumes, pa.int32()), pa.array(members, pa.binary())], ["volume", "member"])
+
+    ordered = rows.sortWithinPartitions("url", "at", "id").select(F.encode(record, "utf-8").alias("record"))
+    # The writer passes the bytes of a string on as they are.
+    ordered.mapInArrow(compress, "volume int, member binary").select("volume", F.col("member").cast("string")).write.partitionBy(
+        "volume").options(lineSep=SEPARATOR.decode("latin-1"), encoding="ISO-8859-1", compression="none").text(path)
+
+
+def members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each gzip member that holds anything."""
+    view, at = memoryview(data), 0
+    while at < len(data):
+        start, unzip, parts = at, zlib.decompressobj(31), []
+        while not unzip.eof:
+            piece = view[at:at + READ_BYTES]
+            if not piece:
+                raise EOFError(f"the record at {start} is cut off")
+            parts.append(unzip.decompress(piece))
+            at += len(piece) - len(unzip.unused_data)
+        if any(parts):
+            yield start, at - start, b"".join(parts)
+
+
+def stored_record(data: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields and block of one capture, from the ``length`` bytes at ``offset`` of its ``file``."""
+    return next(records(gzip.decompress(data)))
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -142,25 +183,25 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """Index of all captures in an archive folder, ordered by URL key, time and page over all partitions.
 
     Columns: ``url_key, captured_at, page_id, record_type, payload_bytes,
-    payload_digest, refers_to``. Digests and sizes are taken from the stored
-    payload, for revisits from the record's fields.
+    payload_digest, refers_to``, and ``file, offset, length`` of the compressed
+    record. Digests and sizes are taken from the stored payload, for revisits from
+    the record's fields.
     """
     names = [f.split()[0] for f in ENTRY.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
-                run = sorted((_entry(*r) for r in records(gzip.decompress(content.as_py()))), key=_order)
+                run = sorted(((*_entry(*record), file.as_py(), offset, length) for offset, length, member in members(content.as_py())
+                              for record in records(member)), key=_order)
                 if run:
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(c, t.type) for c, t in zip(zip(*run), shape)), pa.array([file.as_py()] * len(run))],
-                        [*names, "run"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*run), shape)], names)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, list[tuple]] = {}
         for batch in batches:
-            for *entry, run in zip(*(c.to_pylist() for c in batch.columns)):
-                runs.setdefault(run, []).append(tuple(entry))
+            for entry in zip(*(c.to_pylist() for c in batch.columns)):
+                runs.setdefault(entry[names.index("file")], []).append(entry)
         for run in runs.values():
             run.sort(key=_order)  # sorted already, unless a shuffle block was fetched out of order
         rows = list(merge_runs(list(runs.values())))
@@ -168,8 +209,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), shape)], names)
 
     shape = pa.schema([(n, pa.int64() if f.endswith("long") else pa.string()) for n, f in zip(names, ENTRY.split(", "))])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
-    runs = saved(files.mapInArrow(scan, ENTRY + ", run string"), "capture-runs")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    runs = saved(files.mapInArrow(scan, ENTRY), "capture-runs")
     ranged = runs.repartitionByRange(partition_count(spark), "url_key", "captured_at", "page_id")
     return ranged.mapInArrow(merge, ENTRY)
 

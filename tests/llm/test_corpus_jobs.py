@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
+import uuid
 import zlib
 from datetime import date, timedelta
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from khata.llm import (curve_shards, exact_copies, fingerprints, nearest_vectors, packing, passages, pseudonyms, quality,
                        queries, source_mix, web_archive)
 from khata.llm.tables import saved
+from khata.session import working_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string, position int, id string"
 
@@ -248,6 +253,16 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_documents(docs.where("false"), ranks).count() == 0
 
 
+def test_token_ids_are_those_of_the_vocabulary_file():
+    mark = "<|endoftext|>"
+    texts = [*(t or "" for t in TEXTS), mark, f"a  {mark}b", f"{mark}{mark} end\n", f"x {mark[:-1]}", f"tail \n {mark}  ", ""]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    ids, counts = packing.encode_texts([t.encode() for t in texts], packing.read_ranks(), packing.read_added_tokens())
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == want
+    assert sum(50256 in w for w in want) == 4
+
+
 def test_packed_sequences_follow_the_mix(spark):
     rows = [(i, sentence(i, 20 + i * 7 % 150), "hot" if i < 2400 else "rare") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -312,8 +327,54 @@ def test_archive_round_trip(spark):
     assert web_archive.archived_pages(pages.where("false"), F.lit(None).cast("timestamp")).count() == 0
 
 
+def test_one_capture_is_read_through_the_index_alone(spark):
+    rows = [(i, f"http://host{i % 7}.example/{i}", sentence(i, 300)) for i in range(60)]
+    pages = spark.createDataFrame([*rows, (60, "http://large.example/", sentence(60, 9000))], "page_id long, url string, html string").coalesce(1)
+    path = f"{working_dir(spark)}/archive-{uuid.uuid4().hex}"
+    web_archive.write_archive(pages, path, F.timestamp_seconds("page_id"), file_bytes=12_000)
+    index = web_archive.capture_index(spark, path).collect()
+    assert sorted(r.page_id for r in index) == list(range(61))
+    ends: dict[str, int] = {}
+    for r in index:
+        name = unquote(urlsplit(r.file).path)
+        with open(name, "rb") as file:
+            file.seek(r.offset)
+            fields, block = web_archive.stored_record(file.read(r.length))
+        assert fields["warc-record-id"] == f"<urn:page:{r.page_id}>"
+        assert hashlib.sha1(block.partition(b"\r\n\r\n")[2]).hexdigest() == r.payload_digest
+        ends[name] = os.path.getsize(name)
+    assert len(ends) > 5 and sorted(ends.values())[-2] <= 12_000
+
+
 @pytest.mark.parametrize("runs", [[], [[]], [3], [0, 5, 1], [4, 4, 4, 4, 4], [1] * 9])
 def test_loser_tree_merges_like_a_sort(runs):
     pick = random.Random(1)
     made = [sorted((str(pick.randint(0, 5)), "t", pick.randint(0, 9)) for _ in range(r or 0)) if r != [] else [] for r in runs]
     assert list(web_archive.merge_runs(made)) == sorted(itertools.chain(*made))
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    junk = [" ".join(w + "$$$" for w in sentence(i + 5000, 40).split()) for i in range(100)]
+    good = [sentence(i, 60) for i in range(300)]
+    # Made up for the test: an exact copy but for white space, a long text and its copy with one more word, a null text and an empty one.
+    texts = [*good, *junk, good[7].replace(" ", "\n"), sentence(400, 900), sentence(400, 900) + " end", None, ""]
+    rows = [(i, t, None if i % 11 == 0 else "en", f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(not 300 <= i < 400)) for i in range(len(texts))], "doc_id long, quality int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in packed}
+    assert len(kept & set(range(300))) > 290 and len(kept & set(range(300, 400))) < 5
+    assert 7 in kept and 401 in kept and not kept & {400, 402} and len(kept & {403, 404}) <= 1
+    for i in kept:
+        own = sorted((r for r in packed if r.doc_id == i), key=lambda r: r.start)
+        ids = np.frombuffer(b"".join(r.ids for r in own), "<u4")
+        encoding, _ = packing._encoding(packing.read_ranks())
+        assert ids[-1] == 0 and encoding.decode(ids[:-1].tolist()) == (texts[i] or "")
+
+
+def test_pipeline_on_empty_tables(spark, docs, tmp_path):
+    docs.select("doc_id", "text", "lang", "source", "n_chars").where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
