@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from khata.operators import merges as W
+from khata.operators import vouchers as V
 from khata.plans import jobs, loads, masters, reports, sync_jobs
+from khata.sources import read_table, sinks
 from khata.sources.documents import scan_master_records
 
 CHILDREN = ("accounting_entries", "inventory_entries", "bill_allocations", "cost_centre_allocations", "batch_allocations")
@@ -32,6 +34,33 @@ def test_window_sync_replaces_headers_and_children(spark, tiny, tmp_path):
     assert tables == {n: _rows(jobs.latest(spark, wh, f"mirror_{n}")) for n in tables}
 
 
+def test_full_sync_writes_voucher_rows_once(spark, tiny, tmp_path, monkeypatch):
+    copies, staged = [], sinks.staged
+    monkeypatch.setattr(sinks, "staged", lambda df: copies.append(df.columns) or staged(df))
+    monkeypatch.setattr(sync_jobs, "run_master_sync", lambda *_: [])
+    wh = str(tmp_path / "wh")
+    sync_jobs.run_full_sync(spark, tiny, wh)
+    assert not [c for c in copies if "voucher_key" in c]
+    vouchers = read_table(spark, tiny, "vouchers")
+    for name, rows_of in sync_jobs.CHILDREN.items():
+        assert _rows(jobs.latest(spark, wh, f"mirror_{name}")) == _rows(rows_of(vouchers)) != []
+    assert _rows(jobs.latest(spark, wh, "mirror_vouchers")) == _rows(loads.mirror_headers(vouchers))
+
+
+def test_vouchers_dealt_by_month_are_the_current_ones(spark, tiny, monkeypatch):
+    vouchers = read_table(spark, tiny, "vouchers")
+    # Made up for the test: newer versions of some vouchers, dated in another month or not at all.
+    newer = vouchers.where("doc_id % 5 = 0").withColumns({
+        "alter_id": F.lit("99999999"), "doc_id": F.col("doc_id") + 10**6, "vch_date": F.when(F.col("position") % 2 == 0, "20230415")})
+    landed = vouchers.unionByName(newer).unionByName(newer)
+    columns = [*V.FACT_COLUMNS, "doc_id", "position", "inventory_entries"]
+    expected = _rows(V.current_vouchers(landed, columns).select("*", F.trunc("date", "month").alias("month")))
+    for copies, listed in ((100, 10**6), (1, 10**6), (100, 0)):
+        monkeypatch.setattr(V, "MANY_COPIES", copies)
+        monkeypatch.setattr(V, "MOST_LISTED", listed)
+        assert _rows(V.current_by_month(landed, columns)) == expected
+
+
 def test_window_marks_only_fetched_days_of_the_window(spark):
     headers = spark.sql("""SELECT * FROM VALUES ('a', DATE'2022-01-01'), ('b', DATE'2022-01-02'), ('c', DATE'2022-02-01'),
                            ('d', CAST(NULL AS DATE)) AS t(guid, date)""")
