@@ -15,6 +15,7 @@ from khata.operators.running import running_totals
 from khata.operators.sales import items_bought_together
 from khata.operators.stock import stock_valuations
 from khata.operators.vouchers import voucher_edit_log, voucher_facts
+from khata.plans import accounts
 from khata.sources import read_table
 
 OPENINGS = "ledger_lower string, name string, parent string, opening decimal(17,2)"
@@ -202,6 +203,15 @@ def test_gst_summaries_count_returns_negative_and_show_differences(spark):
         (None, 1, D(3), D(0), D(3), 1), (day(4), 2, D(11), D("10.80"), D("0.20"), 1)]
 
 
+def test_gst_reports_carry_the_lists_of_supplies_alone(spark, tiny, monkeypatch):
+    seen, supplies = [], gst.supplies
+    monkeypatch.setattr(gst, "supplies", lambda vouchers: seen.append(vouchers) or supplies(vouchers))
+    accounts.gst_return_reconciliation(spark, tiny)
+    others = seen[0].where(~F.col("voucher_type").isin(*gst.SUPPLY_TYPES))
+    assert not others.isEmpty()
+    assert others.where("inventory_entries IS NOT NULL OR ledger_entries IS NOT NULL").isEmpty()
+
+
 def test_payment_days_are_weighted_by_amount(spark):
     moves = spark.createDataFrame([
         ("Asha", "B1", "New Ref", D(-100), day(4, 1), 10), ("Asha", "B1", "Agst Ref", D(75), day(4, 11), None), ("Asha", "B1", "Agst Ref", D(25), day(4, 21), None),
